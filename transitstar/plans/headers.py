@@ -74,3 +74,21 @@ def delimited_scan(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every data line of the landed lookup files split into its ``;``-separated fields."""
     lines = Landing(spark, landing_dir).table("raw_lines")
     return delimited_fields(lines)
+
+
+# Reference SQL (DuckDB, landed tables as views).
+_NORMALIZED = (
+    "lower(regexp_replace(replace(replace(raw_name, chr(65279), ''), chr(160), ' '), '^\\s+|\\s+$', '', 'g'))"
+)
+
+HEADER_NORMALIZATION_SQL = f"""
+WITH parts AS (
+  SELECT source_file, unnest(range(1, len(string_split(header_line, ';')) + 1)) AS position,
+         unnest(string_split(header_line, ';')) AS raw_name FROM csv_headers),
+named AS (
+  SELECT source_file, CAST(position AS INTEGER) AS position, raw_name,
+         CASE WHEN regexp_replace({_NORMALIZED}, '\\s+', '_', 'g') = '' THEN '_c' || (position - 1)
+              ELSE regexp_replace({_NORMALIZED}, '\\s+', '_', 'g') END AS normalized_name FROM parts)
+SELECT source_file, position, raw_name, normalized_name,
+       count(*) OVER (PARTITION BY source_file, normalized_name) > 1 AS is_duplicate FROM named
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from transitstar.functions.parsing import trip_date_key
 from transitstar.plans import build, model
+from transitstar.plans import sql_fragments as sql
 from transitstar.plans.model import OPERATOR_DATASET, RUN_INSTANT
 from transitstar.sources.lake import Lake
 from transitstar.sources.landing import Landing
@@ -131,3 +132,74 @@ def layered_build(spark: SparkSession, landing_dir: str, layer: str = "all") ->
     """Run the whole build (or one layer) and report rows per table."""
     lake, landing = _open(spark, landing_dir)
     return build.run_layers(lake, landing, layer, RUN_INSTANT)
+
+
+# Reference SQL (DuckDB, landed tables as views) for the jobs above.
+_STAMP = "TIMESTAMPTZ '2025-10-16 03:00:00+00'"
+
+BRONZE_TRIP_INGEST_SQL = f"""
+SELECT *, {_STAMP} AS processing_timestamp, '2025-10-16T03-00-00Z' AS run_id FROM trip_log
+"""
+
+SILVER_TRIPS_SQL = f"""
+SELECT {sql.trip_date_key('viagem')} AS data_viagem, linha AS numero_linha,
+       empresa_operadora AS codigo_empresa, tipo_dia FROM trip_log
+"""
+
+SILVER_OPERATORS_SQL = f"""
+WITH {sql.operator_dimension_ctes()}
+SELECT {sql.lenient_int('tipo_de_dia')} AS codigo_empresa, descricao AS nome_empresa
+FROM operator_snapshots WHERE run_id = (SELECT run_id FROM latest_run)
+"""
+
+SILVER_DAY_TYPES_SQL = f"""
+SELECT {sql.lenient_int('tipo_de_dia')} AS codigo_tipo_dia, descricao AS tipo_dia FROM day_types
+"""
+
+SILVER_INTERRUPTIONS_SQL = f"""
+SELECT {sql.lenient_int('codigo_evento')} AS codigo_evento,
+       CASE WHEN codigo_viagem = 'VN' THEN 'Viagem Não Realizada'
+            WHEN codigo_viagem = 'VI' THEN 'Viagem Interrompida' ELSE 'Desconhecido' END AS realizacao_viagem,
+       descricao FROM interruption_codes
+"""
+
+CALENDAR_DIMENSION_SQL = f"""
+WITH d AS (SELECT CAST(x AS DATE) AS data FROM generate_series(DATE '2000-01-01', DATE '2040-12-31', INTERVAL 1 DAY) g(x))
+SELECT {sql.date_key('data')} AS sk_data, data, CAST(year(data) AS INTEGER) AS ano,
+       CAST(month(data) AS INTEGER) AS mes, CAST(day(data) AS INTEGER) AS dia,
+       CAST(weekofyear(data) AS INTEGER) AS semana_ano, {sql.iso_weekday('data')} AS dia_semana,
+       isodow(data) >= 6 AS fim_de_semana, CAST(quarter(data) AS INTEGER) AS trimestre,
+       CAST(day(last_day(data)) AS INTEGER) AS ultimo_dia_mes, strftime(data, '%m/%Y') AS mes_ano,
+       {_STAMP} AS _data_processamento
+FROM d
+"""
+
+OPERATOR_DIMENSION_SQL = f"""
+WITH {sql.operator_dimension_ctes()}
+SELECT sk_empresa, codigo_empresa, nome_empresa, _data_processamento FROM dim
+"""
+
+OPERATOR_MERGE_UPSERT_SQL = f"""
+WITH {sql.operator_dimension_ctes(sync=False)}
+SELECT sk_empresa, codigo_empresa, nome_empresa, _data_processamento FROM dim
+"""
+
+TRIP_FACT_SQL = f"""
+WITH {sql.keyed_trips_ctes()}
+SELECT sk_data, sk_empresa, linha AS codigo_linha, {_STAMP} AS _data_processamento FROM kt
+"""
+
+TRIP_FACT_INCREMENTAL_SQL = f"""
+WITH {sql.keyed_trips_ctes()},
+touched AS (SELECT DISTINCT sk_data FROM kt WHERE arrived_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00')
+SELECT sk_data, sk_empresa, linha AS codigo_linha, {_STAMP} AS _data_processamento FROM kt
+WHERE sk_data IN (SELECT sk_data FROM touched WHERE sk_data IS NOT NULL)
+   OR (sk_data IS NULL AND EXISTS (SELECT 1 FROM touched WHERE sk_data IS NULL))
+"""
+
+GOLD_CHECK_SUITE_SQL = f"""
+WITH {sql.operator_dimension_ctes()}
+SELECT 'gold_mobilidade.dim_empresa' AS table_name, 'sk_empresa' AS column_name,
+       count(*) AS total, (SELECT count(*) FROM (SELECT DISTINCT sk_empresa FROM dim)) AS distinct_values,
+       count(*) = (SELECT count(*) FROM (SELECT DISTINCT sk_empresa FROM dim)) AS passed FROM dim
+"""

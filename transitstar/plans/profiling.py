@@ -18,6 +18,7 @@ from transitstar.functions.parsing import date_key, lenient_int, trip_date, trip
 from transitstar.functions.text import has_replacement_char
 from transitstar.operators.joins import lookup_join
 from transitstar.operators.quality import duplicates, uniqueness
+from transitstar.plans import sql_fragments as sql
 from transitstar.sources.landing import TRIP_COLUMNS, Landing
 
 LATE_AFTER_DAYS = 45
@@ -228,3 +229,83 @@ def late_trip_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
         F.min("_key").alias("min_trip_date_key"),
         F.max("_key").alias("max_trip_date_key"),
     )
+
+
+# Reference SQL (DuckDB, landed tables as views) for the profiles above.
+TRIP_DATE_KEY_SQL = f"""
+SELECT viagem, {sql.trip_date_key('viagem')} AS data_viagem, count(*) AS rows
+FROM trip_log GROUP BY viagem
+"""
+
+LENIENT_INT_CAST_SQL = f"""
+SELECT total_usuarios, {sql.lenient_int('total_usuarios')} AS as_int, count(*) AS rows
+FROM trip_log GROUP BY total_usuarios
+"""
+
+DECODE_TRIP_OUTCOME_SQL = """
+SELECT ocorrencia,
+       CASE WHEN ocorrencia = 'VN' THEN 'Viagem Não Realizada'
+            WHEN ocorrencia = 'VI' THEN 'Viagem Interrompida' ELSE 'Desconhecido' END AS realizacao_viagem,
+       count(*) AS rows
+FROM trip_log GROUP BY ocorrencia
+"""
+
+UNIQUENESS_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{','.join(k)}' AS key_columns, "
+    f"CAST((SELECT count(*) FROM {t}) AS BIGINT) AS total, "
+    f"CAST((SELECT count(*) FROM (SELECT DISTINCT {', '.join(k)} FROM {t})) AS BIGINT) AS distinct_values, "
+    f"(SELECT count(*) FROM {t}) = (SELECT count(*) FROM (SELECT DISTINCT {', '.join(k)} FROM {t})) AS passed"
+    for t, k in TABLE_KEYS
+)
+
+DUPLICATE_REPORT_SQL = """
+SELECT source_file, line_no, count(*) AS occurrences FROM trip_log
+GROUP BY source_file, line_no HAVING count(*) > 1
+ORDER BY occurrences DESC, source_file, line_no LIMIT 50
+"""
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
+    f"count(*) FILTER (WHERE {c} = '') AS empties, "
+    f"count(*) FILTER (WHERE {c} <> '' AND regexp_matches({c}, '^\\s+$')) AS blanks, "
+    f"count(DISTINCT {c}) AS distinct_values, CAST(max(length({c})) AS INTEGER) AS max_length FROM trip_log"
+    for c in TRIP_COLUMNS
+)
+
+INTERRUPTION_CODE_CATALOG_CHECK_SQL = f"""
+WITH c AS (SELECT *, {sql.lenient_int('codigo_evento')} AS code FROM interruption_codes),
+rep AS (SELECT code, count(*) AS n FROM c WHERE code IS NOT NULL GROUP BY code)
+SELECT issue, codigo_evento, count(*) AS rows FROM (
+  SELECT 'not_integer' AS issue, codigo_evento FROM c WHERE code IS NULL
+  UNION ALL SELECT 'repeated', codigo_evento FROM c JOIN rep USING (code) WHERE rep.n >= 2
+  UNION ALL SELECT 'unknown_outcome', codigo_evento FROM c
+    WHERE codigo_viagem IS NULL OR codigo_viagem NOT IN ('VN', 'VI')
+) GROUP BY issue, codigo_evento
+"""
+
+DAY_TYPE_CODE_COVERAGE_SQL = f"""
+WITH t AS (SELECT {sql.lenient_int('tipo_dia')} AS code, tipo_dia FROM trip_log),
+k AS (SELECT DISTINCT {sql.lenient_int('tipo_de_dia')} AS code FROM day_types)
+SELECT t.code AS codigo_tipo_dia, count(*) AS trips, count(DISTINCT tipo_dia) AS raw_forms,
+       t.code IS NOT NULL AND t.code IN (SELECT code FROM k WHERE code IS NOT NULL) AS in_lookup
+FROM t GROUP BY t.code
+"""
+
+DUPLICATE_TRIPS_ACROSS_FILES_SQL = """
+SELECT viagem, linha, sublinha, pc, saida, veiculo,
+       count(DISTINCT (source_file, line_no)) AS positions, count(DISTINCT source_file) AS files
+FROM trip_log
+WHERE viagem IS NOT NULL AND linha IS NOT NULL AND sublinha IS NOT NULL AND pc IS NOT NULL
+  AND saida IS NOT NULL AND veiculo IS NOT NULL
+GROUP BY viagem, linha, sublinha, pc, saida, veiculo
+HAVING count(DISTINCT (source_file, line_no)) >= 2
+"""
+
+LATE_TRIP_ROWS_SQL = f"""
+WITH t AS (SELECT source_file, arrived_at, {sql.trip_date('viagem')} AS d FROM trip_log)
+SELECT source_file, min(arrived_at) AS arrived_at, count(d) AS dated_rows,
+       CAST(max(datediff('day', d, CAST(timezone('UTC', arrived_at) AS DATE))) AS INTEGER) AS max_lag_days,
+       count(*) FILTER (WHERE datediff('day', d, CAST(timezone('UTC', arrived_at) AS DATE)) > 45) AS late_rows,
+       min({sql.date_key('d')}) AS min_trip_date_key, max({sql.date_key('d')}) AS max_trip_date_key
+FROM t GROUP BY source_file
+"""

@@ -29,6 +29,7 @@ from transitstar.functions.text import normalize_reason
 from transitstar.operators.calendar import calendar_attributes, date_spine
 from transitstar.operators.joins import lookup_join
 from transitstar.plans import model
+from transitstar.plans import sql_fragments as sql
 from transitstar.plans.model import RUN_INSTANT, UNKNOWN_SK
 from transitstar.sources.landing import Landing
 
@@ -470,3 +471,193 @@ def deleted_operator_trip_impact(spark: SparkSession, landing_dir: str) -> DataF
         "codigo_empresa", "nome_empresa", F.col("sk_empresa").alias("sk_before"),
         F.coalesce(F.col("_trips"), F.lit(0)).cast("bigint").alias("trips"),
     )
+
+
+# Reference SQL (DuckDB, landed tables as views) for the reports above.
+_KT = sql.keyed_trips_ctes()
+_MONTH = "CAST(sk_data // 100 AS INTEGER)"
+_PASSENGERS = f"(CASE WHEN {sql.lenient_int('total_usuarios')} >= 0 THEN {sql.lenient_int('total_usuarios')} END)"
+_DEP = sql.clock_minutes("saida")
+_ARR = sql.clock_minutes("chegada")
+_DURATION = f"(CASE WHEN {_ARR} - {_DEP} < 0 THEN {_ARR} - {_DEP} + 1440 ELSE {_ARR} - {_DEP} END)"
+_DOW = sql.iso_weekday(sql.key_date("sk_data"))
+
+TRIPS_PER_OPERATOR_MONTH_SQL = f"""
+WITH {_KT},
+cal AS (SELECT {sql.date_key('CAST(x AS DATE)')} AS sk_data, CAST(year(x) AS INTEGER) AS ano, CAST(month(x) AS INTEGER) AS mes
+        FROM generate_series(DATE '2000-01-01', DATE '2040-12-31', INTERVAL 1 DAY) g(x)),
+names AS (SELECT sk_empresa, min((codigo_empresa, nome_empresa)) AS d FROM dim GROUP BY sk_empresa)
+SELECT cal.ano, cal.mes, kt.sk_empresa, names.d[1] AS codigo_empresa, names.d[2] AS nome_empresa, count(*) AS trips
+FROM kt LEFT JOIN cal ON kt.sk_data = cal.sk_data LEFT JOIN names ON kt.sk_empresa = names.sk_empresa
+GROUP BY ALL
+"""
+
+TRIPS_PER_DAY_TYPE_MONTH_SQL = f"""
+WITH labels AS (SELECT {sql.lenient_int('tipo_de_dia')} AS code, min(descricao) AS label FROM day_types
+                WHERE {sql.lenient_int('tipo_de_dia')} IS NOT NULL GROUP BY 1)
+SELECT CAST({sql.trip_date_key('viagem')} // 100 AS INTEGER) AS month_key,
+       {sql.lenient_int('tipo_dia')} AS codigo_tipo_dia, labels.label, count(*) AS trips
+FROM trip_log LEFT JOIN labels ON {sql.lenient_int('tipo_dia')} = labels.code GROUP BY ALL
+"""
+
+UNMATCHED_OPERATOR_CODES_SQL = f"""
+WITH {_KT}
+SELECT empresa_operadora, count(*) AS trips, min(sk_data) AS first_date_key, max(sk_data) AS last_date_key
+FROM kt WHERE sk_empresa = -1 GROUP BY empresa_operadora
+"""
+
+OPERATOR_CODE_FORM_MISMATCH_SQL = f"""
+WITH {_KT},
+codes AS (SELECT empresa_operadora, count(*) AS trips FROM trip_log GROUP BY empresa_operadora),
+dcodes AS (SELECT DISTINCT codigo_empresa FROM dim WHERE codigo_empresa IS NOT NULL)
+SELECT c.empresa_operadora, d.codigo_empresa, c.trips FROM codes c JOIN dcodes d
+  ON {sql.lenient_int('c.empresa_operadora')} = {sql.lenient_int('d.codigo_empresa')}
+WHERE c.empresa_operadora IS NULL OR c.empresa_operadora NOT IN (SELECT codigo_empresa FROM dcodes)
+"""
+
+_BAD_PASSENGERS = f"(total_usuarios IS NOT NULL AND NOT COALESCE({sql.lenient_int('total_usuarios')} >= 0, FALSE))"
+_BAD_OUTCOME = "(ocorrencia IS NOT NULL AND ocorrencia NOT IN ('VN', 'VI'))"
+
+INVALID_TRIP_ROWS_BY_FILE_SQL = f"""
+WITH {_KT}
+SELECT source_file, count(*) AS rows, count(*) FILTER (WHERE viagem IS NULL) AS null_date,
+       count(*) FILTER (WHERE viagem IS NOT NULL AND sk_data IS NULL) AS bad_date,
+       count(*) FILTER (WHERE sk_empresa = -1) AS unknown_company,
+       count(*) FILTER (WHERE {_BAD_PASSENGERS}) AS bad_passengers,
+       count(*) FILTER (WHERE {_BAD_OUTCOME}) AS bad_outcome,
+       count(*) - count(DISTINCT line_no) AS repeated_rows
+FROM kt GROUP BY source_file
+"""
+
+TRIP_ROW_VALIDATION_SQL = f"""
+WITH {_KT},
+r AS (SELECT source_file, line_no, list_filter([
+        CASE WHEN sk_empresa = -1 THEN 'company' END, CASE WHEN sk_data IS NULL THEN 'date' END,
+        CASE WHEN {_DEP} IS NULL THEN 'departure' END, CASE WHEN {_BAD_OUTCOME} THEN 'outcome' END,
+        CASE WHEN {_BAD_PASSENGERS} THEN 'passengers' END], lambda x: x IS NOT NULL) AS reasons FROM kt)
+SELECT source_file, line_no, reasons FROM r WHERE len(reasons) > 0
+"""
+
+ROW_COUNT_RECONCILIATION_SQL = f"""
+WITH {_KT}
+SELECT 'landed_rows' AS metric, (SELECT count(*) FROM trip_log) AS value
+UNION ALL SELECT 'silver_rows', (SELECT count(*) FROM trip_log)
+UNION ALL SELECT 'fact_rows', (SELECT count(*) FROM kt)
+UNION ALL SELECT 'fact_unknown_company', (SELECT count(*) FROM kt WHERE sk_empresa = -1)
+UNION ALL SELECT 'fact_null_date', (SELECT count(*) FROM kt WHERE sk_data IS NULL)
+UNION ALL SELECT 'fact_date_outside_calendar',
+  (SELECT count(*) FROM kt WHERE sk_data IS NOT NULL AND (sk_data < 20000101 OR sk_data > 20401231))
+"""
+
+INTERRUPTION_RATE_BY_OPERATOR_MONTH_SQL = f"""
+WITH {_KT}
+SELECT {_MONTH} AS month_key, sk_empresa, count(*) AS trips,
+       count(*) FILTER (WHERE ocorrencia = 'VN') AS not_run, count(*) FILTER (WHERE ocorrencia = 'VI') AS interrupted,
+       CAST((count(*) FILTER (WHERE ocorrencia = 'VN') + count(*) FILTER (WHERE ocorrencia = 'VI')) AS DOUBLE)
+         / count(*) AS rate
+FROM kt GROUP BY ALL
+"""
+
+PASSENGERS_PER_LINE_MONTH_SQL = f"""
+SELECT CAST({sql.trip_date_key('viagem')} // 100 AS INTEGER) AS month_key, linha, count(*) AS trips,
+       count({_PASSENGERS}) AS counted_trips, CAST(sum({_PASSENGERS}) AS BIGINT) AS passengers
+FROM trip_log GROUP BY ALL
+"""
+
+LINE_KM_PER_OPERATOR_MONTH_SQL = f"""
+WITH {_KT}, k AS (SELECT *, CASE WHEN regexp_matches(extensao, '^\\d+([,.]\\d+)?$')
+                  THEN TRY_CAST(replace(extensao, ',', '.') AS DOUBLE) END AS km FROM kt
+                  WHERE ocorrencia IS NULL OR ocorrencia <> 'VN')
+SELECT {_MONTH} AS month_key, sk_empresa, count(*) AS trips, count(km) AS km_trips, sum(km) AS km_total
+FROM k GROUP BY ALL
+"""
+
+DISTINCT_VEHICLES_PER_OPERATOR_DAY_SQL = f"""
+WITH {_KT}
+SELECT sk_data, sk_empresa, count(*) AS trips, count(DISTINCT veiculo) AS vehicles FROM kt GROUP BY ALL
+"""
+
+TOP_LINES_PER_OPERATOR_SQL = f"""
+WITH {_KT}, p AS (SELECT sk_empresa, linha, count(*) AS trips FROM kt WHERE linha IS NOT NULL GROUP BY ALL)
+SELECT sk_empresa, CAST(rank AS INTEGER) AS rank, linha, trips FROM (
+  SELECT *, row_number() OVER (PARTITION BY sk_empresa ORDER BY trips DESC, linha) AS rank FROM p)
+WHERE rank <= 10
+"""
+
+BUSIEST_DAYS_SQL = f"""
+WITH d AS (SELECT {sql.trip_date_key('viagem')} AS sk_data FROM trip_log),
+p AS (SELECT sk_data, count(*) AS trips FROM d WHERE sk_data IS NOT NULL GROUP BY sk_data)
+SELECT CAST(rank AS INTEGER) AS rank, sk_data, {_DOW} AS dia_semana, trips FROM (
+  SELECT *, row_number() OVER (ORDER BY trips DESC, sk_data) AS rank FROM p) WHERE rank <= 20
+"""
+
+DAY_TYPE_BY_WEEKDAY_SQL = f"""
+WITH d AS (SELECT {sql.trip_date_key('viagem')} AS sk_data, tipo_dia FROM trip_log)
+SELECT {_DOW} AS dia_semana, {sql.lenient_int('tipo_dia')} AS codigo_tipo_dia, count(*) AS trips,
+       count(DISTINCT sk_data) AS dates
+FROM d WHERE sk_data IS NOT NULL GROUP BY ALL
+"""
+
+WEEKDAY_PROFILE_PER_OPERATOR_SQL = f"""
+WITH {_KT}
+SELECT sk_empresa, {_DOW} AS dia_semana, count(*) AS trips, count(DISTINCT sk_data) AS days,
+       count(*) / count(DISTINCT sk_data) AS avg_trips_per_day
+FROM kt WHERE sk_data IS NOT NULL GROUP BY ALL
+"""
+
+TRIP_DURATION_STATS_PER_LINE_SQL = f"""
+WITH t AS (SELECT linha, {_DURATION} AS d FROM trip_log)
+SELECT linha, count(*) AS timed_trips, CAST(min(d) AS INTEGER) AS min_minutes, CAST(max(d) AS INTEGER) AS max_minutes,
+       avg(d) AS avg_minutes
+FROM t WHERE d IS NOT NULL GROUP BY linha
+"""
+
+MONTH_OVER_MONTH_TRIPS_PER_OPERATOR_SQL = f"""
+WITH {_KT}, p AS (SELECT sk_empresa, {_MONTH} AS month_key, count(*) AS trips FROM kt
+                  WHERE sk_data IS NOT NULL GROUP BY ALL)
+SELECT a.sk_empresa, a.month_key, a.trips, b.trips AS previous_trips,
+       100.0 * (a.trips - b.trips) / b.trips AS change_pct
+FROM p a LEFT JOIN p b ON a.sk_empresa = b.sk_empresa
+  AND b.month_key = CASE WHEN a.month_key % 100 = 1 THEN a.month_key - 89 ELSE a.month_key - 1 END
+"""
+
+TRIP_ROLLUP_OPERATOR_LINE_MONTH_SQL = f"""
+WITH {_KT}
+SELECT CASE grouping(sk_empresa, month_key, linha) WHEN 0 THEN 'line_month' WHEN 1 THEN 'operator_month'
+         WHEN 3 THEN 'operator' ELSE 'total' END AS level,
+       sk_empresa, linha, month_key, count(*) AS trips
+FROM (SELECT sk_empresa, linha, {_MONTH} AS month_key FROM kt) GROUP BY ROLLUP (sk_empresa, month_key, linha)
+"""
+
+TRIPS_PER_HOUR_PROFILE_SQL = f"""
+WITH d AS (SELECT {sql.trip_date_key('viagem')} AS sk_data, {_DEP} AS dep FROM trip_log),
+dd AS (SELECT *, {_DOW} >= 6 AS fim_de_semana FROM d WHERE sk_data IS NOT NULL),
+days AS (SELECT fim_de_semana, count(DISTINCT sk_data) AS days FROM dd GROUP BY 1)
+SELECT h.hour, h.fim_de_semana, h.trips, days.days, h.trips / days.days AS avg_trips_per_day
+FROM (SELECT CAST(dep // 60 AS INTEGER) AS hour, fim_de_semana, count(*) AS trips FROM dd
+      WHERE dep IS NOT NULL GROUP BY 1, 2) h JOIN days USING (fim_de_semana)
+"""
+
+UNREALIZED_TRIPS_BY_LINE_REASON_SQL = """
+SELECT linha, lower(regexp_replace(regexp_replace(justificativa, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS reason,
+       count(*) AS trips
+FROM trip_log WHERE ocorrencia = 'VN' GROUP BY ALL
+"""
+
+MISSING_OPERATOR_DAYS_SQL = f"""
+WITH {_KT},
+companies AS (SELECT DISTINCT sk_empresa FROM kt WHERE sk_empresa <> -1),
+days AS (SELECT {sql.date_key('CAST(x AS DATE)')} AS sk_data
+         FROM generate_series(DATE '2025-01-01', DATE '2025-09-30', INTERVAL 1 DAY) g(x))
+SELECT c.sk_empresa, d.sk_data FROM companies c, days d
+WHERE NOT EXISTS (SELECT 1 FROM kt WHERE kt.sk_empresa = c.sk_empresa AND kt.sk_data = d.sk_data)
+"""
+
+DELETED_OPERATOR_TRIP_IMPACT_SQL = f"""
+WITH {sql.operator_dimension_ctes()},
+counts AS (SELECT empresa_operadora, count(*) AS n FROM trip_log GROUP BY 1)
+SELECT p.codigo_empresa, p.nome_empresa, p.sk_empresa AS sk_before, COALESCE(c.n, 0) AS trips
+FROM operator_dim_prior p LEFT JOIN counts c ON p.codigo_empresa = c.empresa_operadora
+WHERE NOT EXISTS (SELECT 1 FROM src s WHERE s.codigo_empresa = p.codigo_empresa)
+  AND COALESCE(p.sk_empresa <> -1, FALSE)
+"""

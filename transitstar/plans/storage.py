@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitstar.plans import sql_fragments as sql
 from transitstar.plans.model import RUN_INSTANT
 from transitstar.sources.landing import Landing
 from transitstar.sources.snapshots import expired_runs, folder_issues, latest_runs, retention, with_run_ts
@@ -58,3 +59,48 @@ def snapshot_storage_by_dataset(spark: SparkSession, landing_dir: str,
         (F.sum("total_bytes") - F.coalesce(F.sum(F.when(F.col("expired"), F.col("total_bytes"))), F.lit(0)))
         .cast("bigint").alias("bytes_after_retention"),
     )
+
+
+# Reference SQL (DuckDB, landed tables as views) for the reports above.
+_RUN_TS = sql.run_ts("run_id")
+
+LATEST_SNAPSHOT_RUNS_SQL = f"""
+SELECT dataset, run_id, run_ts, object_count, total_bytes FROM (
+  SELECT *, {_RUN_TS} AS run_ts,
+         row_number() OVER (PARTITION BY dataset ORDER BY run_id DESC) AS rn
+  FROM run_folders WHERE has_success_marker AND {_RUN_TS} IS NOT NULL
+) WHERE rn = 1
+"""
+
+_RANKED_RUNS = f"""
+  SELECT dataset, run_id, total_bytes, has_success_marker, run_ts,
+         CASE WHEN run_ts IS NOT NULL THEN row_number() OVER (
+           PARTITION BY dataset ORDER BY run_ts DESC NULLS LAST, run_id DESC) END AS rnk
+  FROM (SELECT DISTINCT ON (dataset, run_id) *, {_RUN_TS} AS run_ts FROM run_folders)
+"""
+
+_EXPIRED = ("run_ts IS NOT NULL AND run_ts < TIMESTAMPTZ '2025-10-13 03:00:00+00' AND rnk > 3")
+
+EXPIRED_SNAPSHOT_RUNS_SQL = f"""
+SELECT dataset, run_id, run_ts FROM ({_RANKED_RUNS}) WHERE {_EXPIRED}
+"""
+
+INVALID_RUN_FOLDERS_SQL = f"""
+SELECT DISTINCT dataset, run_id, reason FROM (
+  SELECT dataset, run_id, CASE
+    WHEN NOT regexp_matches(run_id, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}-\\d{{2}}-\\d{{2}}Z$') THEN 'malformed'
+    WHEN {_RUN_TS} IS NULL THEN 'impossible' END AS reason FROM run_folders
+  UNION ALL SELECT dataset, run_id, 'incomplete' FROM run_folders WHERE NOT has_success_marker
+  UNION ALL SELECT dataset, run_id, 'future' FROM run_folders
+    WHERE {_RUN_TS} > TIMESTAMPTZ '2025-10-16 03:00:00+00'
+) WHERE reason IS NOT NULL
+"""
+
+SNAPSHOT_STORAGE_BY_DATASET_SQL = f"""
+SELECT dataset, count(*) AS folders, count(run_ts) AS valid_runs,
+       count(*) FILTER (WHERE run_ts IS NOT NULL AND has_success_marker) AS complete_runs,
+       CAST(sum(total_bytes) AS BIGINT) AS total_bytes,
+       CAST(sum(total_bytes) - COALESCE(sum(total_bytes) FILTER (WHERE {_EXPIRED}), 0) AS BIGINT)
+         AS bytes_after_retention
+FROM ({_RANKED_RUNS}) GROUP BY dataset
+"""
