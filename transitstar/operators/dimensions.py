@@ -47,48 +47,47 @@ def merge(
 ) -> DataFrame:
     """Merge ``source`` into ``target`` on equal keys; NULL never matches.
 
-    Matched rows take the source's ``update`` columns. Source-only rows are
-    inserted, with NULL in columns the source does not supply. Target-only rows
-    are kept unless ``delete_missing``, an expression over the target's
-    columns, is true for them (NULL counts as not true). ``stamp_col`` is set
-    to ``at`` on updated and inserted rows; kept rows keep theirs. Several
-    source rows for one key are rejected, as SQL ``MERGE`` does. Without
-    ``delete_missing`` this is an upsert. The result has the target's columns
-    and types.
-
-    Both sides are keyed dimension tables; a full outer join on the key with
-    presence flags tells matched, source-only and target-only rows apart
-    (a NULL key is never taken as a sign of absence).
+    Matched keys take the source's ``update`` columns, and target rows that
+    repeat a matched key collapse into that one updated row; columns the
+    source does not supply keep the smallest target value. Source-only rows
+    are inserted, with NULL in columns the source does not supply.
+    Target-only rows are kept unless ``delete_missing``, an expression over
+    the target's columns, is true for them (NULL counts as not true).
+    ``stamp_col`` is set to ``at`` on updated and inserted rows; kept rows keep
+    theirs. Several source rows for one key are rejected, as SQL ``MERGE``
+    does. Without ``delete_missing`` this is an upsert. The result has the
+    target's columns and types.
+
+    Plan: the source rows (with the target's extra columns looked up by key)
+    plus the target rows whose key the source lacks (an anti join), so
+    neither side is joined against more than one row per key.
     """
     assert_unique_source(source, on)
     cols = target.columns
-    drop_flag = F.lit(False) if delete_missing is None else F.coalesce(delete_missing, F.lit(False))
-    t = target.select(
-        *[F.col(c).alias(f"t_{c}") for c in cols],
-        drop_flag.alias("_t_drop"),
-        F.lit(True).alias("_in_t"),
-    )
     supplied = [c for c in dict.fromkeys([*on, *update]) if c in source.columns]
-    s = source.select(*[F.col(c).alias(f"s_{c}") for c in supplied], F.lit(True).alias("_in_s"))
+    carried = [c for c in cols if c not in supplied and c != stamp_col]
+
+    updated = source.select(*supplied)
+    if carried:
+        per_key = target.groupBy(*on).agg(F.min(F.struct(*carried)).alias("_carried"))
+        updated = updated.join(per_key, list(on), "left").select(
+            *supplied, *[F.col(f"_carried.{c}").alias(c) for c in carried]
+        )
+    if stamp_col:
+        updated = updated.withColumn(stamp_col, instant(at))
+
+    src_keys = source.select(*[F.col(c).alias(f"_s_{c}") for c in on])
     cond = None
     for c in on:
-        e = F.col(f"t_{c}") == F.col(f"s_{c}")
+        e = target[c] == src_keys[f"_s_{c}"]
         cond = e if cond is None else cond & e
-    joined = t.join(s, cond, "full_outer")
-    in_s = F.coalesce(F.col("_in_s"), F.lit(False))
-    in_t = F.coalesce(F.col("_in_t"), F.lit(False))
-
-    def out(c: str) -> Column:
-        if c == stamp_col:
-            value = F.when(in_s, instant(at)).otherwise(F.col(f"t_{c}"))
-        elif c in supplied:
-            value = F.when(in_s, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}"))
-        else:
-            value = F.when(in_t, F.col(f"t_{c}"))
-        return value.cast(target.schema[c].dataType).alias(c)
-
-    keep = in_s | ~F.coalesce(F.col("_t_drop"), F.lit(False))
-    return joined.where(keep).select(*[out(c) for c in cols])
+    unmatched = target.join(src_keys, cond, "left_anti")
+    if delete_missing is not None:
+        unmatched = unmatched.where(~F.coalesce(delete_missing, F.lit(False)))
+
+    return updated.select(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in cols]).unionByName(
+        unmatched.select(*cols)
+    )
 
 
 def ensure_member(
