@@ -75,13 +75,16 @@ def read_run(lake: Lake, table: str, run_id: str) -> DataFrame:
 
 
 def stored_runs(lake: Lake, table: str, dataset: str) -> DataFrame:
-    """Run listing of a bronze table: ``dataset``, ``run_id``, complete flag."""
+    """Run listing of a bronze table: ``dataset``, ``run_id``, complete flag.
+
+    Read from the catalog's partition list, not from the data files.
+    """
     name = lake.name("bronze", table)
-    return (
-        lake.table(name)
-        .select(RUN_COLUMN)
-        .distinct()
-        .select(F.lit(dataset).alias("dataset"), RUN_COLUMN, F.lit(True).alias("has_success_marker"))
+    parts = lake.spark.sql(f"SHOW PARTITIONS {_quote(name)}")
+    return parts.select(
+        F.lit(dataset).alias("dataset"),
+        F.regexp_extract(F.col("partition"), rf"^{RUN_COLUMN}=(.*)$", 1).alias(RUN_COLUMN),
+        F.lit(True).alias("has_success_marker"),
     )
 
 
