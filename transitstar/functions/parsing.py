@@ -43,10 +43,34 @@ def lenient_int(c: Column | str) -> Column:
     return F.when(c.rlike(INT_HAS_DIGIT), F.concat(sign, whole).try_cast("int"))
 
 
+def _days_in_month(year: Column, month: Column) -> Column:
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (
+        F.when(month == 2, F.when(leap, 29).otherwise(28))
+        .when(month.isin(4, 6, 9, 11), 30)
+        .otherwise(31)
+    )
+
+
+def trip_date_key(c: Column | str) -> Column:
+    """A raw ``dd/MM/yyyy`` text straight to its ``yyyyMMdd`` key, or NULL.
+
+    The text must be exactly two-digit day, month and four-digit year and
+    name a real day of the proleptic Gregorian calendar. The check is integer
+    arithmetic on the digits (leap years included), which costs far less per
+    row than a date parser that signals bad input by exception.
+    """
+    c = _col(c)
+    day = F.substring(c, 1, 2).try_cast("int")
+    month = F.substring(c, 4, 2).try_cast("int")
+    year = F.substring(c, 7, 4).try_cast("int")
+    real = (year >= 1) & month.between(1, 12) & (day >= 1) & (day <= _days_in_month(year, month))
+    return F.when(c.rlike(DATE_TEXT) & real, year * 10000 + month * 100 + day)
+
+
 def trip_date(c: Column | str) -> Column:
     """A ``dd/MM/yyyy`` text to a date; NULL unless exactly that shape and a real day."""
-    c = _col(c)
-    return F.when(c.rlike(DATE_TEXT), F.try_to_date(c, "dd/MM/yyyy"))
+    return key_to_date(trip_date_key(c))
 
 
 def date_key(c: Column | str) -> Column:
@@ -55,17 +79,10 @@ def date_key(c: Column | str) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
-def trip_date_key(c: Column | str) -> Column:
-    """A raw ``dd/MM/yyyy`` text straight to its ``yyyyMMdd`` key, or NULL."""
-    return date_key(trip_date(c))
-
-
 def key_to_date(c: Column | str) -> Column:
-    """A ``yyyyMMdd`` integer key back to a date."""
+    """A ``yyyyMMdd`` integer key of a real day back to its date."""
     k = _col(c)
-    return F.make_date(
-        (k / 10000).cast("int"), ((k / 100).cast("int") % 100), (k % 100)
-    )
+    return F.make_date((k / 10000).cast("int"), (k / 100).cast("int") % 100, k % 100)
 
 
 def month_key(c: Column | str) -> Column:
@@ -83,7 +100,7 @@ def clock_minutes(c: Column | str) -> Column:
     c = _col(c)
     return F.when(
         c.rlike(CLOCK_TEXT),
-        F.substring(c, 1, 2).cast("int") * 60 + F.substring(c, 4, 2).cast("int"),
+        F.substring(c, 1, 2).try_cast("int") * 60 + F.substring(c, 4, 2).try_cast("int"),
     )
 
 
@@ -116,14 +133,6 @@ def run_ts(c: Column | str) -> Column:
     return F.when(is_run_id_shape(c) & (part(18, 2) < 60) & (part(15, 2) < 60), ts)
 
 
-def run_id_of(instant_micros: int) -> str:
-    """Run id text of an instant given as UTC epoch microseconds."""
-    from datetime import datetime, timezone
-
-    t = datetime.fromtimestamp(instant_micros / 1_000_000, tz=timezone.utc)
-    return t.strftime("%Y-%m-%dT%H-%M-%SZ")
-
-
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
     micros = F.unix_micros(_col(ts))

@@ -323,15 +323,14 @@ def weekday_profile_per_operator(spark: SparkSession, landing_dir: str) -> DataF
 
 
 def trip_minutes(df: DataFrame) -> DataFrame:
-    """Add departure and arrival minutes and the running time (arrival past midnight wraps)."""
-    dep = clock_minutes(F.col("saida"))
-    arr = clock_minutes(F.col("chegada"))
-    diff = arr - dep
-    return df.withColumns({
-        "_dep": dep,
-        "_arr": arr,
-        "_duration": F.when(diff < 0, diff + 1440).otherwise(diff),
-    })
+    """Add departure and arrival minutes and the running time (arrival past midnight wraps).
+
+    The clock texts are parsed once, in their own projection; the running
+    time refers to the parsed columns.
+    """
+    parsed = df.withColumns({"_dep": clock_minutes(F.col("saida")), "_arr": clock_minutes(F.col("chegada"))})
+    diff = F.col("_arr") - F.col("_dep")
+    return parsed.withColumn("_duration", F.when(diff < 0, diff + 1440).otherwise(diff))
 
 
 def trip_duration_stats_per_line(spark: SparkSession, landing_dir: str) -> DataFrame:
