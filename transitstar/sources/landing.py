@@ -43,15 +43,14 @@ class Landing:
         A landed table written as one large row group scans as a single task,
         which would run every per-row parse of the reports on one core. When
         the scan has fewer partitions than the default parallelism, the rows
-        are hash-distributed on their file position (``source_file``,
-        ``line_no``), so repeated lines stay together and later grouping on
-        that position needs no further shuffle. Inputs already split finer
-        than the parallelism are read as they are.
+        are dealt round-robin over that many partitions (no column is added to
+        the scan for it, so column pruning is unaffected). Inputs already split
+        finer than the parallelism are read as they are.
         """
         df = self.table("trip_log")
         target = self.spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target, "source_file", "line_no")
+            df = df.repartition(target)
         return df
 
 
