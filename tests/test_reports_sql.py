@@ -22,6 +22,10 @@ CASES = [
     ("invalid_run_folders", storage.invalid_run_folders, storage.INVALID_RUN_FOLDERS_SQL),
     ("snapshot_storage_by_dataset", storage.snapshot_storage_by_dataset, storage.SNAPSHOT_STORAGE_BY_DATASET_SQL),
     ("header_normalization", headers.header_normalization, headers.HEADER_NORMALIZATION_SQL),
+    ("header_drift_report", headers.header_drift_report, headers.HEADER_DRIFT_REPORT_SQL),
+    ("trip_file_schema_union", headers.trip_file_schema_union, headers.TRIP_FILE_SCHEMA_UNION_SQL),
+    ("encoding_issue_report", profiling.encoding_issue_report, profiling.ENCODING_ISSUE_REPORT_SQL),
+    ("layered_build", jobs.layered_build, jobs.LAYERED_BUILD_SQL),
     ("trip_date_key", profiling.trip_date_keys, profiling.TRIP_DATE_KEY_SQL),
     ("lenient_int_cast", profiling.lenient_int_cast, profiling.LENIENT_INT_CAST_SQL),
     ("decode_trip_outcome", profiling.decode_trip_outcome, profiling.DECODE_TRIP_OUTCOME_SQL),

@@ -92,3 +92,39 @@ named AS (
 SELECT source_file, position, raw_name, normalized_name,
        count(*) OVER (PARTITION BY source_file, normalized_name) > 1 AS is_duplicate FROM named
 """
+
+_NAMES = f"""
+parts AS (
+  SELECT source_file, arrived_at, unnest(range(1, len(string_split(header_line, ';')) + 1)) AS position,
+         unnest(string_split(header_line, ';')) AS raw_name FROM csv_headers),
+names AS (
+  SELECT source_file, arrived_at, CAST(position AS INTEGER) AS position,
+         CASE WHEN regexp_replace({_NORMALIZED}, '\\s+', '_', 'g') = '' THEN '_c' || (position - 1)
+              ELSE regexp_replace({_NORMALIZED}, '\\s+', '_', 'g') END AS name FROM parts)
+"""
+
+TRIP_FILE_SCHEMA_UNION_SQL = f"""
+WITH {_NAMES}
+SELECT name AS normalized_name, count(DISTINCT source_file) AS files,
+       list_sort(list_distinct(list(position))) AS positions, min(arrived_at) AS first_seen,
+       max(arrived_at) AS last_seen
+FROM names GROUP BY name
+"""
+
+_EXPECTED = "[" + ", ".join(f"'{c}'" for c in TRIP_COLUMNS) + "]"
+
+HEADER_DRIFT_REPORT_SQL = f"""
+WITH {_NAMES},
+per_file AS (SELECT source_file, any_value(arrived_at) AS arrived_at, list(name ORDER BY position) AS found
+             FROM names GROUP BY source_file),
+cmp AS (SELECT source_file, arrived_at, found,
+               list_filter({_EXPECTED}, lambda c: NOT list_contains(found, c)) AS missing,
+               list_filter(found, lambda c: NOT list_contains({_EXPECTED}, c)) AS extra,
+               list_filter(found, lambda c: list_contains({_EXPECTED}, c)) AS known
+        FROM per_file),
+ord AS (SELECT *, list_filter(known, lambda c, i: list_position(known, c) = i)
+                    <> list_filter({_EXPECTED}, lambda c: list_contains(found, c)) AS reordered FROM cmp)
+SELECT source_file, arrived_at, missing, extra, reordered,
+       len(missing) = 0 AND len(extra) = 0 AND NOT reordered AS matches
+FROM ord
+"""

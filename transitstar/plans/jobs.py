@@ -203,3 +203,22 @@ SELECT 'gold_mobilidade.dim_empresa' AS table_name, 'sk_empresa' AS column_name,
        count(*) AS total, (SELECT count(*) FROM (SELECT DISTINCT sk_empresa FROM dim)) AS distinct_values,
        count(*) = (SELECT count(*) FROM (SELECT DISTINCT sk_empresa FROM dim)) AS passed FROM dim
 """
+
+_DATA_LINES = "(SELECT count(*) FROM raw_lines WHERE dataset = '{d}' AND line_no > 1 AND NOT regexp_matches(line, '^\\s*$'))"
+
+LAYERED_BUILD_SQL = f"""
+WITH {sql.operator_dimension_ctes()}
+SELECT * FROM (VALUES
+  ('bronze', 'bronze_trip_ingest', (SELECT count(*) FROM trip_log)),
+  ('bronze', 'bronze_operator_ingest', {_DATA_LINES.format(d='empresa_operadora')}),
+  ('bronze', 'bronze_day_type_ingest', {_DATA_LINES.format(d='tipo_dia')}),
+  ('bronze', 'bronze_interruption_ingest', {_DATA_LINES.format(d='codigo_interrupcao_viagem')}),
+  ('silver', 'silver_trips', (SELECT count(*) FROM trip_log)),
+  ('silver', 'silver_operators', (SELECT count(*) FROM operator_snapshots WHERE run_id = (SELECT run_id FROM latest_run))),
+  ('silver', 'silver_day_types', (SELECT count(*) FROM day_types)),
+  ('silver', 'silver_interruptions', (SELECT count(*) FROM interruption_codes)),
+  ('gold', 'calendar_dimension', 14976),
+  ('gold', 'operator_dimension', (SELECT count(*) FROM dim)),
+  ('gold', 'trip_fact', (SELECT count(*) FROM trip_log))
+) AS t(layer, table_name, row_count)
+"""

@@ -309,3 +309,11 @@ SELECT source_file, min(arrived_at) AS arrived_at, count(d) AS dated_rows,
        min({sql.date_key('d')}) AS min_trip_date_key, max({sql.date_key('d')}) AS max_trip_date_key
 FROM t GROUP BY source_file
 """
+
+ENCODING_ISSUE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE contains({c}, chr(65533))) AS rows_affected, "
+    f"count(DISTINCT {c}) FILTER (WHERE contains({c}, chr(65533))) AS distinct_affected FROM {t}"
+    for t, cols in (("trip_log", TRIP_COLUMNS),) + tuple(x for x in ENCODING_CHECKED if x[1] is not None)
+    for c in cols
+)
