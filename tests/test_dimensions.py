@@ -92,3 +92,17 @@ def test_dedupe_is_deterministic(spark):
     df = spark.createDataFrame([(1, "b", 2), (1, "a", 9), (None, "z", 1), (None, "y", 5)], "k int, s string, n int")
     got = {r["k"]: r["s"] for r in dedupe(df, ["k"]).collect()}
     assert got == {1: "a", None: "y"}
+
+
+def test_salted_join_equals_broadcast_join(spark):
+    from transitstar.operators.joins import lookup_join
+
+    # A made-up hot key holding most rows, plus unmatched and NULL keys.
+    big = spark.createDataFrame([("hot", i) for i in range(300)] + [("cold", 1), ("none", 2), (None, 3)],
+                                "k string, v int")
+    small = spark.createDataFrame([("hot", 10), ("cold", 20)], "k string, w int")
+    for how in ("left", "inner", "left_semi", "left_anti"):
+        broadcast = sorted(map(tuple, lookup_join(big, small, ["k"], how).collect()), key=str)
+        salted = sorted(map(tuple, lookup_join(big, small, ["k"], how, max_broadcast_rows=0, salt_buckets=7).collect()),
+                        key=str)
+        assert salted == broadcast

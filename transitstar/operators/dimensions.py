@@ -44,6 +44,7 @@ def merge(
     stamp_col: str | None = None,
     at: datetime | None = None,
     delete_missing: Column | None = None,
+    validate_source: bool = True,
 ) -> DataFrame:
     """Merge ``source`` into ``target`` on equal keys; NULL never matches.
 
@@ -55,14 +56,16 @@ def merge(
     the target's columns, is true for them (NULL counts as not true).
     ``stamp_col`` is set to ``at`` on updated and inserted rows; kept rows keep
     theirs. Several source rows for one key are rejected, as SQL ``MERGE``
-    does. Without ``delete_missing`` this is an upsert. The result has the
-    target's columns and types.
+    does (``validate_source=False`` skips that check for a source already
+    grouped by key). Without ``delete_missing`` this is an upsert. The result
+    has the target's columns and types.
 
     Plan: the source rows (with the target's extra columns looked up by key)
     plus the target rows whose key the source lacks (an anti join), so
     neither side is joined against more than one row per key.
     """
-    assert_unique_source(source, on)
+    if validate_source:
+        assert_unique_source(source, on)
     cols = target.columns
     supplied = [c for c in dict.fromkeys([*on, *update]) if c in source.columns]
     carried = [c for c in cols if c not in supplied and c != stamp_col]

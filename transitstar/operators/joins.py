@@ -34,6 +34,8 @@ def lookup_join(
     rows = small.count()
     if rows <= max_broadcast_rows:
         return big.join(F.broadcast(small), list(on), how)
-    salted_big = big.withColumn("_salt", F.floor(F.rand(17) * salt_buckets).cast("int"))
+    # The salt is a hash of the row itself, so a retried task puts every row
+    # in the same bucket again.
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salt_buckets)).cast("int"))
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     return salted_big.join(salted_small, [*on, "_salt"], how).drop("_salt")

@@ -23,6 +23,7 @@ from transitstar.functions.parsing import trip_date_key
 from transitstar.operators.calendar import calendar_dimension as calendar_rows
 from transitstar.operators.conform import normalize_headers
 from transitstar.operators.ingest import parse_records
+from transitstar.operators.joins import lookup_join
 from transitstar.operators.quality import run_checks
 from transitstar.plans import model
 from transitstar.plans.model import (
@@ -159,9 +160,15 @@ def refresh_trip_fact(lake: Lake, trips: DataFrame, dim: DataFrame, new_since: d
 
     name = lake.name("gold", "fato_viagem")
     keyed = trips.withColumn("_key", trip_date_key(F.col("viagem")))
-    touched = keyed.where(F.col("arrived_at") >= instant(new_since)).select("_key").distinct()
-    # Touched keys are calendar days: a bounded set, joined null-safely.
-    affected = keyed.join(F.broadcast(touched), keyed["_key"].eqNullSafe(touched["_key"]), "left_semi")
+    touched = (
+        keyed.where(F.col("arrived_at") >= instant(new_since))
+        .select(F.coalesce(F.col("_key"), F.lit(-1)).alias("_touched"))
+        .distinct()
+    )
+    # Touched keys are calendar days (NULL folded to -1, never a real day).
+    affected = lookup_join(
+        keyed.withColumn("_touched", F.coalesce(F.col("_key"), F.lit(-1))), touched, ["_touched"], "left_semi"
+    ).drop("_touched")
     fact = model.trip_fact(model.silver_trips(affected), dim, at)
     lake.replace_partitions(fact, name, [FACT_PARTITION])
     return fact

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitstar.functions.parsing import trip_date_key
+from transitstar.operators.joins import lookup_join
 from transitstar.plans import build, model
 from transitstar.plans import sql_fragments as sql
 from transitstar.plans.model import OPERATOR_DATASET, RUN_INSTANT
@@ -112,11 +113,11 @@ def trip_fact_incremental(spark: SparkSession, landing_dir: str) -> DataFrame:
     build.refresh_trip_fact(lake, trips, dim, INCREMENTAL_SINCE, RUN_INSTANT)
     touched = (
         trips.where(F.col("arrived_at") >= since)
-        .select(trip_date_key(F.col("viagem")).alias("k"))
+        .select(F.coalesce(trip_date_key(F.col("viagem")), F.lit(-1)).alias("_touched"))
         .distinct()
     )
-    stored = lake.table(name)
-    return stored.join(F.broadcast(touched), stored["sk_data"].eqNullSafe(touched["k"]), "left_semi").select(
+    stored = lake.table(name).withColumn("_touched", F.coalesce(F.col("sk_data"), F.lit(-1)))
+    return lookup_join(stored, touched, ["_touched"], "left_semi").select(
         "sk_data", "sk_empresa", "codigo_linha", "_data_processamento"
     )
 

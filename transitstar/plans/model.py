@@ -95,12 +95,15 @@ def operator_source(operators: DataFrame) -> DataFrame:
     )
 
 
-def merge_operators(prior: DataFrame, source: DataFrame, at: datetime, sync: bool = True) -> DataFrame:
+def merge_operators(prior: DataFrame, source: DataFrame, at: datetime, sync: bool = True,
+                    validate_source: bool = False) -> DataFrame:
     """Company dimension after merging ``source`` into ``prior``.
 
     With ``sync`` the merge deletes prior rows missing from the source unless
     their key is -1 or NULL, then makes the unknown member present; without
-    it the merge is an upsert that deletes nothing.
+    it the merge is an upsert that deletes nothing. A source built by
+    :func:`operator_source` has one row per code already, so the merge's
+    duplicate-key check is skipped unless ``validate_source`` asks for it.
     """
     dim = prior.select("sk_empresa", "codigo_empresa", "nome_empresa", "_data_processamento")
     merged = merge(
@@ -111,6 +114,7 @@ def merge_operators(prior: DataFrame, source: DataFrame, at: datetime, sync: boo
         stamp_col="_data_processamento",
         at=at,
         delete_missing=(F.col("sk_empresa") != UNKNOWN_SK) if sync else None,
+        validate_source=validate_source,
     )
     if not sync:
         return merged
