@@ -108,3 +108,13 @@ def test_watermark_counts_match_rule_across_restarts(spark, tmp_path):
     _land(spark, landing, FILES[2:])
     got = streaming.watermarked_daily_counts(spark, landing, table, ckpt)
     assert sorted(tuple(r) for r in got.select("sk_data", "accepted", "dropped").collect()) == _expected_watermark()
+
+
+def test_watermark_result_does_not_depend_on_files_per_batch(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    _land(spark, landing, FILES)
+    one = streaming.watermarked_daily_counts(spark, landing, str(tmp_path / "t1"), str(tmp_path / "c1"))
+    three = streaming.watermarked_daily_counts(spark, landing, str(tmp_path / "t3"), str(tmp_path / "c3"),
+                                               max_files_per_trigger=3)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, three.collect())) == _expected_watermark()
