@@ -74,7 +74,23 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf0001, tmp_path):
     name = lake.name("gold", "fato_viagem")
     old = trips.where(F.col("arrived_at") < F.lit(since))
     lake.publish(model.trip_fact(model.silver_trips(old), dim, AT), name, partition_by=["sk_data"])
+    root = lake.location(name).replace("file:", "")
+
+    def files():
+        import os
+
+        return {
+            (d, f, os.path.getsize(os.path.join(root, d, f)), os.path.getmtime(os.path.join(root, d, f)))
+            for d in os.listdir(root) if d.startswith("sk_data=") for f in os.listdir(os.path.join(root, d))
+        }
+
+    before = files()
+    touched = {f"sk_data={r[0]}" for r in model.silver_trips(trips.where(F.col("arrived_at") >= F.lit(since)))
+               .select("data_viagem").distinct().collect() if r[0] is not None}
     build.refresh_trip_fact(lake, trips, dim, since, AT)
+    after = files()
+    untouched = {x for x in before if x[0] not in touched and "__HIVE_DEFAULT_PARTITION__" not in x[0]}
+    assert untouched and untouched <= after
     full = model.trip_fact(model.silver_trips(trips), dim, AT)
     stored = lake.table(name).select(*full.columns)
     assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)

@@ -130,19 +130,32 @@ class Lake:
         writer.saveAsTable(name)
         return True
 
+    def location(self, name: str) -> str:
+        """Storage location of a catalog table."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'").collect()
+        if not rows:
+            raise ValueError(f"table {name} has no location")
+        return rows[0]["data_type"]
+
     def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
         """Overwrite only the partitions of ``name`` that ``df`` holds rows for.
 
-        Other partitions keep their files untouched. ``df`` must have the
-        table's columns; they are matched by name.
+        Other partitions keep their files untouched. The rows are written to the
+        table's location with dynamic partition overwrite (a per-write option,
+        so the session's settings are left alone); partitions new to the table
+        are then registered in the catalog. ``df`` must have the table's
+        columns; they are matched by name.
         """
         columns = [f.name for f in self.spark.table(name).schema.fields]
         (
             df.select(*columns)
             .hint("rebalance", *partition_by)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .insertInto(name, overwrite=True)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(self.location(name))
         )
+        self.spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(name)
 
     def drop_partitions(self, name: str, column: str, values: Iterable[str]) -> list[str]:
