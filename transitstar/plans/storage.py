@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from transitstar.plans import sql_fragments as sql
 from transitstar.plans.model import RUN_INSTANT
 from transitstar.sources.landing import Landing
-from transitstar.sources.snapshots import expired_runs, folder_issues, latest_runs, retention, with_run_ts
+from transitstar.sources.snapshots import expired_runs, folder_issues, latest_runs, retention
 
 KEEP_DAYS = 3
 KEEP_MIN_RUNS = 3

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from transitstar.functions.keys import instant, run_id_for, to_micros
 from transitstar.functions.parsing import is_run_id_shape, run_ts
+from transitstar.operators.conform import stamp
 from transitstar.sources.lake import Lake
 
 RUN_COLUMN = "run_id"
@@ -41,7 +42,7 @@ def write_snapshot(lake: Lake, df: DataFrame, table: str, at: datetime) -> str:
     spark = lake.spark
     run_id = run_id_for(at)
     name = lake.name("bronze", table)
-    staged = df.withColumn(STAMP_COLUMN, instant(at))
+    staged = stamp(df, STAMP_COLUMN, at)
     payload = [c for c in staged.columns if c != RUN_COLUMN]
 
     if not lake.exists(name):
