@@ -178,16 +178,23 @@ def trip_row_validation(spark: SparkSession, landing_dir: str) -> DataFrame:
     """
     from transitstar.sources.lake import Lake
 
+    from pyspark import StorageLevel
+
     _, _, trips = _keyed(spark, landing_dir)
-    checked = validation_reasons(trips)
-    lake = Lake(spark)
-    quarantine = lake.publish(
-        checked.where(F.size("reasons") > 0), lake.name("silver", "mapa_controle_operacional_quarentena")
-    )
-    lake.publish(
-        checked.where(F.size("reasons") == 0).drop("reasons"),
-        lake.name("silver", "mapa_controle_operacional_validado"),
-    )
+    # Both tables come from one pass over the trips: the checked rows are kept
+    # (spilling to disk as needed) between the two writes.
+    checked = validation_reasons(trips).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lake = Lake(spark)
+        quarantine = lake.publish(
+            checked.where(F.size("reasons") > 0), lake.name("silver", "mapa_controle_operacional_quarentena")
+        )
+        lake.publish(
+            checked.where(F.size("reasons") == 0).drop("reasons"),
+            lake.name("silver", "mapa_controle_operacional_validado"),
+        )
+    finally:
+        checked.unpersist()
     return quarantine.select("source_file", "line_no", "reasons")
 
 

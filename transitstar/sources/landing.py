@@ -48,10 +48,13 @@ class Landing:
         finer than the parallelism are read as they are.
         """
         df = self.table("trip_log")
-        target = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target)
-        return df
+        try:
+            target = self.spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without access to the underlying context read as they are.
+            return df
+        return df.repartition(target) if splits < target else df
 
 
 def read_delimited(
