@@ -44,8 +44,16 @@ def test_delimited_scan_matches_python(spark, sf001):
     assert got == expected
 
 
-def test_bronze_register_ingest_matches_python(spark, sf001):
-    rows = [r for r in Landing(spark, sf001).table("raw_lines").collect() if r["dataset"] == "empresa_operadora"]
+import pytest
+
+
+@pytest.mark.parametrize("dataset,job", [
+    ("empresa_operadora", jobs.bronze_operator_ingest),
+    ("tipo_dia", jobs.bronze_day_type_ingest),
+    ("codigo_interrupcao_viagem", jobs.bronze_interruption_ingest),
+])
+def test_bronze_lookup_ingest_matches_python(spark, sf001, dataset, job):
+    rows = [r for r in Landing(spark, sf001).table("raw_lines").collect() if r["dataset"] == dataset]
     names = {}
     for r in rows:
         if r["line_no"] == 1:
@@ -55,7 +63,7 @@ def test_bronze_register_ingest_matches_python(spark, sf001):
     for r in _data_lines(rows):
         values = dict(zip(names[r["source_file"]], split_line(r["line"])))
         expected[tuple(values.get(c) for c in columns)] += 1
-    result = jobs.bronze_operator_ingest(spark, sf001)
+    result = job(spark, sf001)
     assert set(result.columns) == set(columns) | {"processing_timestamp", "run_id"}
     got = Counter(tuple(r[c] for c in columns) for r in result.collect())
     assert got == expected

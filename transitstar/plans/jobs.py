@@ -40,6 +40,18 @@ def bronze_operator_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
     return build.bronze_lookup(lake, landing, OPERATOR_DATASET, RUN_INSTANT)
 
 
+def bronze_day_type_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Parse the landed day-type CSV lines into a new bronze run."""
+    lake, landing = _open(spark, landing_dir)
+    return build.bronze_lookup(lake, landing, model.DAY_TYPE_DATASET, RUN_INSTANT)
+
+
+def bronze_interruption_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Parse the landed interruption-code CSV lines into a new bronze run."""
+    lake, landing = _open(spark, landing_dir)
+    return build.bronze_lookup(lake, landing, model.INTERRUPTION_DATASET, RUN_INSTANT)
+
+
 def silver_trips(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Publish the typed silver trip table."""
     lake, landing = _open(spark, landing_dir)
