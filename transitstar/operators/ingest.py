@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitstar.functions.text import normalize_name_col, split_outside_quotes, unquote_field
+from transitstar.operators.joins import lookup_join
 
 BLANK_LINE = r"^\s*\z"
 
@@ -73,6 +74,11 @@ def parse_records(lines: DataFrame, sep: str = ";") -> DataFrame:
     columns are the union of all files' names, ordered by the first file (by
     name) that has each, then position. Raises when two headers of one file
     normalise to the same name.
+
+    Each line is split once into an array and joined to its file's array of
+    header names (one row per file, broadcast when its measured size allows);
+    every output column then picks its field by position in that array. The
+    lines are never exploded into one row per field.
     """
     headers = header_names(
         lines.where(F.col("line_no") == 1).select("source_file", F.col("line").alias("header_line")),
@@ -92,22 +98,18 @@ def parse_records(lines: DataFrame, sep: str = ";") -> DataFrame:
     )
     names = [r[0] for r in order]
 
-    data = lines.where((F.col("line_no") > 1) & ~F.col("line").rlike(BLANK_LINE))
-    records = data.select("source_file", "line_no")
-    fields = delimited_fields(lines, sep)
-    # The header side is one row per file and column, small next to the lines.
-    named = fields.join(
-        headers.select("source_file", "position", "normalized_name"),
-        ["source_file", "position"],
-        "inner",
-    )
-    wide = (
-        named.groupBy("source_file", "line_no")
-        .pivot("normalized_name", names)
-        .agg(F.first("value"))
-    )
-    # Lines whose every field is dropped or NULL still count as records.
-    return (
-        records.join(wide, ["source_file", "line_no"], "left")
-        .select("source_file", "line_no", *[F.col(f"`{n}`").cast("string").alias(n) for n in names])
+    per_file = headers.groupBy("source_file").agg(
+        F.sort_array(F.collect_list(F.struct("position", "normalized_name"))).alias("_cols")
+    ).select("source_file", F.transform("_cols", lambda c: c["normalized_name"]).alias("_names"))
+    data = lines.where((F.col("line_no") > 1) & ~F.col("line").rlike(BLANK_LINE)).select(
+        "source_file", "line_no", split_outside_quotes(F.col("line"), sep).alias("_fields")
     )
+    named = lookup_join(data, per_file, ["source_file"], "left")
+
+    def field(name: str) -> F.Column:
+        pos = F.array_position(F.col("_names"), F.lit(name)).cast("int")
+        raw = F.try_element_at(F.col("_fields"), F.when(pos > 0, pos))
+        value = unquote_field(raw)
+        return F.when(value != "", value).alias(name)
+
+    return named.select("source_file", "line_no", *[field(n) for n in names])
