@@ -94,3 +94,21 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf0001, tmp_path):
     full = model.trip_fact(model.silver_trips(trips), dim, AT)
     stored = lake.table(name).select(*full.columns)
     assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
+
+
+def test_csv_files_land_as_a_run(spark, tmp_path):
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import PySparkException
+
+    lake = _lake(spark, tmp_path, "csv")
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    # Made-up company files; the second lists its columns in the other order.
+    (folder / "a.csv").write_text("\ufeffTIPO DE DIA;DESCRICAO\n1;Alfa\n2;Beta\n", encoding="utf-8")
+    (folder / "b.csv").write_text("DESCRICAO;TIPO DE DIA\nGama;3\n", encoding="utf-8")
+    run = build.bronze_csv_files(lake, str(folder / "*.csv"), "empresa_operadora", AT)
+    assert run.columns == ["tipo_de_dia", "descricao", "processing_timestamp", "run_id"]
+    # Combined by position: the reordered file is read as it stands.
+    assert sorted((r[0], r[1]) for r in run.collect()) == [("1", "Alfa"), ("2", "Beta"), ("Gama", "3")]
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        build.bronze_csv_files(lake, str(folder / "*.csv"), "empresa_operadora", AT, strict_headers=True).collect()

@@ -34,7 +34,7 @@ from transitstar.plans.model import (
     TRIP_DATASET,
 )
 from transitstar.sources.lake import Lake
-from transitstar.sources.landing import Landing
+from transitstar.sources.landing import Landing, read_delimited
 from transitstar.sources.snapshots import (
     read_run,
     retention,
@@ -94,6 +94,18 @@ def bronze_lookup(lake: Lake, landing: Landing, dataset: str, at: datetime = RUN
     return ingest_snapshot(lake, records, dataset, dataset, at, landing.table("run_folders"))
 
 
+def bronze_csv_files(lake: Lake, path: str, dataset: str, at: datetime = RUN_INSTANT,
+                     listing: DataFrame | None = None, strict_headers: bool = False) -> DataFrame:
+    """Land ``;``-separated CSV files (a folder or glob) as a new bronze run of ``dataset``.
+
+    Every column stays text and header names are normalised. Files are
+    combined by column position unless ``strict_headers`` asks Spark to
+    check every file's header against the first.
+    """
+    rows = read_delimited(lake.spark, path, strict_headers=strict_headers)
+    return ingest_snapshot(lake, rows, dataset, dataset, at, listing)
+
+
 # -- silver ------------------------------------------------------------------
 def _silver(lake: Lake, table: str, rows: DataFrame) -> DataFrame:
     return lake.publish(rows, lake.name("silver", table))
