@@ -90,3 +90,44 @@ def test_utc_date_ignores_session_time_zone(spark):
         assert df.select(T.utc_date("t")).first()[0] == dt.date(2025, 3, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def _python_int(text):
+    import re
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"[ \t\n\r\f\v]*([+-]?)(\d*)(?:\.\d*)?[ \t\n\r\f\v]*", text)
+    if not m or not re.search(r"\d", text):
+        return None
+    value = int(m.group(1) + (m.group(2) or "0"))
+    return value if -(2 ** 31) <= value < 2 ** 31 else None
+
+
+def _python_date_key(text):
+    import datetime as dt
+    import re
+
+    if text is None or not re.fullmatch(r"\d{2}/\d{2}/\d{4}", text):
+        return None
+    try:
+        d = dt.date(int(text[6:]), int(text[3:5]), int(text[:2]))
+    except ValueError:
+        return None
+    return d.year * 10000 + d.month * 100 + d.day
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet=" \t+-.0123456789a,", max_size=14), min_size=50, max_size=200))
+def test_lenient_int_matches_python(spark, values):
+    assert _eval(spark, values, T.lenient_int) == [_python_int(v) for v in values]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(
+    st.tuples(st.integers(0, 35), st.integers(0, 14), st.integers(0, 2500)).map(
+        lambda t: f"{t[0]:02d}/{t[1]:02d}/{t[2]:04d}"),
+    min_size=50, max_size=200,
+))
+def test_trip_date_key_matches_python(spark, values):
+    assert _eval(spark, values, T.trip_date_key) == [_python_date_key(v) for v in values]
