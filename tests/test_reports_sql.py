@@ -84,11 +84,27 @@ def test_matches_reference_sql(spark, sf001, con, name, query, sql):
     assert diff(query(spark, sf001), con, sql) is None
 
 
-def test_overlaps_on_odd_rows(spark, data_dir):
-    odd = f"{data_dir}/odd"
-    assert diff(vehicles.vehicle_trip_overlaps(spark, odd), duck(odd), vehicles.VEHICLE_TRIP_OVERLAPS_SQL) is None
+@pytest.fixture(scope="module")
+def odd(data_dir):
+    return f"{data_dir}/odd"
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd):
+    return duck(odd)
+
+
+ODD_CASES = [c for c in CASES if c[0] != "gold_check_suite"]
+
+
+@pytest.mark.parametrize("name,query,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd, odd_con, name, query, sql):
+    # The odd copy holds nulls, repeated rows and repeated keys.
+    assert diff(query(spark, odd), odd_con, sql) is None
+
 
+def test_gold_check_fails_on_repeated_null_keys(spark, odd):
+    from transitstar.operators.quality import CheckFailed
 
-def test_dimension_on_odd_rows(spark, data_dir):
-    odd = f"{data_dir}/odd"
-    assert diff(jobs.operator_dimension(spark, odd), duck(odd), jobs.OPERATOR_DIMENSION_SQL) is None
+    with pytest.raises(CheckFailed):
+        jobs.gold_check_suite(spark, odd).collect()
