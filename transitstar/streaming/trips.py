@@ -126,6 +126,7 @@ def watermarked_daily_counts(spark: SparkSession, landing_path: str, table_path:
         if prior is not None:
             before = F.greatest(F.coalesce(before, F.lit(prior)), F.lit(prior))
         marks = groups.select("arrived_at", "_group_max", F.date_sub(before, delay_days).alias("_watermark"))
+        # One row per arrival group in this micro-batch: bounded by the files per trigger.
         judged = dated.join(F.broadcast(marks), "arrived_at")
         late = F.coalesce(F.col("_event") < F.col("_watermark"), F.lit(False))
         per_day = judged.groupBy("sk_data").agg(
