@@ -148,7 +148,8 @@ def publish_operator_dimension(lake: Lake, prior: DataFrame | None, at: datetime
     lake.ensure_table(
         source.withColumn("_data_processamento", F.current_timestamp()), name
     )
-    merged = model.merge_operators(lake.table(name), source, at, sync)
+    # The stored job checks that no code has two source rows, as a MERGE would.
+    merged = model.merge_operators(lake.table(name), source, at, sync, validate_source=True)
     return lake.publish(merged, name, cut_lineage=True)
 
 
