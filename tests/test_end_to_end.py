@@ -48,9 +48,12 @@ def test_second_load_follows_register_change(spark, sf0001, tmp_path):
     second_dir = str(tmp_path / "drop2")
     dropped = _second_drop(spark, sf0001, second_dir)
     dropped_code = str(int(dropped.strip().replace(",", ".").split(".")[0]))
-    build.run_layers(lake, Landing(spark, second_dir), "all", SECOND)
+    build.run_layers(lake, Landing(spark, second_dir), "all", SECOND, restore_prior=False)
 
     dim = {r["codigo_empresa"]: r for r in lake.table(dim_name).collect()}
+    # The second build merged into the stored dimension: rows the first build kept stay.
+    kept_first = {c for c in first_codes if c is not None} - {dropped_code}
+    assert {c for c in dim if c is not None} >= kept_first | {"991", "UNKNOWN"}
     assert dropped_code in first_codes and dropped_code not in dim
     assert "991" in dim and dim["991"]["nome_empresa"] == "Viação Teste Nova"
     assert sum(1 for r in dim.values() if r["sk_empresa"] == -1) == 1

@@ -134,23 +134,20 @@ def publish_calendar(lake: Lake, at: datetime = RUN_INSTANT) -> DataFrame:
 
 def publish_operator_dimension(lake: Lake, prior: DataFrame | None, at: datetime = RUN_INSTANT,
                                sync: bool = True) -> DataFrame:
-    """Merge the silver company table into the stored company dimension.
+    """Merge the silver company table into the company dimension and store the result.
 
     The stored dimension is created empty when absent. ``prior``, when given,
-    is the dimension as an earlier build left it and is restored first. The
-    merged rows are checkpointed before the table is replaced, since they are
-    computed from it.
+    is the dimension as an earlier build left it and is the merge target;
+    otherwise the stored table is, and the merged rows are checkpointed before
+    the table is replaced, since they are computed from it.
     """
     name = lake.name("gold", "dim_empresa")
     source = model.operator_source(lake.table(lake.name("silver", OPERATOR_DATASET)))
-    if prior is not None:
-        lake.publish(prior.select("sk_empresa", "codigo_empresa", "nome_empresa", "_data_processamento"), name)
-    lake.ensure_table(
-        source.withColumn("_data_processamento", F.current_timestamp()), name
-    )
+    lake.ensure_table(source.withColumn("_data_processamento", F.current_timestamp()), name)
+    target = lake.table(name) if prior is None else prior
     # The stored job checks that no code has two source rows, as a MERGE would.
-    merged = model.merge_operators(lake.table(name), source, at, sync, validate_source=True)
-    return lake.publish(merged, name, cut_lineage=True)
+    merged = model.merge_operators(target, source, at, sync, validate_source=True)
+    return lake.publish(merged, name, cut_lineage=prior is None)
 
 
 def publish_trip_fact(lake: Lake, at: datetime = RUN_INSTANT) -> DataFrame:
@@ -199,8 +196,15 @@ def check_gold(lake: Lake) -> DataFrame:
 LAYERS = ("bronze", "silver", "gold")
 
 
-def layer_jobs(lake: Lake, landing: Landing, at: datetime) -> dict[str, list[tuple[str, Callable[[], DataFrame]]]]:
-    """Jobs of each layer, in run order."""
+def layer_jobs(lake: Lake, landing: Landing, at: datetime,
+               restore_prior: bool = True) -> dict[str, list[tuple[str, Callable[[], DataFrame]]]]:
+    """Jobs of each layer, in run order.
+
+    With ``restore_prior`` the company dimension is merged into the landed
+    prior dimension (``operator_dim_prior``); without it, into the dimension
+    the lake already stores (empty on a first build).
+    """
+    prior = landing.table("operator_dim_prior") if restore_prior else None
     return {
         "bronze": [
             ("bronze_trip_ingest", lambda: bronze_trips(lake, landing, at)),
@@ -216,8 +220,7 @@ def layer_jobs(lake: Lake, landing: Landing, at: datetime) -> dict[str, list[tup
         ],
         "gold": [
             ("calendar_dimension", lambda: publish_calendar(lake, at)),
-            ("operator_dimension",
-             lambda: publish_operator_dimension(lake, landing.table("operator_dim_prior"), at)),
+            ("operator_dimension", lambda: publish_operator_dimension(lake, prior, at)),
             ("trip_fact", lambda: publish_trip_fact(lake, at)),
         ],
     }
@@ -234,17 +237,19 @@ def _newest_trips(lake: Lake, landing: Landing) -> DataFrame:
     return read_run(lake, TRIP_DATASET, newest)
 
 
-def run_layers(lake: Lake, landing: Landing, layer: str = "all", at: datetime = RUN_INSTANT) -> DataFrame:
+def run_layers(lake: Lake, landing: Landing, layer: str = "all", at: datetime = RUN_INSTANT,
+               restore_prior: bool = True) -> DataFrame:
     """Run the chosen layer (or all, in order) and report the rows each table received.
 
     ``layer`` is ``bronze``, ``silver``, ``gold`` or ``all`` (case ignored);
     anything else fails before any write. The first failing job stops the
-    build; tables already written stay.
+    build; tables already written stay. ``restore_prior`` chooses the company
+    dimension's merge target (see :func:`layer_jobs`).
     """
     chosen = (layer or "all").strip().lower()
     if chosen != "all" and chosen not in LAYERS:
         raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS + ('all',)}")
-    jobs = layer_jobs(lake, landing, at)
+    jobs = layer_jobs(lake, landing, at, restore_prior)
     counts = []
     for name in LAYERS:
         if chosen not in ("all", name):
