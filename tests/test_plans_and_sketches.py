@@ -53,3 +53,16 @@ def test_passenger_percentiles_within_rank_tolerance(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vs) if v == got[line][col]]
             assert ranks and min(abs(r - target) for r in ranks) <= tol
+
+
+def test_no_query_plans_a_cross_join(spark, sf0001):
+    from test_reports_sql import CASES
+
+    from transitstar.plans import history, text, vehicles
+
+    extra = [vehicles.vehicle_daily_shifts, history.operator_dimension_replay, text.operator_name_fuzzy_match,
+             text.occurrence_reason_categories, reports.approx_distinct_vehicles_per_operator_month,
+             reports.approx_passenger_percentiles_per_line]
+    for query in [c[1] for c in CASES] + extra:
+        plan = _plan(query(spark, sf0001))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, query.__name__

@@ -112,9 +112,12 @@ def ensure_member(
     }
     is_member = F.coalesce(F.col(key) == F.lit(member[key]), F.lit(False))
     updated = dim.select(*[F.when(is_member, values[c]).otherwise(F.col(c)).alias(c) for c in dim.columns])
-    literal = dim.sparkSession.range(1).select(*[values[c].alias(c) for c in dim.columns])
-    holders = dim.where(is_member).select(F.col(key).alias("_k")).distinct()
-    missing = literal.join(holders, literal[key] == holders["_k"], "left_anti")
+    # One global count of member rows; the member is added only where it is 0 (no join needed).
+    missing = (
+        dim.agg(F.count(F.when(is_member, 1)).alias("_members"))
+        .where(F.col("_members") == 0)
+        .select(*[values[c].alias(c) for c in dim.columns])
+    )
     return updated.unionByName(missing)
 
 

@@ -217,17 +217,19 @@ def row_count_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame
         F.sum(F.when(F.col("sk_data").isNotNull() & F.col("_in_cal").isNull(), F.col("n")))
         .alias("fact_date_outside_calendar"),
     )
-    landed = trips.agg(F.count(F.lit(1)).alias("landed_rows"))
-    silver_rows = silver.agg(F.count(F.lit(1)).alias("silver_rows"))
-    metrics = ["landed_rows", "silver_rows", "fact_rows", "fact_unknown_company", "fact_null_date",
-               "fact_date_outside_calendar"]
-    wide = landed.join(silver_rows, F.lit(True)).join(fact_side, F.lit(True))
-    return wide.select(
-        F.explode(F.array(*[
-            F.struct(F.lit(m).alias("metric"), F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias("value"))
-            for m in metrics
-        ])).alias("_m")
-    ).select("_m.metric", "_m.value")
+    def metric_rows(df: DataFrame, names: list[str]) -> DataFrame:
+        return df.select(
+            F.explode(F.array(*[
+                F.struct(F.lit(m).alias("metric"), F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias("value"))
+                for m in names
+            ])).alias("_m")
+        ).select("_m.metric", "_m.value")
+
+    landed = metric_rows(trips.agg(F.count(F.lit(1)).alias("landed_rows")), ["landed_rows"])
+    silver_rows = metric_rows(silver.agg(F.count(F.lit(1)).alias("silver_rows")), ["silver_rows"])
+    fact_rows = metric_rows(fact_side, ["fact_rows", "fact_unknown_company", "fact_null_date",
+                                        "fact_date_outside_calendar"])
+    return landed.unionByName(silver_rows).unionByName(fact_rows)
 
 
 def interruption_rate_by_operator_month(spark: SparkSession, landing_dir: str) -> DataFrame:
