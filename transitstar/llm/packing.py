@@ -98,7 +98,9 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, window: int =
     give that one id. Rows that share a ``doc_id`` are packed apart. Other columns are
     ignored; an empty table gives no pieces.
     """
-    spark, end = docs.sparkSession, end_id.to_bytes(4, "little")
+    dtype = encoder(definition).dtype
+    width = int(dtype[-1])
+    end = end_id.to_bytes(width, "little")
 
     def tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition).encode
@@ -109,7 +111,7 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, window: int =
     def frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in in_slices(batches):
-            each = [np.unique(np.frombuffer(x.as_buffer(), "<u4")) for x in batch["ids"]]
+            each = [np.unique(np.frombuffer(x.as_buffer(), dtype)) for x in batch["ids"]]
             more = np.bincount(np.concatenate(each), minlength=len(total))
             more[: len(total)] += total
             total = more
@@ -124,13 +126,13 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, window: int =
     for r in counts:
         found[r.id] = r.n
     idf = np.log1p((size.docs - found + 0.5) / (found + 0.5))
-    mean_length = size.bytes / 4 / max(1, size.docs)
-    shards = max(1, math.ceil(size.bytes / 4 / SHARD_TOKENS))
+    mean_length = size.bytes / width / max(1, size.docs)
+    shards = max(1, math.ceil(size.bytes / width / SHARD_TOKENS))
 
     def packed(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
         doc_ids = shard["doc_id"].to_pylist()
-        ids = [np.frombuffer(x.as_buffer(), "<u4") for x in shard["ids"]]
+        ids = [np.frombuffer(x.as_buffer(), dtype) for x in shard["ids"]]
         found = list(fill_windows(ids, ShardIndex(ids, idf, mean_length), window))
         doc, start, length, sequence, offset = np.array(found, np.int64).T
         return pa.table(
@@ -141,7 +143,7 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, window: int =
                 "doc_tokens": np.array([len(x) for x in ids])[doc],
                 "sequence_id": sequence + (key[0].as_py() << 32),
                 "offset": offset,
-                "ids": pa.array([ids[d][s : s + n].tobytes() for d, s, n in zip(doc, start, length, strict=True)], pa.binary()),
+                "ids": pa.array([ids[d][s : s + n].astype("<u4").tobytes() for d, s, n in zip(doc, start, length, strict=True)], pa.binary()),
             }
         )
 

@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitstar.llm.scratch import new_path, stored
@@ -25,8 +25,8 @@ BLOCK_TOKENS = 1 << 19
 #: Bytes of each of the four ids that a control byte describes.
 WIDTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
-RAW = "part int, block int, doc_ids array<bigint>, lengths array<bigint>, tokens bigint, ids binary"
-CODED = "part int, block int, start bigint, doc_ids array<bigint>, lengths array<bigint>, tokens bigint, control binary, data binary"
+RAW = "part int, inside bigint, doc_ids array<bigint>, lengths array<bigint>, tokens bigint, ids binary"
+CODED = "start bigint, doc_ids array<bigint>, lengths array<bigint>, tokens bigint, control binary, data binary"
 READ = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
 
@@ -52,30 +52,31 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 def _tokenized(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
-    """Blocks of whole documents with their ids, numbered in ``doc_id`` order."""
-    end = end_id.to_bytes(4, "little")
+    """Blocks of whole documents in ``doc_id`` order; ``inside`` counts the ids before one in its partition."""
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, block = encoder(definition).encode, TaskContext.get().partitionId(), 0
-        doc_ids, found, size = [], [], 0
+        own, part = encoder(definition), TaskContext.get().partitionId()
+        width = own.words.width
+        end = end_id.to_bytes(width, "little")
+        doc_ids, found, size, inside = [], [], 0, 0
 
         def closed() -> pa.RecordBatch:
-            lengths = [len(x) // 4 for x in found]
-            row = [[part], [block], [doc_ids], [lengths], [sum(lengths)], [b"".join(found)]]
+            lengths = [len(x) // width for x in found]
+            row = [[part], [inside], [doc_ids], [lengths], [size], [b"".join(found)]]
             return pa.RecordBatch.from_arrays(
                 [pa.array(v, t) for v, t in zip(row, kinds, strict=True)],
-                ["part", "block", "doc_ids", "lengths", "tokens", "ids"],
+                ["part", "inside", "doc_ids", "lengths", "tokens", "ids"],
             )
 
-        kinds = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary()]
+        kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary()]
         for batch in in_slices(batches):
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 doc_ids.append(doc_id)
-                found.append(encode(text) + end)
-                size += len(found[-1]) // 4
+                found.append(own.encode(text) + end)
+                size += len(found[-1]) // width
                 if size >= BLOCK_TOKENS:
                     yield closed()
-                    doc_ids, found, size, block = [], [], 0, block + 1
+                    doc_ids, found, size, inside = [], [], 0, inside + size
         if found:
             yield closed()
 
@@ -84,13 +85,13 @@ def _tokenized(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     return ordered.mapInArrow(blocks, RAW)
 
 
-def _by_frequency(blocks: DataFrame) -> np.ndarray:
+def _by_frequency(blocks: DataFrame, dtype: str) -> np.ndarray:
     """All token ids that occur, most frequent first. Bounded by the vocabulary."""
 
     def counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in in_slices(batches, 1):
-            more = np.bincount(np.frombuffer(batch["ids"][0].as_buffer(), "<u4"), minlength=len(total))
+            more = np.bincount(np.frombuffer(batch["ids"][0].as_buffer(), dtype), minlength=len(total))
             more[: len(total)] += total
             total = more
         used = np.flatnonzero(total)
@@ -109,28 +110,30 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int)
     """
     spark = docs.sparkSession
     blocks = stored(_tokenized(docs, definition, end_id), "token-blocks")
-    ids = _by_frequency(blocks)
+    dtype = encoder(definition).dtype
+    ids = _by_frequency(blocks, dtype)
     rank_of = np.zeros(int(ids.max(initial=0)) + 1, np.uint32)
     rank_of[ids] = np.arange(len(ids), dtype=np.uint32)
 
+    before, total = {}, 0
+    for row in blocks.groupBy("part").agg(F.sum("tokens").alias("n")).orderBy("part").collect():
+        before[row.part], total = total, total + row.n
+
     def coded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, 1):
-            control, data = pack(rank_of[np.frombuffer(batch["ids"][0].as_buffer(), "<u4")])
-            kept = [batch[c] for c in ("part", "block", "start", "doc_ids", "lengths", "tokens")]
+            control, data = pack(rank_of[np.frombuffer(batch["ids"][0].as_buffer(), dtype)])
+            start = before[batch["part"][0].as_py()] + batch["inside"][0].as_py()
             yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array([control], pa.binary()), pa.array([data], pa.binary())],
-                ["part", "block", "start", "doc_ids", "lengths", "tokens", "control", "data"],
+                [
+                    pa.array([start], pa.int64()),
+                    *(batch[c] for c in ("doc_ids", "lengths", "tokens")),
+                    pa.array([control], pa.binary()),
+                    pa.array([data], pa.binary()),
+                ],
+                ["start", "doc_ids", "lengths", "tokens", "control", "data"],
             )
 
-    before, parts = 0, []
-    for row in blocks.groupBy("part").agg(F.sum("tokens").alias("n")).orderBy("part").collect():
-        parts.append((row.part, before))
-        before += row.n
-    earlier = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.select("part", "block", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("inside"))
-    starts = starts.join(spark.createDataFrame(parts, "part int, before bigint"), "part")
-    placed = blocks.join(starts.select("part", "block", (F.col("before") + F.col("inside")).alias("start")), ["part", "block"])
-    placed.mapInArrow(coded, CODED).write.option("compression", "none").parquet(f"{path}/blocks")
+    blocks.mapInArrow(coded, CODED).write.option("compression", "none").parquet(f"{path}/blocks")
     ranks = [(rank, int(i)) for rank, i in enumerate(ids)]
     spark.createDataFrame(ranks, "rank int, id bigint").coalesce(1).write.parquet(f"{path}/ranks")
 

@@ -15,24 +15,39 @@ MAX_WORDS = 400_000
 MAX_WORD_CHARS = 48
 
 
+#: Marks that often follow a word; the tokenizer separates them from it.
+MARKS = ",.;:!?*$#%&|"
+#: Letters up to here stand for themselves in normalised text, but for their case.
+LAST_LETTER = 0x12F
+
+
 class _Words(dict):
-    """Word -> its ids as little-endian 32-bit integers, filled as words turn up."""
+    """Word -> the bytes of its ids, filled as words turn up."""
+
+    def __init__(self, tokenizer: Tokenizer, width: int):
+        self.tokenizer, self.width = tokenizer, width
+        self.letters: dict[int, str] = {}
+
+    def use_letters(self) -> None:
+        """Learn how the tokenizer spells single letters for its model."""
+        split, normal = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.normalizer.normalize_str
+        letters = filter(str.isalpha, map(chr, range(LAST_LETTER + 1)))
+        self.letters = {ord(c): "".join(piece for piece, _ in split(normal(c))) for c in letters}
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+    def joined(self, ids: Iterable[int]) -> bytes:
+        return b"".join([i.to_bytes(self.width, "little") for i in ids])
 
     def ids(self, text: str) -> bytes:
-        found = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join(i.to_bytes(4, "little") for i in found)
+        return self.joined(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: str) -> bytes:
-        letters = word.rstrip(",.")
-        if letters != word and letters.isascii() and letters.isalpha():
-            ids = self[letters] + self[word[len(letters) :]]
-        elif word.isascii() and word.isalpha() and not word.islower():
-            ids = self[word.lower()]
-        else:
+        plain = word.rstrip(MARKS)
+        if not self.letters or not plain.isalpha() or ord(max(plain)) > LAST_LETTER:
             ids = self.ids(word)
+        elif plain != word:
+            ids = self[plain] + self[word[len(plain) :]]
+        else:
+            ids = self.joined([t.id for t in self.tokenizer.model.tokenize(word.translate(self.letters))])
         if len(word) <= MAX_WORD_CHARS:
             self[word] = ids
         return ids
@@ -41,24 +56,31 @@ class _Words(dict):
 class TextEncoder:
     """Encodes whole texts, without special tokens.
 
-    Where a tokenizer drops white space and lower-cases, words are independent of
-    each other and each distinct word is encoded once. Other tokenizers get
-    the text as one piece.
+    Where a tokenizer drops white space, words are independent of each other and
+    each distinct word is encoded once. Other tokenizers get the text as one piece.
     """
 
-    PROBE = "One two,\nthree.  FOUR it's"
+    PROBE = "One two,\nthree.  FOUR it's Été*** der. ÜBER!! naïve, Straße 42"
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words = _Words(self.tokenizer)
+        #: Ids are little-endian and unsigned, in two bytes if the vocabulary allows it.
+        self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.words = _Words(self.tokenizer, int(self.dtype[-1]))
         whole = self.words.ids(self.PROBE)
-        self.by_word = self._joined(self.PROBE) == whole and self.words.ids("A") == self.words.ids("a")
+        self.by_word = self._joined(self.PROBE) == whole
+        self.words.clear()
+        if self.by_word and self.tokenizer.normalizer and self.tokenizer.pre_tokenizer:
+            self.words.use_letters()
+            if self._joined(self.PROBE) != whole:
+                self.words.letters = {}
+            self.words.clear()
 
     def _joined(self, text: str) -> bytes:
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
     def encode(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers; null counts as empty."""
+        """The ids of a text as bytes of ``dtype``; null counts as empty."""
         if not text:
             return b""
         if not self.by_word:
