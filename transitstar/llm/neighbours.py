@@ -23,7 +23,7 @@ from transitstar.llm.scratch import stored
 SHARD_ROWS, QUERY_ROWS = 8192, 1024
 TABLES, PROJECTIONS, WIDTH = 4, 10, 1.2
 #: Buckets are visited while the likelihood of a neighbour there stays above this share of the best.
-LEAST_LIKELY = 0.1
+LEAST_LIKELY = 0.06
 #: Expected distance of a neighbour, as a share of the vectors' length.
 REACH = 1.1
 
@@ -50,7 +50,9 @@ class HashTables:
         spots = self._project(vectors)
         for table in range(TABLES):
             cells, member = np.unique(np.floor(spots[table] / (WIDTH * radius)), axis=0, return_inverse=True)
-            self.buckets.append((cells, np.argsort(member.ravel(), kind="stable"), np.bincount(member.ravel())))
+            slabs = np.arange(cells.min(), cells.max() + 1)
+            picks = (cells[:, :, None] == slabs).reshape(len(cells), -1).astype(np.float32)
+            self.buckets.append((slabs, picks, np.argsort(member.ravel(), kind="stable"), np.bincount(member.ravel())))
 
     def _project(self, vectors: np.ndarray, query: bool = False) -> np.ndarray:
         """Projections after one more component that makes all indexed vectors equally long.
@@ -67,12 +69,12 @@ class HashTables:
         spots = self._project(queries / lengths * self.radius, query=True)
         met = np.zeros((len(queries), count), bool)
         limit = -2 * math.log(LEAST_LIKELY) * (REACH * self.radius) ** 2
-        for spot, (cells, order, sizes) in zip(spots, self.buckets, strict=True):
-            away = np.zeros((len(queries), len(cells)))
-            for k in range(PROJECTIONS):
-                low = cells[:, k] * size - spot[:, k, None]
-                away += np.maximum(np.maximum(low, -low - size), 0) ** 2
-            met[:, order] |= np.repeat(away <= limit, sizes, axis=1)
+        for spot, (slabs, picks, order, sizes) in zip(spots, self.buckets, strict=True):
+            # A bucket is a slab of each projection; its distance adds up from theirs.
+            low = slabs * size - spot[:, :, None]
+            away = np.maximum(np.maximum(low, -low - size), 0) ** 2
+            near = away.reshape(len(queries), -1).astype(np.float32) @ picks.T <= limit
+            met[:, order] |= np.repeat(near, sizes, axis=1)
         return met
 
 
