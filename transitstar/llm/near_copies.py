@@ -28,18 +28,8 @@ WORDS = 5
 #: Shingle frequencies are counted in this many hashed buckets, so their table has a fixed size.
 BUCKET_BITS = 18
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-MAX_WORDS = 400_000
-
-
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MAX_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-
-_hashes = _WordHashes()
+#: Sets that one task compares with the same other set, about.
+PARTNERS = 256
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -47,13 +37,14 @@ def shingles(text: str | None) -> np.ndarray:
     words = (text or "").encode().translate(LOWER).split()
     if len(words) < WORDS:
         return np.array([xxhash.xxh64_intdigest(b" ".join(words))] if words else [], np.uint64)
-    h = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    h = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     count = len(h) - WORDS + 1
     mixed = np.zeros(count, np.uint64)
     for k in range(WORDS):
         mixed = (mixed ^ h[k : k + count]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    mixed.sort()
+    return mixed[np.append(True, mixed[1:] != mixed[:-1])]
 
 
 def _node(found: np.ndarray) -> int | None:
@@ -90,15 +81,13 @@ def _rare_shingles(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
                 if len(found):
                     order = np.argsort(frequency[found >> np.uint64(64 - BUCKET_BITS)], kind="stable")
                     kept = len(found) - (3 * len(found) + 3) // 4 + 1
-                    rows.append((found[order[:kept]].view(np.int64), np.full(kept, _node(found)), np.full(kept, len(found)), np.arange(kept)))
+                    rows.append((found[order[:kept]].view(np.int64), np.full(kept, _node(found)), np.arange(kept) | len(found) << 32))
             if rows:
-                gram, node, size, place = (np.concatenate(x) for x in zip(*rows, strict=True))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram), pa.array(node), pa.array(size.astype(np.int32)), pa.array(place.astype(np.int32))],
-                    ["gram", "node", "size", "place"],
-                )
+                columns = [pa.array(np.concatenate(x)) for x in zip(*rows, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["gram", "node", "spot"])
 
-    return docs.select("text").mapInArrow(prefixes, "gram bigint, node bigint, size int, place int")
+    found = docs.select("text").mapInArrow(prefixes, "gram bigint, node bigint, spot bigint").repartition("gram")
+    return found.selectExpr("gram", "node", "cast(shiftright(spot, 32) as int) size", "cast(spot & 4294967295 as int) place")
 
 
 def _possible(a: str, b: str) -> Column:
@@ -122,28 +111,45 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) that are similar, from the whole sets of one document each."""
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    chosen = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node", "left_semi").select("doc_id")
+    """Those of ``pairs`` (``a``, ``b``) that are similar, judged by their whole sets.
+
+    The sets of all partners of a ``b`` follow its own into one task, and into several where there are many.
+    """
+    spread = pairs.groupBy("b").agg(F.ceil(F.count("*") / PARTNERS).alias("parts"))
+    partners = pairs.join(spread, "b").selectExpr("a node", "b", "cast(pmod(hash(a), parts) as int) part", "1 later")
+    own = spread.selectExpr("b node", "b", "explode(sequence(0, cast(parts - 1 as int))) part", "0 later")
+    routes = partners.union(own).groupBy("node").agg(F.collect_list(F.struct("b", "part", "later")).alias("routes"))
+    routes = nodes.groupBy("node").agg(F.min("doc").alias("doc")).join(routes, "node")
+    texts = docs.select("doc", "text").join(routes, "doc").select("node", "text", "routes")
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            found = [shingles(t) for t in batch["text"].to_pylist()]
-            data = [pa.array([_node(x) for x in found], pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())]
-            yield pa.RecordBatch.from_arrays(data, ["node", "found"])
-
-    texts = docs.select("doc_id", "text").join(chosen.distinct(), "doc_id", "left_semi")
-    whole = stored(texts.select("text").mapInArrow(sets, "node bigint, found binary").where("node is not null"), "shingle-sets")
-    whole = whole.dropDuplicates(["node"])
+            rows = []
+            for node, text, routes in zip(batch["node"].to_pylist(), batch["text"].to_pylist(), batch["routes"].to_pylist(), strict=True):
+                found = shingles(text)
+                if _node(found) == node:
+                    rows += [(r["b"], r["part"], r["later"], node, found.tobytes()) for r in routes]
+            if rows:
+                kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary())
+                columns = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["b", "part", "later", "node", "found"])
 
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.empty(0, np.uint64)
         for batch in in_slices(batches):
-            left, right = ([np.frombuffer(x.as_buffer(), np.uint64) for x in batch[c]] for c in ("x", "y"))
-            yield batch.select(["a", "b"]).filter(pa.array([similar(x, y) for x, y in zip(left, right, strict=True)], pa.bool_()))
+            kept = []
+            for b, later, node, found in zip(*(batch[c].to_pylist() for c in ("b", "later", "node", "found")), strict=True):
+                found = np.frombuffer(found, np.uint64)
+                if not later:
+                    own = found
+                elif similar(own, found):
+                    kept.append((node, b))
+            if kept:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*kept, strict=True)], ["a", "b"])
 
-    joined = pairs.join(whole.select(F.col("node").alias("a"), F.col("found").alias("x")), "a")
-    joined = joined.join(whole.select(F.col("node").alias("b"), F.col("found").alias("y")), "b")
-    return stored(joined.select("a", "b", "x", "y").mapInArrow(compared, "a bigint, b bigint"), "similar-pairs")
+    sent = texts.mapInArrow(sets, "b bigint, part int, later int, node bigint, found binary")
+    sent = sent.repartition("b", "part").sortWithinPartitions("b", "part", "later")
+    return stored(sent.mapInArrow(compared, "a bigint, b bigint"), "similar-pairs")
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
@@ -154,16 +160,16 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     form a group of their own. Rows that share a ``doc_id`` are judged by their own texts; rows without one
     have the group's id too, which is null if no row of the group has one. Other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("doc"))
     frequency = _frequencies(docs)
 
     def described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             found = [shingles(t) for t in batch["text"].to_pylist()]
             data = [pa.array([len(x) for x in found], pa.int64()), pa.array([_node(x) for x in found], pa.int64())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *data], ["doc_id", "n_shingles", "node"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["doc"], *data], ["doc_id", "doc", "n_shingles", "node"])
 
-    nodes = stored(docs.mapInArrow(described, "doc_id bigint, n_shingles bigint, node bigint"), "nodes")
+    nodes = stored(docs.mapInArrow(described, "doc_id bigint, doc bigint, n_shingles bigint, node bigint"), "nodes")
     identified = nodes.where("node is not null")
 
     gram = Window.partitionBy("gram")
