@@ -188,8 +188,13 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     apart = placed.withColumn("low", F.min("root").over(gram)).withColumn("high", F.max("root").over(gram)).where("low != high")
     apart = stored(apart.drop("low", "high"), "open-shingles")
     p, q = apart.alias("p"), apart.alias("q")
-    rest = p.join(q, F.expr("p.gram = q.gram and p.node < q.node and p.root != q.root") & _possible("p", "q"))
-    rest = stored(rest.select(F.col("p.node").alias("a"), F.col("q.node").alias("b")).distinct(), "further-pairs")
+    rest = p.join(q, F.expr("p.gram = q.gram and p.node < q.node and p.root != q.root and 4 * least(p.size, q.size) >= 3 * greatest(p.size, q.size)"))
+    rest = rest.groupBy(F.col("p.node").alias("a"), F.col("q.node").alias("b")).agg(
+        F.count("*").alias("common"), F.first("p.size").alias("m"), F.first("q.size").alias("n")
+    )
+    # What two sets share is among these rare shingles or beyond those of one of them.
+    rest = rest.where("7 * (common + (3 * greatest(m, n) + 3) div 4 - 1) >= 3 * (m + n)").select("a", "b")
+    rest = stored(rest, "further-pairs")
     links = links.union(_verified(rest, docs, identified))
 
     grouped = nodes.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))

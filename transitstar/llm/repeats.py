@@ -100,20 +100,20 @@ def _strings(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             rows = []
             for doc, text, wanted in zip(batch["doc"].to_pylist(), batch["text"], batch["wanted"], strict=True):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
-                key, place = (np.asarray(wanted.values.field(k), np.int64) for k in ("key", "place"))
+                place = np.asarray(wanted.values, np.int64)
                 for at in range(0, len(data) - LENGTH + 1, PIECE):
                     own = (place >> 16 >= at) & (place >> 16 < at + PIECE)
                     if own.any():
                         _, full = position_names(data[at : at + PIECE + LENGTH - 1])
                         count = place[own] & 0xFFFF
                         start = np.repeat((place[own] >> 16) - np.cumsum(count) + count, count) + np.arange(count.sum())
-                        rows.append((np.repeat(key[own], count), full[start - at].view(np.int64), np.full(len(start), doc), start))
+                        rows.append((full[start - at].view(np.int64), np.full(len(start), doc), start))
             if rows:
-                yield _batch(map(np.concatenate, zip(*rows, strict=True)), ["key", "name", "doc", "start"])
+                yield _batch(map(np.concatenate, zip(*rows, strict=True)), ["name", "doc", "start"])
 
-    lists = wanted.groupBy("doc").agg(F.collect_list(F.struct("key", "place")).alias("wanted"))
-    joined = texts.dropDuplicates(["doc"]).join(lists, "doc").select("doc", "text", "wanted")
-    return joined.mapInArrow(found, "key bigint, name bigint, doc bigint, start bigint")
+    lists = wanted.groupBy("doc").agg(F.collect_set("place").alias("wanted"))
+    # All columns go along, so that the last join of the texts finds them already dealt out by the same key.
+    return texts.join(lists, "doc").select(*texts.columns, "wanted").mapInArrow(found, "name bigint, doc bigint, start bigint")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -130,11 +130,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
     sorted_segments = sorted_segments.select("*", (F.min("name").over(near) != F.max("name").over(near)).alias("mixed"))
     open_first = F.col("mixed") & (F.struct("doc", "place") == F.col("first"))
-    repeated = sorted_segments.select("key", "doc", "place", "copies", open_first.alias("open")).where("copies > 1 or open")
+    repeated = sorted_segments.select("doc", "place", "copies", open_first.alias("open")).where("copies > 1 or open")
     repeated = stored(repeated, "repeated-segments")
 
-    strings = _strings(texts.select("doc", "text").where("text is not null"), repeated.where("open").select("key", "doc", "place").distinct())
-    again = strings.withColumn("copies", F.count("*").over(alike)).where("copies > 1")
+    strings, same, spot = _strings(texts, repeated.where("open")), Window.partitionBy("name"), F.struct("doc", "start")
+    again = strings.withColumn("again", F.min(spot).over(same) != F.max(spot).over(same)).where("again")
     whole = repeated.where("copies > 1").selectExpr("doc", "shiftright(place, 16) start", "place & 65535 count")
     covered = whole.unionByName(again.selectExpr("doc", "start", "1L count"))
     covered = covered.groupBy("doc").agg(F.collect_list(F.struct("start", "count")).alias("covered"))
