@@ -103,6 +103,15 @@ def test_salted_join_equals_broadcast_join(spark):
     small = spark.createDataFrame([("hot", 10), ("cold", 20)], "k string, w int")
     for how in ("left", "inner", "left_semi", "left_anti"):
         broadcast = sorted(map(tuple, lookup_join(big, small, ["k"], how).collect()), key=str)
-        salted = sorted(map(tuple, lookup_join(big, small, ["k"], how, max_broadcast_rows=0, salt_buckets=7).collect()),
+        salted = sorted(map(tuple, lookup_join(big, small, ["k"], how, salt_buckets=7).collect()),
                         key=str)
         assert salted == broadcast
+
+
+def test_upsert_can_update_every_repeated_target_row(spark):
+    from transitstar.operators.dimensions import merge
+
+    target = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "code string, n int")
+    source = spark.createDataFrame([("a", 9), ("c", 8)], "code string, n int")
+    found = merge(target, source, ["code"], ["n"], collapse_repeated=False)
+    assert sorted(map(tuple, found.collect()), key=str) == [("a", 9), ("a", 9), ("b", 3), ("c", 8), (None, 4)]

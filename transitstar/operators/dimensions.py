@@ -45,12 +45,14 @@ def merge(
     at: datetime | None = None,
     delete_missing: Column | None = None,
     validate_source: bool = True,
+    collapse_repeated: bool = True,
 ) -> DataFrame:
     """Merge ``source`` into ``target`` on equal keys; NULL never matches.
 
     Matched keys take the source's ``update`` columns, and target rows that
     repeat a matched key collapse into that one updated row; columns the
-    source does not supply keep the smallest target value. Source-only rows
+    source does not supply keep the smallest target value. With
+    ``collapse_repeated`` off, each of those target rows is updated by itself. Source-only rows
     are inserted, with NULL in columns the source does not supply.
     Target-only rows are kept unless ``delete_missing``, an expression over
     the target's columns, is true for them (NULL counts as not true).
@@ -71,8 +73,12 @@ def merge(
     carried = [c for c in cols if c not in supplied and c != stamp_col]
 
     updated = source.select(*supplied)
-    if carried:
-        per_key = target.groupBy(*on).agg(F.min(F.struct(*carried)).alias("_carried"))
+    if carried or not collapse_repeated:
+        kept = F.struct(*(carried or on))
+        if collapse_repeated:
+            per_key = target.groupBy(*on).agg(F.min(kept).alias("_carried"))
+        else:
+            per_key = target.select(*on, kept.alias("_carried"))
         updated = updated.join(per_key, list(on), "left").select(
             *supplied, *[F.col(f"_carried.{c}").alias(c) for c in carried]
         )
@@ -134,8 +140,8 @@ def lookup_key(
 
     Unmatched rows, NULL keys and NULL surrogate keys get ``default``. Every
     fact row is kept exactly once: the dimension is reduced to one row per key
-    first (the smallest surrogate key wins if a key repeats). The dimension is
-    broadcast when its measured size allows, so the fact is not shuffled (see
+    first (the smallest surrogate key wins if a key repeats). Spark broadcasts the
+    dimension when its size allows, so the fact is not shuffled (see
     :func:`transitstar.operators.joins.lookup_join`).
     """
     out = out or sk

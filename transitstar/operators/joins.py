@@ -7,33 +7,22 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups up to this many rows are broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-# Fan-out used to spread a hot key when a lookup is too large to broadcast.
-DEFAULT_SALT_BUCKETS = 32
-
 
 def lookup_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "left", salt_buckets: int | None = None
 ) -> DataFrame:
-    """Join a large table to a lookup that is unique on ``on``, without shuffling the large side.
+    """Join a large table to a lookup that is unique on ``on``.
 
-    The lookup's row count is measured first. Within ``max_broadcast_rows`` it
-    is broadcast, so the large side is joined where it lies. Beyond that the
-    join is a shuffle join in which each large-side key is spread over
-    ``salt_buckets`` tasks and the lookup is copied once per bucket, so a key
-    holding a large share of the rows does not land in one task.
+    Spark picks the strategy by the lookup's size in bytes: a small one is
+    broadcast, so the large side is joined where it lies. For a lookup beyond
+    that size, ``salt_buckets`` spreads each large-side key over that many tasks
+    and copies the lookup once per bucket, so a key holding a large share of the
+    rows does not land in one task.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    rows = small.count()
-    if rows <= max_broadcast_rows:
-        return big.join(F.broadcast(small), list(on), how)
+    if not salt_buckets:
+        return big.join(small, list(on), how)
     # The salt is a hash of the row itself, so a retried task puts every row
     # in the same bucket again.
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salt_buckets)).cast("int"))

@@ -101,7 +101,7 @@ def merge_operators(prior: DataFrame, source: DataFrame, at: datetime, sync: boo
 
     With ``sync`` the merge deletes prior rows missing from the source unless
     their key is -1 or NULL, then makes the unknown member present; without
-    it the merge is an upsert that deletes nothing. A source built by
+    it the merge is an upsert that deletes nothing and updates every prior row of a code. A source built by
     :func:`operator_source` has one row per code already, so the merge's
     duplicate-key check is skipped unless ``validate_source`` asks for it.
     """
@@ -115,6 +115,7 @@ def merge_operators(prior: DataFrame, source: DataFrame, at: datetime, sync: boo
         at=at,
         delete_missing=(F.col("sk_empresa") != UNKNOWN_SK) if sync else None,
         validate_source=validate_source,
+        collapse_repeated=sync,
     )
     if not sync:
         return merged

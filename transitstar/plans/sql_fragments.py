@@ -137,7 +137,7 @@ def operator_dimension_ctes(sync: bool = True, stamp: str = "TIMESTAMPTZ '2025-1
         "prior AS (SELECT * FROM operator_dim_prior)",
         # matched and source-only rows
         f"m1 AS (SELECT s.sk_empresa, s.codigo_empresa, s.nome_empresa, {stamp} AS _data_processamento "
-        "FROM src s)",
+        "FROM src s" + (")" if sync else " LEFT JOIN prior p ON s.codigo_empresa = p.codigo_empresa)"),
         # target-only rows kept
         "m2 AS (SELECT p.sk_empresa, p.codigo_empresa, p.nome_empresa, p._data_processamento FROM prior p "
         "WHERE NOT EXISTS (SELECT 1 FROM src s WHERE s.codigo_empresa = p.codigo_empresa)"
