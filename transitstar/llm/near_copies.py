@@ -13,10 +13,13 @@ nodes that are still in different groups are paired after that.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +28,12 @@ from transitstar.llm.scratch import stored
 from transitstar.llm.tokens import in_slices
 
 WORDS = 5
-#: Shingle frequencies are counted in this many hashed buckets, so their table has a fixed size.
-BUCKET_BITS = 18
+#: Sets and shingles after which a pack is sent; a slice of texts more may be in it.
+PACK_SETS, PACK_SHINGLES = 65_000, 2_000_000
+#: Shingles that one task counts at a time, about.
+PART_SHINGLES = 2_000_000
+#: The bits of an entry that name the set in its pack.
+PLACE = np.uint64(0xFFFF)
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: Sets that one task compares with the same other set, about.
 PARTNERS = 256
@@ -52,42 +59,89 @@ def _node(found: np.ndarray) -> int | None:
     return xxhash.xxh64_intdigest(found.tobytes()) - (1 << 63) if len(found) else None
 
 
-def _frequencies(docs: DataFrame) -> np.ndarray:
-    """How many documents have a shingle in each bucket."""
-
-    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << BUCKET_BITS, np.int64)
-        for batch in in_slices(batches):
-            found = [shingles(t) >> np.uint64(64 - BUCKET_BITS) for t in batch["text"].to_pylist()]
-            total += np.bincount(np.concatenate(found).astype(np.int64), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
-
-    counts = docs.select("text").mapInArrow(counted, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
-    table = np.zeros(1 << BUCKET_BITS, np.int64)
-    found = counts.toPandas()
-    table[found["bucket"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    return table
+def _runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[list[dict]]:
+    """Sorted rows, gathered by ``key``."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    return (list(run) for _, run in groupby(rows, itemgetter(key)))
 
 
-def _rare_shingles(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
-    """The shingles of which two similar sets must share one, with their place in rare-first order."""
-
-    def prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            rows = []
-            for text in batch["text"].to_pylist():
-                found = shingles(text)
-                if len(found):
-                    order = np.argsort(frequency[found >> np.uint64(64 - BUCKET_BITS)], kind="stable")
-                    kept = len(found) - (3 * len(found) + 3) // 4 + 1
-                    rows.append((found[order[:kept]].view(np.int64), np.full(kept, _node(found)), np.arange(kept) | len(found) << 32))
-            if rows:
-                columns = [pa.array(np.concatenate(x)) for x in zip(*rows, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["gram", "node", "spot"])
+def _packed(batches: Iterable[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """The shingles of many sets in one row for each part of the hash range.
 
-    found = docs.select("text").mapInArrow(prefixes, "gram bigint, node bigint, spot bigint").repartition("gram")
-    return found.selectExpr("gram", "node", "cast(shiftright(spot, 32) as int) size", "cast(spot & 4294967295 as int) place")
+    An entry holds 48 bits of a shingle's hash and 16 bits for the place of its set in ``sets``, which
+    only the first row has: ids, then sizes. Equal sets in one pack count once.
+    """
+    edges = np.array([(k << 64) // parts for k in range(1, parts)], np.uint64)
+    number = TaskContext.get().partitionId() << 32
+
+    def pack(held: dict[int, np.ndarray]) -> pa.RecordBatch:
+        entries = np.concatenate([found & ~PLACE | np.uint64(k) for k, found in enumerate(held.values())])
+        entries.sort()
+        ends = [0, *np.searchsorted(entries, edges), len(entries)]
+        filled = np.flatnonzero(np.diff(ends))
+        sets = np.array([list(held), [len(found) for found in held.values()]], np.int64).tobytes()
+        data = [entries[ends[k] : ends[k + 1]].tobytes() for k in filled]
+        columns = [np.full(len(filled), number), filled, data, [sets] + [None] * (len(filled) - 1)]
+        kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds, strict=True)], ["pack", "part", "entries", "sets"])
+
+    held: dict[int, np.ndarray] = {}
+    for batch in in_slices(batches):
+        held |= {_node(found): found for found in map(shingles, batch["text"].to_pylist()) if len(found)}
+        if len(held) > PACK_SETS or sum(map(len, held.values())) > PACK_SHINGLES:
+            yield pack(held)
+            held, number = {}, number + 1
+    if held:
+        yield pack(held)
+
+
+def _common(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each row's entries those whose shingle others have too, with a level that rises with their number."""
+    for rows in _runs(batches, "part"):
+        entries = [np.frombuffer(row["entries"], np.uint64) for row in rows]
+        grams, count = np.unique(np.concatenate(entries) >> np.uint64(16), return_counts=True)
+        grams, level = np.append(grams[count > 1], PLACE << np.uint64(48)), np.minimum(8 * np.log2(count[count > 1]), 255).astype(np.uint8)
+        kept = []
+        for row, own in zip(rows, entries, strict=True):
+            at = np.searchsorted(grams, own >> np.uint64(16))
+            both = grams[at] == own >> np.uint64(16)
+            if row["sets"] or both.any():
+                kept.append((row["pack"], own[both].tobytes(), level[at[both]].tobytes(), row["sets"]))
+        if kept:
+            kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
+            columns = [pa.array(x, k) for x, k in zip(zip(*kept, strict=True), kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, ["pack", "entries", "levels", "sets"])
+
+
+def _prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each set that others have too; those that no other has come before them."""
+    for rows in _runs(batches, "pack"):
+        node, size = np.frombuffer(next(row["sets"] for row in rows if row["sets"]), np.int64).reshape(2, -1)
+        entries = np.frombuffer(b"".join(row["entries"] for row in rows), np.uint64)
+        levels = np.frombuffer(b"".join(row["levels"] for row in rows), np.uint8)
+        owner = (entries & PLACE).astype(np.int64)
+        order = np.lexsort((entries, levels, owner))
+        entries, owner = entries[order], owner[order]
+        common = np.bincount(owner, minlength=len(node))
+        place = np.arange(len(owner)) + (size - np.cumsum(common))[owner]
+        kept = place < (size - (3 * size + 3) // 4 + 1)[owner]
+        grams, owner = (entries[kept] >> np.uint64(16)).astype(np.int64), owner[kept]
+        data = [pa.array(x) for x in (grams, node[owner], size[owner], place[kept])]
+        yield pa.RecordBatch.from_arrays(data, ["gram", "node", "size", "place"])
+
+
+def _rare_shingles(docs: DataFrame, total: int) -> DataFrame:
+    """The shingles of which two similar sets must share one, with their place in rare-first order.
+
+    Shingles are counted exactly, part by part of the hash range. Each part answers the packs that asked
+    with the shingles that occur elsewhere; the others can't link anything and only take up places.
+    """
+    parts = 1 + total // PART_SHINGLES
+    packs = docs.select("text").mapInArrow(lambda rows: _packed(rows, parts), "pack bigint, part bigint, entries binary, sets binary")
+    counted = packs.repartition("part").sortWithinPartitions("part")
+    answers = counted.mapInArrow(_common, "pack bigint, entries binary, levels binary, sets binary")
+    answers = answers.repartition("pack").sortWithinPartitions("pack")
+    return answers.mapInArrow(_prefixes, "gram bigint, node bigint, size bigint, place bigint").repartition("gram")
 
 
 def _possible(a: str, b: str) -> Column:
@@ -161,7 +215,6 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     have the group's id too, which is null if no row of the group has one. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("doc"))
-    frequency = _frequencies(docs)
 
     def described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
@@ -171,10 +224,11 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
 
     nodes = stored(docs.mapInArrow(described, "doc_id bigint, doc bigint, n_shingles bigint, node bigint"), "nodes")
     identified = nodes.where("node is not null")
+    total = nodes.agg(F.sum("n_shingles")).first()[0] or 0
 
     gram = Window.partitionBy("gram")
     first = F.min(F.struct("size", "node", "place")).over(gram)
-    postings = _rare_shingles(docs, frequency).withColumn("hub", first).withColumn("last", F.max("node").over(gram))
+    postings = _rare_shingles(docs, total).withColumn("hub", first).withColumn("last", F.max("node").over(gram))
     postings = postings.withColumn("least", F.min("node").over(gram)).where("least != last")
     shared = stored(postings.select("gram", "node", "size", "place", "hub").distinct(), "shared-shingles")
 
