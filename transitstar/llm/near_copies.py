@@ -6,8 +6,8 @@ positional filters). Surviving pairs are compared once, part by part of the hash
 most misses end early (suffix filter).
 
 Large groups of copies don't become pairs: documents with equal sets are one node, each
-node is first compared with the one node that it shares most rare shingles with, and only
-nodes that are still in different groups are paired after that.
+node is first compared with one hub at a time, a few times over, and only nodes that are
+still in different groups are paired after that.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ WORDS = 5
 PACK_SETS, PACK_SHINGLES = 65_000, 2_000_000
 #: Shingles that one task counts at a time, about.
 PART_SHINGLES = 2_000_000
+#: Times that nodes are compared with one hub each before the rest is paired; results don't depend on it.
+HUB_ROUNDS = 4
 #: The bits of an entry that name the set in its pack.
 PLACE = np.uint64(0xFFFF)
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -152,6 +154,11 @@ def _possible(a: str, b: str) -> Column:
     )
 
 
+def _early(a: str, b: str) -> Column:
+    """Whether a shared shingle is among those of which these two sets, given both sizes, must share one."""
+    return F.expr(f"7 * {a}.place <= 4 * {a}.size - 3 * {b}.size and 7 * {b}.place <= 4 * {b}.size - 3 * {a}.size")
+
+
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether 100 * intersection >= 75 * union, for sorted sets."""
     need = -(-3 * (len(a) + len(b)) // 7)
@@ -206,6 +213,24 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return stored(sent.mapInArrow(compared, "a bigint, b bigint"), "similar-pairs")
 
 
+def _open(postings: DataFrame) -> DataFrame:
+    """The rows of shingles that nodes of different groups (``root``) have in common."""
+    gram = Window.partitionBy("gram")
+    ends = postings.withColumn("low", F.min("root").over(gram)).withColumn("high", F.max("root").over(gram))
+    return stored(ends.where("low != high").select("gram", "node", "size", "place", "root").distinct(), "open-shingles")
+
+
+def _hub_pairs(shared: DataFrame, turn: int) -> DataFrame:
+    """Each node with the one hub of another group that it has most rare shingles in common with.
+
+    Every shingle has one hub, the node that comes first in an order that differs with ``turn``.
+    """
+    first = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "size", "place", "root")).over(Window.partitionBy("gram"))
+    near = shared.withColumn("hub", first).alias("p").where("root != hub.root").where(_possible("p", "hub"))
+    votes = near.groupBy("node", F.col("hub.node").alias("b")).count()
+    return votes.groupBy(F.col("node").alias("a")).agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+
+
 def near_copy_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -226,32 +251,23 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     identified = nodes.where("node is not null")
     total = nodes.agg(F.sum("n_shingles")).first()[0] or 0
 
-    gram = Window.partitionBy("gram")
-    first = F.min(F.struct("size", "node", "place")).over(gram)
-    postings = _rare_shingles(docs, total).withColumn("hub", first).withColumn("last", F.max("node").over(gram))
-    postings = postings.withColumn("least", F.min("node").over(gram)).where("least != last")
-    shared = stored(postings.select("gram", "node", "size", "place", "hub").distinct(), "shared-shingles")
-
-    near = shared.alias("p").where("node != hub.node").where(_possible("p", "hub"))
-    votes = near.groupBy("node", F.col("hub.node").alias("b")).count()
-    best = votes.groupBy("node").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-    links = _verified(stored(best.select(F.col("node").alias("a"), "b"), "first-pairs"), docs, identified)
-
-    groups = components(links)
-    placed = shared.drop("hub").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    apart = placed.withColumn("low", F.min("root").over(gram)).withColumn("high", F.max("root").over(gram)).where("low != high")
-    apart = stored(apart.drop("low", "high"), "open-shingles")
-    p, q = apart.alias("p"), apart.alias("q")
-    rest = p.join(q, F.expr("p.gram = q.gram and p.node < q.node and p.root != q.root") & _possible("p", "q"))
-    rest = rest.groupBy(F.col("p.node").alias("a"), F.col("q.node").alias("b")).agg(
-        F.count("*").alias("common"), F.first("p.size").alias("m"), F.first("q.size").alias("n")
-    )
-    # What two sets share is among these rare shingles or beyond those of one of them.
-    rest = rest.where("7 * (common + (3 * greatest(m, n) + 3) div 4 - 1) >= 3 * (m + n)").select("a", "b")
-    rest = stored(rest, "further-pairs")
-    links = links.union(_verified(rest, docs, identified))
-
-    grouped = nodes.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = None
+    shared = _open(_rare_shingles(docs, total).withColumn("root", F.col("node")))
+    for turn in range(HUB_ROUNDS):
+        if shared.isEmpty():
+            break
+        links = _verified(stored(_hub_pairs(shared, turn), "hub-pairs"), docs, identified)
+        groups = components(links if groups is None else links.union(groups.select("node", "root")))
+        placed = shared.drop("root").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        shared = _open(placed)
+
+    p, q = shared.alias("p"), shared.alias("q")
+    rest = p.join(q, F.expr("p.gram = q.gram and p.node < q.node and p.root != q.root") & _possible("p", "q") & _early("p", "q"))
+    rest = stored(rest.select(F.col("p.node").alias("a"), F.col("q.node").alias("b")).distinct(), "further-pairs")
+    links = _verified(rest, docs, identified)
+    groups = components(links if groups is None else links.union(groups.select("node", "root")))
+
+    grouped = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     found = grouped.join(smallest, "root", "left")
     own = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
