@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from transitstar.operators.quality import CheckFailed
-from transitstar.plans import build
+from transitstar.plans import build, jobs
 from transitstar.sources.lake import Lake
 from transitstar.sources.landing import Landing
 
@@ -112,3 +112,47 @@ def test_csv_files_land_as_a_run(spark, tmp_path):
     assert sorted((r[0], r[1]) for r in run.collect()) == [("1", "Alfa"), ("2", "Beta"), ("Gama", "3")]
     with pytest.raises((PySparkException, Py4JJavaError)):
         build.bronze_csv_files(lake, str(folder / "*.csv"), "empresa_operadora", AT, strict_headers=True).collect()
+
+
+def test_lake_stays_under_its_root(spark, tmp_path):
+    names = {"gold": "g_rooted"}
+    Lake(spark, str(tmp_path / "one"), names).name("gold", "t")
+    Lake(spark, str(tmp_path / "one"), names).name("gold", "t")
+    with pytest.raises(ValueError):
+        Lake(spark, str(tmp_path / "two"), names).name("gold", "t")
+
+
+def test_later_job_leaves_earlier_result_readable(spark, sf0001):
+    first = jobs.silver_operators(spark, sf0001)
+    rows = first.count()
+    jobs.silver_operators(spark, sf0001)
+    assert len(first.collect()) == rows
+
+
+def test_incremental_job_keeps_files_of_a_stored_fact(spark, sf0001, tmp_path):
+    lake = _lake(spark, tmp_path, "incrjob")
+    jobs.trip_fact(spark, sf0001, lake)
+    fact = lake.name("gold", "fato_viagem")
+
+    def files():
+        rows = lake.table(fact).select("sk_data", F.input_file_name().alias("file")).distinct().collect()
+        return {(r["sk_data"], r["file"]) for r in rows}
+
+    before = files()
+    touched = {r[0] for r in jobs.trip_fact_incremental(spark, sf0001, lake).select("sk_data").distinct().collect()}
+    untouched = {x for x in before if x[0] not in touched}
+    assert untouched and untouched <= files()
+
+
+def test_silver_lookups_from_newest_valid_bronze_run(spark, sf0001, tmp_path):
+    lake, landing = _lake(spark, tmp_path, "frombronze"), Landing(spark, sf0001)
+    build.run_layers(lake, landing, "bronze", AT)
+    table = lake.name("bronze", "empresa_operadora")
+    expected = lake.table(table).count()
+    # A made-up run whose name sorts last but is no run id.
+    spark.sql(f"ALTER TABLE {table} ADD PARTITION (run_id = 'tmp')")
+    report = build.run_layers(lake, landing, "silver", AT, lookups_from_bronze=True)
+    counts = {r["table_name"]: r["row_count"] for r in report.collect()}
+    assert counts["silver_operators"] == expected > 0
+    assert counts["silver_day_types"] == lake.table(lake.name("bronze", "tipo_dia")).count() > 0
+    assert counts["silver_interruptions"] == lake.table(lake.name("bronze", "codigo_interrupcao_viagem")).count() > 0

@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from transitstar.sources.landing import TRIP_COLUMNS, TRIP_SCHEMA
+from transitstar.sources.lake import Lake
 from transitstar.streaming import trips as streaming
 
 UTC = dt.timezone.utc
@@ -48,7 +49,7 @@ def _all_rows(spark):
 def test_ingest_survives_restart(spark, tmp_path):
     landing = str(tmp_path / "landing")
     os.makedirs(landing)
-    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    table, ckpt = Lake.fresh(spark).name("bronze", "trips"), str(tmp_path / "ckpt")
     _land(spark, landing, FILES[:2])
     first = streaming.ingest_trip_files(spark, landing, table, ckpt).count()
     again = streaming.ingest_trip_files(spark, landing, table, ckpt).count()
@@ -114,7 +115,27 @@ def test_watermark_result_does_not_depend_on_files_per_batch(spark, tmp_path):
     landing = str(tmp_path / "landing")
     os.makedirs(landing)
     _land(spark, landing, FILES)
-    one = streaming.watermarked_daily_counts(spark, landing, str(tmp_path / "t1"), str(tmp_path / "c1"))
+    one = streaming.watermarked_daily_counts(spark, landing, str(tmp_path / "t1"), str(tmp_path / "c1"),
+                                             max_files_per_trigger=1)
     three = streaming.watermarked_daily_counts(spark, landing, str(tmp_path / "t3"), str(tmp_path / "c3"),
                                                max_files_per_trigger=3)
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, three.collect())) == _expected_watermark()
+
+
+def test_files_of_one_arrival_are_judged_alike_in_one_batch_or_two(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    march = dt.datetime(2025, 3, 1, tzinfo=UTC)
+    # Made-up files; the second arrived with the first, whose late date must not count against it.
+    _land(spark, landing, [("a.csv", march, ["28/02/2025"]), ("b.csv", march, ["01/01/2025"]),
+                           ("c.csv", march + dt.timedelta(days=1), ["02/01/2025"])])
+    for files in (1, 2):
+        got = streaming.watermarked_daily_counts(spark, landing, str(tmp_path / f"t{files}"), str(tmp_path / f"c{files}"),
+                                                 max_files_per_trigger=files)
+        assert sorted(map(tuple, got.collect())) == [(20250101, 2, 0), (20250102, 0, 2), (20250228, 2, 0)]
+
+
+def test_watermark_counts_without_files_are_empty(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    assert streaming.watermarked_daily_counts(spark, landing, str(tmp_path / "t"), str(tmp_path / "c")).count() == 0

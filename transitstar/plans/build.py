@@ -19,6 +19,7 @@ from typing import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitstar.functions.keys import instant
 from transitstar.functions.parsing import trip_date_key
 from transitstar.operators.calendar import calendar_dimension as calendar_rows
 from transitstar.operators.conform import normalize_headers
@@ -33,9 +34,10 @@ from transitstar.plans.model import (
     RUN_INSTANT,
     TRIP_DATASET,
 )
-from transitstar.sources.lake import Lake
+from transitstar.sources.lake import Lake, shared_dir
 from transitstar.sources.landing import Landing, read_delimited
 from transitstar.sources.snapshots import (
+    latest_run_id,
     read_run,
     retention,
     stored_runs,
@@ -162,33 +164,30 @@ def refresh_trip_fact(lake: Lake, trips: DataFrame, dim: DataFrame, new_since: d
                       at: datetime = RUN_INSTANT) -> DataFrame:
     """Rebuild only the fact's date partitions touched by files arrived since ``new_since``.
 
-    Touched keys are the date keys of rows in new files (NULL included). Those
-    partitions are rebuilt from every landed row, old and new, and overwritten;
-    all other partitions keep their files. Returns the rebuilt rows.
+    Touched keys are the date keys of rows in new files (NULL included), found
+    once and kept in the checkpoint directory. Those partitions are rebuilt
+    from every landed row, old and new, and overwritten; all other partitions
+    keep their files. Returns the rebuilt partitions as stored.
     """
-    from transitstar.functions.keys import instant
-
     name = lake.name("gold", "fato_viagem")
-    keyed = trips.withColumn("_key", trip_date_key(F.col("viagem")))
-    touched = (
-        keyed.where(F.col("arrived_at") >= instant(new_since))
-        .select(F.coalesce(F.col("_key"), F.lit(-1)).alias("_touched"))
-        .distinct()
-    )
-    # Touched keys are calendar days (NULL folded to -1, never a real day).
-    affected = lookup_join(
-        keyed.withColumn("_touched", F.coalesce(F.col("_key"), F.lit(-1))), touched, ["_touched"], "left_semi"
-    ).drop("_touched")
-    fact = model.trip_fact(model.silver_trips(affected), dim, at)
-    lake.replace_partitions(fact, name, [FACT_PARTITION])
-    return fact
+    # A calendar day, with NULL folded to -1, which is never one.
+    day = F.coalesce(trip_date_key(F.col("viagem")), F.lit(-1))
+    shared_dir(lake.spark)
+    touched = trips.where(F.col("arrived_at") >= instant(new_since)).select(day.alias("_touched")).distinct().checkpoint()
+    affected = lookup_join(trips.withColumn("_touched", day), touched, ["_touched"], "left_semi").drop("_touched")
+    lake.replace_partitions(model.trip_fact(model.silver_trips(affected), dim, at), name, [FACT_PARTITION])
+    stored = lake.table(name).withColumn("_touched", F.coalesce(FACT_PARTITION, F.lit(-1)))
+    return lookup_join(stored, touched, ["_touched"], "left_semi").drop("_touched")
 
 
-def check_gold(lake: Lake) -> DataFrame:
-    """Gold checks: the company dimension's surrogate key is unique. Raises on failure."""
+def check_gold(lake: Lake, label: str | None = None) -> DataFrame:
+    """Gold checks: the company dimension's surrogate key is unique. Raises on failure.
+
+    ``label`` names the table in the report, if not by its name in the lake.
+    """
     name = lake.name("gold", "dim_empresa")
     return run_checks([
-        (lake.table(name), ["sk_empresa"], {"table_name": name, "column_name": "sk_empresa"}),
+        (lake.table(name), ["sk_empresa"], {"table_name": label or name, "column_name": "sk_empresa"}),
     ])
 
 
@@ -197,13 +196,21 @@ LAYERS = ("bronze", "silver", "gold")
 
 
 def layer_jobs(lake: Lake, landing: Landing, at: datetime,
-               restore_prior: bool = True) -> dict[str, list[tuple[str, Callable[[], DataFrame]]]]:
+               restore_prior: bool = True, lookups_from_bronze: bool = False) -> dict[str, list[tuple[str, Callable[[], DataFrame]]]]:
     """Jobs of each layer, in run order.
 
     With ``restore_prior`` the company dimension is merged into the landed
     prior dimension (``operator_dim_prior``); without it, into the dimension
-    the lake already stores (empty on a first build).
+    the lake already stores (empty on a first build). With
+    ``lookups_from_bronze`` the silver companies, day types and interruption
+    codes are built from their newest valid bronze runs, otherwise from the
+    landed tables.
     """
+    def lookup(table: str, dataset: str, shape: Callable, landed: Callable) -> Callable[[], DataFrame]:
+        if lookups_from_bronze:
+            return lambda: _silver(lake, table, shape(_newest_run(lake, dataset)))
+        return lambda: landed(lake, landing)
+
     prior = landing.table("operator_dim_prior") if restore_prior else None
     return {
         "bronze": [
@@ -214,9 +221,12 @@ def layer_jobs(lake: Lake, landing: Landing, at: datetime,
         ],
         "silver": [
             ("silver_trips", lambda: publish_silver_trips(lake, _newest_trips(lake, landing))),
-            ("silver_operators", lambda: publish_silver_operators(lake, landing)),
-            ("silver_day_types", lambda: publish_silver_day_types(lake, landing)),
-            ("silver_interruptions", lambda: publish_silver_interruptions(lake, landing)),
+            ("silver_operators", lookup(OPERATOR_DATASET, OPERATOR_DATASET, model.silver_operators,
+                                        publish_silver_operators)),
+            ("silver_day_types", lookup(DAY_TYPE_DATASET, DAY_TYPE_DATASET, model.silver_day_types,
+                                        publish_silver_day_types)),
+            ("silver_interruptions", lookup("interrupcao_viagem", INTERRUPTION_DATASET, model.silver_interruptions,
+                                            publish_silver_interruptions)),
         ],
         "gold": [
             ("calendar_dimension", lambda: publish_calendar(lake, at)),
@@ -226,30 +236,30 @@ def layer_jobs(lake: Lake, landing: Landing, at: datetime,
     }
 
 
+def _newest_run(lake: Lake, dataset: str) -> DataFrame:
+    """Rows of the newest bronze run with a valid id, found in the partition list."""
+    return read_run(lake, dataset, latest_run_id(stored_runs(lake, dataset, dataset), dataset))
+
+
 def _newest_trips(lake: Lake, landing: Landing) -> DataFrame:
-    """The newest bronze trip run when bronze has one, else the landed trip log."""
-    name = lake.name("bronze", TRIP_DATASET)
-    if not lake.exists(name):
-        return landing.trip_log()
-    newest = lake.table(name).agg(F.max("run_id")).first()[0]
-    if newest is None:
-        return landing.trip_log()
-    return read_run(lake, TRIP_DATASET, newest)
+    """The newest bronze trip run when bronze has the table, else the landed trip log."""
+    return _newest_run(lake, TRIP_DATASET) if lake.exists(lake.name("bronze", TRIP_DATASET)) else landing.trip_log()
 
 
 def run_layers(lake: Lake, landing: Landing, layer: str = "all", at: datetime = RUN_INSTANT,
-               restore_prior: bool = True) -> DataFrame:
+               restore_prior: bool = True, lookups_from_bronze: bool = False) -> DataFrame:
     """Run the chosen layer (or all, in order) and report the rows each table received.
 
     ``layer`` is ``bronze``, ``silver``, ``gold`` or ``all`` (case ignored);
     anything else fails before any write. The first failing job stops the
     build; tables already written stay. ``restore_prior`` chooses the company
-    dimension's merge target (see :func:`layer_jobs`).
+    dimension's merge target and ``lookups_from_bronze`` the source of the
+    silver lookup tables (see :func:`layer_jobs`).
     """
     chosen = (layer or "all").strip().lower()
     if chosen != "all" and chosen not in LAYERS:
         raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS + ('all',)}")
-    jobs = layer_jobs(lake, landing, at, restore_prior)
+    jobs = layer_jobs(lake, landing, at, restore_prior, lookups_from_bronze)
     counts = []
     for name in LAYERS:
         if chosen not in ("all", name):

@@ -1,8 +1,8 @@
 """Build jobs runnable as ``job(spark, landing_dir)``.
 
-Each runs one table job of the build against a fresh lake in the session's
-checkpoint directory (see :func:`transitstar.sources.lake.shared_dir`),
-at the packaged build instant, and returns the published rows.
+Each runs one table job of the build at the packaged build instant and returns
+the published rows. It writes to the given lake, or else to a fresh one with
+databases of its own (:meth:`transitstar.sources.lake.Lake.fresh`).
 """
 
 from __future__ import annotations
@@ -12,73 +12,72 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitstar.functions.parsing import trip_date_key
-from transitstar.operators.joins import lookup_join
+from transitstar.functions.keys import instant
 from transitstar.plans import build, model
 from transitstar.plans import sql_fragments as sql
 from transitstar.plans.model import OPERATOR_DATASET, RUN_INSTANT
-from transitstar.sources.lake import Lake
+from transitstar.sources.lake import DEFAULT_DATABASES, Lake
 from transitstar.sources.landing import Landing
 
 # Files arriving at or after this instant count as new for the incremental fact refresh.
 INCREMENTAL_SINCE = datetime(2025, 9, 1, tzinfo=timezone.utc)
 
 
-def _open(spark: SparkSession, landing_dir: str) -> tuple[Lake, Landing]:
-    return Lake(spark), Landing(spark, landing_dir)
+def _open(spark: SparkSession, landing_dir: str, lake: Lake | None) -> tuple[Lake, Landing]:
+    return lake or Lake.fresh(spark), Landing(spark, landing_dir)
 
 
-def bronze_trip_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def bronze_trip_ingest(spark: SparkSession, landing_dir: str, lake: Lake | None = None) -> DataFrame:
     """Land every trip-log row as a new bronze run, then expire old runs."""
-    lake, landing = _open(spark, landing_dir)
+    lake, landing = _open(spark, landing_dir, lake)
     return build.bronze_trips(lake, landing, RUN_INSTANT)
 
 
-def bronze_operator_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def bronze_operator_ingest(spark: SparkSession, landing_dir: str, lake: Lake | None = None) -> DataFrame:
     """Parse the landed company-register CSV lines into a new bronze run."""
-    lake, landing = _open(spark, landing_dir)
+    lake, landing = _open(spark, landing_dir, lake)
     return build.bronze_lookup(lake, landing, OPERATOR_DATASET, RUN_INSTANT)
 
 
-def bronze_day_type_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def bronze_day_type_ingest(spark: SparkSession, landing_dir: str, lake: Lake | None = None) -> DataFrame:
     """Parse the landed day-type CSV lines into a new bronze run."""
-    lake, landing = _open(spark, landing_dir)
+    lake, landing = _open(spark, landing_dir, lake)
     return build.bronze_lookup(lake, landing, model.DAY_TYPE_DATASET, RUN_INSTANT)
 
 
-def bronze_interruption_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def bronze_interruption_ingest(spark: SparkSession, landing_dir: str, lake: Lake | None = None) -> DataFrame:
     """Parse the landed interruption-code CSV lines into a new bronze run."""
-    lake, landing = _open(spark, landing_dir)
+    lake, landing = _open(spark, landing_dir, lake)
     return build.bronze_lookup(lake, landing, model.INTERRUPTION_DATASET, RUN_INSTANT)
 
 
-def silver_trips(spark: SparkSession, landing_dir: str) -> DataFrame:
+def silver_trips(spark: SparkSession, landing_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish the typed silver trip table."""
-    lake, landing = _open(spark, landing_dir)
+    lake, landing = _open(spark, landing_dir, lake)
     return build.publish_silver_trips(lake, landing.trip_log())
 
 
-def silver_operators(spark: SparkSession, landing_dir: str) -> DataFrame:
+def silver_operators(spark: SparkSession, landing_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish the typed silver company table from the newest complete register run."""
-    lake, landing = _open(spark, landing_dir)
+    lake, landing = _open(spark, landing_dir, lake)
     return build.publish_silver_operators(lake, landing)
 
 
-def silver_day_types(spark: SparkSession, landing_dir: str) -> DataFrame:
+def silver_day_types(spark: SparkSession, landing_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish the typed silver day-type table."""
-    lake, landing = _open(spark, landing_dir)
+    lake, landing = _open(spark, landing_dir, lake)
     return build.publish_silver_day_types(lake, landing)
 
 
-def silver_interruptions(spark: SparkSession, landing_dir: str) -> DataFrame:
+def silver_interruptions(spark: SparkSession, landing_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish the typed silver interruption-code table."""
-    lake, landing = _open(spark, landing_dir)
+    lake, landing = _open(spark, landing_dir, lake)
     return build.publish_silver_interruptions(lake, landing)
 
 
-def calendar_dimension(spark: SparkSession, landing_dir: str) -> DataFrame:
+def calendar_dimension(spark: SparkSession, landing_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish the calendar dimension (2000-01-01 to 2040-12-31)."""
-    lake, _ = _open(spark, landing_dir)
+    lake, _ = _open(spark, landing_dir, lake)
     return build.publish_calendar(lake, RUN_INSTANT)
 
 
@@ -87,63 +86,54 @@ def _operator_dimension(lake: Lake, landing: Landing, sync: bool = True) -> Data
     return build.publish_operator_dimension(lake, landing.table("operator_dim_prior"), RUN_INSTANT, sync)
 
 
-def operator_dimension(spark: SparkSession, landing_dir: str) -> DataFrame:
+def operator_dimension(spark: SparkSession, landing_dir: str, lake: Lake | None = None) -> DataFrame:
     """Merge the newest company register into the prior company dimension (with deletes)."""
-    lake, landing = _open(spark, landing_dir)
+    lake, landing = _open(spark, landing_dir, lake)
     return _operator_dimension(lake, landing)
 
 
-def operator_merge_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
+def operator_merge_upsert(spark: SparkSession, landing_dir: str, lake: Lake | None = None) -> DataFrame:
     """Upsert the newest company register into the prior company dimension (no deletes)."""
-    lake, landing = _open(spark, landing_dir)
+    lake, landing = _open(spark, landing_dir, lake)
     return _operator_dimension(lake, landing, sync=False)
 
 
-def trip_fact(spark: SparkSession, landing_dir: str) -> DataFrame:
+def trip_fact(spark: SparkSession, landing_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish the full trip fact, partitioned by date key."""
-    lake, landing = _open(spark, landing_dir)
+    lake, landing = _open(spark, landing_dir, lake)
     build.publish_silver_trips(lake, landing.trip_log())
     _operator_dimension(lake, landing)
     return build.publish_trip_fact(lake, RUN_INSTANT)
 
 
-def trip_fact_incremental(spark: SparkSession, landing_dir: str) -> DataFrame:
+def trip_fact_incremental(spark: SparkSession, landing_dir: str, lake: Lake | None = None) -> DataFrame:
     """Refresh the fact's date partitions touched by files landed since 2025-09-01.
 
-    The stored fact first holds the build of the earlier files; the touched
-    partitions are then rebuilt from all files. Returns those partitions as
-    stored.
+    A lake without a stored fact first gets the build of the earlier files. The
+    touched partitions are then rebuilt from all files; others keep their
+    files. Returns the rebuilt partitions as stored.
     """
-    lake, landing = _open(spark, landing_dir)
+    lake, landing = _open(spark, landing_dir, lake)
     dim = _operator_dimension(lake, landing)
     trips = landing.trip_log()
-    since = F.timestamp_micros(F.lit(int(INCREMENTAL_SINCE.timestamp() * 1_000_000)))
-    earlier = trips.where(F.col("arrived_at") < since)
     name = lake.name("gold", "fato_viagem")
-    lake.publish(model.trip_fact(model.silver_trips(earlier), dim, RUN_INSTANT), name,
-                 partition_by=[build.FACT_PARTITION])
-    build.refresh_trip_fact(lake, trips, dim, INCREMENTAL_SINCE, RUN_INSTANT)
-    touched = (
-        trips.where(F.col("arrived_at") >= since)
-        .select(F.coalesce(trip_date_key(F.col("viagem")), F.lit(-1)).alias("_touched"))
-        .distinct()
-    )
-    stored = lake.table(name).withColumn("_touched", F.coalesce(F.col("sk_data"), F.lit(-1)))
-    return lookup_join(stored, touched, ["_touched"], "left_semi").select(
-        "sk_data", "sk_empresa", "codigo_linha", "_data_processamento"
-    )
-
-
-def gold_check_suite(spark: SparkSession, landing_dir: str) -> DataFrame:
+    if not lake.exists(name):
+        earlier = model.silver_trips(trips.where(F.col("arrived_at") < instant(INCREMENTAL_SINCE)))
+        lake.publish(model.trip_fact(earlier, dim, RUN_INSTANT), name, partition_by=[build.FACT_PARTITION])
+    refreshed = build.refresh_trip_fact(lake, trips, dim, INCREMENTAL_SINCE, RUN_INSTANT)
+    return refreshed.select("sk_data", "sk_empresa", "codigo_linha", "_data_processamento")
+
+
+def gold_check_suite(spark: SparkSession, landing_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build the company dimension, then check its surrogate key is unique (raise if not)."""
-    lake, landing = _open(spark, landing_dir)
+    lake, landing = _open(spark, landing_dir, lake)
     _operator_dimension(lake, landing)
-    return build.check_gold(lake)
+    return build.check_gold(lake, f"{DEFAULT_DATABASES['gold']}.dim_empresa")
 
 
-def layered_build(spark: SparkSession, landing_dir: str, layer: str = "all") -> DataFrame:
+def layered_build(spark: SparkSession, landing_dir: str, layer: str = "all", lake: Lake | None = None) -> DataFrame:
     """Run the whole build (or one layer) and report rows per table."""
-    lake, landing = _open(spark, landing_dir)
+    lake, landing = _open(spark, landing_dir, lake)
     return build.run_layers(lake, landing, layer, RUN_INSTANT)
 
 

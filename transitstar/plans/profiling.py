@@ -203,7 +203,9 @@ def duplicate_trips_across_files(spark: SparkSession, landing_dir: str) -> DataF
     """Trips (same date, line, sub-line, control point, departure, vehicle) found at two or more file lines."""
     trips = Landing(spark, landing_dir).trip_log()
     complete = reduce(lambda a, c: a & F.col(c).isNotNull(), TRIP_IDENTITY[1:], F.col(TRIP_IDENTITY[0]).isNotNull())
-    positions = trips.where(complete).select(*TRIP_IDENTITY, "source_file", "line_no").distinct()
+    # One shuffle by the trip's identity serves all three groupings.
+    placed = trips.where(complete).select(*TRIP_IDENTITY, "source_file", "line_no").repartition(*TRIP_IDENTITY)
+    positions = placed.distinct()
     per_file = positions.groupBy(*TRIP_IDENTITY, "source_file").agg(F.count(F.lit(1)).alias("_n"))
     per_trip = per_file.groupBy(*TRIP_IDENTITY).agg(
         F.sum("_n").cast("bigint").alias("positions"), F.count(F.lit(1)).cast("bigint").alias("files")

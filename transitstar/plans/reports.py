@@ -178,23 +178,16 @@ def trip_row_validation(spark: SparkSession, landing_dir: str) -> DataFrame:
     """
     from transitstar.sources.lake import Lake
 
-    from pyspark import StorageLevel
-
     _, _, trips = _keyed(spark, landing_dir)
-    # Both tables come from one pass over the trips: the checked rows are kept
-    # (spilling to disk as needed) between the two writes.
-    checked = validation_reasons(trips).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        lake = Lake(spark)
-        quarantine = lake.publish(
-            checked.where(F.size("reasons") > 0), lake.name("silver", "mapa_controle_operacional_quarentena")
-        )
-        lake.publish(
-            checked.where(F.size("reasons") == 0).drop("reasons"),
-            lake.name("silver", "mapa_controle_operacional_validado"),
-        )
-    finally:
-        checked.unpersist()
+    checked = validation_reasons(trips)
+    lake = Lake.fresh(spark)
+    quarantine = lake.publish(
+        checked.where(F.size("reasons") > 0), lake.name("silver", "mapa_controle_operacional_quarentena")
+    )
+    lake.publish(
+        checked.where(F.size("reasons") == 0).drop("reasons"),
+        lake.name("silver", "mapa_controle_operacional_validado"),
+    )
     return quarantine.select("source_file", "line_no", "reasons")
 
 
@@ -359,15 +352,11 @@ def month_over_month_trips_per_operator(spark: SparkSession, landing_dir: str) -
     per = _month(trips).where(F.col("month_key").isNotNull()).groupBy("sk_empresa", "month_key").agg(
         F.count(F.lit(1)).alias("trips")
     )
-    # Each month's count re-keyed to the following calendar month (December rolls into January).
-    previous = per.select(
-        "sk_empresa",
-        F.when(F.col("month_key") % 100 == 12, F.col("month_key") + 89)
-        .otherwise(F.col("month_key") + 1).alias("month_key"),
-        F.col("trips").alias("previous_trips"),
-    )
-    joined = per.join(previous, ["sk_empresa", "month_key"], "left")
-    return joined.select(
+    last = Window.partitionBy("sk_empresa").orderBy("month_key")
+    month = F.col("month_key")
+    following = F.lag(month + F.when(month % 100 == 12, 89).otherwise(1)).over(last)
+    compared = per.withColumn("previous_trips", F.when(following == month, F.lag("trips").over(last)))
+    return compared.select(
         "sk_empresa", "month_key", "trips", "previous_trips",
         (F.lit(100.0) * (F.col("trips") - F.col("previous_trips")) / F.col("previous_trips"))
         .cast("double").alias("change_pct"),
@@ -403,12 +392,13 @@ def trips_per_hour_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n")
     )
     weekend = iso_weekday(key_to_date(F.col("sk_data"))) >= 6
-    per = per.withColumn("fim_de_semana", weekend)
-    days = per.groupBy("fim_de_semana").agg(F.countDistinct("sk_data").alias("days"))
-    by_hour = per.where(F.col("hour").isNotNull()).groupBy("hour", "fim_de_semana").agg(
+    # A few rows a day are left here, so each kind's days fit one window.
+    days = F.size(F.collect_set("sk_data").over(Window.partitionBy("fim_de_semana"))).cast("bigint")
+    per = per.withColumn("fim_de_semana", weekend).withColumn("days", days)
+    by_hour = per.where(F.col("hour").isNotNull()).groupBy("hour", "fim_de_semana", "days").agg(
         F.sum("n").cast("bigint").alias("trips")
     )
-    return by_hour.join(days, "fim_de_semana").select(
+    return by_hour.select(
         "hour", "fim_de_semana", "trips", "days", (F.col("trips") / F.col("days")).cast("double").alias("avg_trips_per_day")
     )
 
@@ -424,17 +414,17 @@ def unrealized_trips_by_line_reason(spark: SparkSession, landing_dir: str) -> Da
 def missing_operator_days(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Days of 2025-01-01..2025-09-30 on which a known company reported no trips.
 
-    Each company with trips gets its own run of period days (a generator, not
-    a cross join); the days it has trips on are then removed by an anti join.
+    One aggregate gathers each company's days within the period, a bounded set;
+    the other days of the period are its missing ones.
     """
     _, _, trips = _keyed(spark, landing_dir)
     known = trips.where(F.col("sk_empresa") != UNKNOWN_SK)
-    companies = known.select("sk_empresa").distinct()
-    grid = companies.select(
-        "sk_empresa", F.explode(F.sequence(F.lit(PERIOD_START), F.lit(PERIOD_END))).alias("_d")
-    ).select("sk_empresa", date_key(F.col("_d")).alias("sk_data"))
-    present = known.select("sk_empresa", "sk_data").where(F.col("sk_data").isNotNull()).distinct()
-    return grid.join(present, ["sk_empresa", "sk_data"], "left_anti").select("sk_empresa", "sk_data")
+    first, last = date_key(F.lit(PERIOD_START)), date_key(F.lit(PERIOD_END))
+    seen = known.groupBy("sk_empresa").agg(
+        F.collect_set(F.when(F.col("sk_data").between(first, last), F.col("sk_data"))).alias("_seen")
+    )
+    period = F.transform(F.sequence(F.lit(PERIOD_START), F.lit(PERIOD_END)), date_key)
+    return seen.select("sk_empresa", F.explode(F.array_except(period, "_seen")).alias("sk_data"))
 
 
 def approx_distinct_vehicles_per_operator_month(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import os
 import tempfile
 import uuid
 from typing import Iterable, Sequence
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,22 +34,30 @@ DEFAULT_DATABASES = {
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint directory, the shared folder for lineage cuts.
 
-    It is read from the running context. Only when none is set (a local test
-    session) is a fresh local folder created and set.
+    Only a session on a local master may do without one; it gets a temporary
+    folder. Elsewhere a missing setting is an error, since executors on other
+    machines could not read what this one writes.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current is None:
         current = spark.conf.get("spark.checkpoint.dir", None)
-        if current:
-            sc.setCheckpointDir(current)
-        else:
+        if not current:
+            if sc.master != "local" and not sc.master.startswith("local["):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             current = tempfile.mkdtemp(prefix="transitstar-")
-            sc.setCheckpointDir(current)
-            current = sc.getCheckpointDir() or current
+        sc.setCheckpointDir(current)
+        current = sc.getCheckpointDir() or current
     return current
 
 
+def _same_place(a: str, b: str) -> bool:
+    """Whether two locations name one folder; a missing scheme or host fits any."""
+    a, b = urlsplit(a), urlsplit(b)
+    hosts = {x.netloc for x in (a, b) if x.netloc}
+    return len(hosts) < 2 and a.path.rstrip("/") == b.path.rstrip("/")
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
@@ -57,18 +66,26 @@ class Lake:
     """Layered tables in the session catalog, stored under ``root``.
 
     ``databases`` maps a layer (``bronze``, ``silver``, ``gold``, ``common``)
-    to its database name. A database that already exists in the catalog is
-    used where it is; a new one is created at ``<root>/<database>.db``.
+    to its database name; each database lies at ``<root>/<database>.db``. One
+    that exists elsewhere is an error, so that a lake never writes outside its
+    root. Without ``root``, existing databases are used where they are.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, databases: dict | None = None):
         self.spark = spark
+        self._anywhere = root is None
         if root is None:
             root = os.path.join(shared_dir(spark), "lake-" + uuid.uuid4().hex[:12])
         self.root = root.rstrip("/")
         self.databases = dict(DEFAULT_DATABASES if databases is None else databases)
         self._ready: set[str] = set()
 
+    @classmethod
+    def fresh(cls, spark: SparkSession) -> Lake:
+        """An empty lake with databases of its own, in the session's shared folder."""
+        tag = uuid.uuid4().hex[:12]
+        return cls(spark, f"{shared_dir(spark)}/lake-{tag}", {k: f"{v}_{tag}" for k, v in DEFAULT_DATABASES.items()})
+
     # -- names ---------------------------------------------------------------
     def name(self, layer: str, table: str) -> str:
         """Qualified name of ``table`` in the database of ``layer``."""
@@ -81,6 +98,9 @@ class Lake:
             return
         location = f"{self.root}/{db}.db"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}'")
+        stored = self.spark.catalog.getDatabase(db).locationUri
+        if not self._anywhere and not _same_place(stored, location):
+            raise ValueError(f"database {db} lies at {stored}, not at {location}")
         self._ready.add(db)
 
     # -- reads ---------------------------------------------------------------

@@ -37,24 +37,15 @@ class Landing:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def trip_log(self) -> DataFrame:
-        """The landed trip rows, spread over at least the cluster's parallelism.
-
-        A landed table written as one large row group scans as a single task,
-        which would run every per-row parse of the reports on one core. When
-        the scan has fewer partitions than the default parallelism, the rows
-        are dealt round-robin over that many partitions (no column is added to
-        the scan for it, so column pruning is unaffected). Inputs already split
-        finer than the parallelism are read as they are.
+    def trip_log(self, spread: int | None = None) -> DataFrame:
+        """The landed trip rows.
+
+        ``spread`` deals them over that many partitions first. It costs a full
+        shuffle and only helps where a small table was written as one row
+        group, which scans as a single task.
         """
-        df = self.table("trip_log")
-        try:
-            target = self.spark.sparkContext.defaultParallelism
-            splits = df.rdd.getNumPartitions()
-        except Exception:
-            # Sessions without access to the underlying context read as they are.
-            return df
-        return df.repartition(target) if splits < target else df
+        trips = self.table("trip_log")
+        return trips if spread is None else trips.repartition(spread)
 
 
 def read_delimited(

@@ -12,7 +12,6 @@ processed every file present (``availableNow``).
 
 from __future__ import annotations
 
-import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +20,11 @@ from transitstar.operators.dimensions import lookup_key
 from transitstar.sources.landing import TRIP_SCHEMA
 
 WATERMARK_DAYS = 31
+#: Files that one micro-batch takes at most; results don't depend on it.
+FILES_PER_BATCH = 1000
 
 
-def trip_file_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def trip_file_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream of landed trip rows, files taken oldest first, schema declared up front."""
     return (
         spark.readStream.schema(TRIP_SCHEMA)
@@ -39,9 +40,12 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def ingest_trip_files(spark: SparkSession, landing_path: str, table_path: str, checkpoint: str,
-                      max_files_per_trigger: int = 1) -> DataFrame:
-    """Append every landed trip file to the bronze trip table exactly once.
+def ingest_trip_files(spark: SparkSession, landing_path: str, table: str, checkpoint: str,
+                      max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Append every landed trip file to the catalog table ``table`` exactly once.
+
+    The table is created when absent. It must be the stream's own: the sink's
+    log in its folder would hide files that other jobs write there.
 
     The file sink records each committed batch in the table's own metadata
     log, and the checkpoint records which files were read, so a stopped and
@@ -50,17 +54,17 @@ def ingest_trip_files(spark: SparkSession, landing_path: str, table_path: str, c
     stream = trip_file_stream(spark, landing_path, max_files_per_trigger)
     query = (
         stream.writeStream.format("parquet")
-        .option("path", table_path)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
+        .toTable(table)
     )
     _run(query)
-    return spark.read.schema(TRIP_SCHEMA).parquet(table_path)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 def running_daily_counts(spark: SparkSession, landing_path: str, dim: DataFrame, table_path: str,
-                         checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
+                         checkpoint: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Running trip counts per (date key, company key) while trip files stream in.
 
     Company keys come from a stream-static join with the fixed dimension.
@@ -89,58 +93,44 @@ def running_daily_counts(spark: SparkSession, landing_path: str, dim: DataFrame,
 
 
 def watermarked_daily_counts(spark: SparkSession, landing_path: str, table_path: str, checkpoint: str,
-                             delay_days: int = WATERMARK_DAYS, max_files_per_trigger: int = 1) -> DataFrame:
+                             delay_days: int = WATERMARK_DAYS, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Daily trip counts under an event-time watermark, counting what it drops.
 
-    Rows that arrived together (equal ``arrived_at``) form one batch, in
-    arrival order. Before each batch the watermark is the latest event date of
-    all earlier batches minus ``delay_days``; a row dated before it is dropped.
-    Rows without a valid date are ignored.
+    Files are taken in arrival order. A row is judged against the latest event
+    date of all rows with an earlier ``arrived_at``, less ``delay_days``, and
+    dropped if dated before that; how files fall into micro-batches makes no
+    difference. Rows without a valid date are ignored.
 
-    Each micro-batch writes its per-date accepted and dropped counts to its
-    own ``batch_id`` partition and its running latest event date to a state
-    folder, both overwritten on retry, so a restarted stream gives the same
-    result. The returned table sums the batches.
+    Each micro-batch writes its counts for each date to its own ``batch_id``
+    partition and passes on the arrivals that raised the latest event date (at
+    most one for each calendar day). Both are overwritten on retry, so a
+    restarted stream gives the same result. The returned table sums the batches.
     """
-    state_path = os.path.join(table_path, "_watermark_state")
-    counts_path = os.path.join(table_path, "counts")
-
-    def latest_before(batch_id: int):
-        try:
-            state = spark.read.parquet(state_path).where(F.col("batch_id") < batch_id)
-        except Exception:
-            return None
-        row = state.agg(F.max("max_event")).first()
-        return None if row is None else row[0]
+    peaks_path, counts_path = f"{table_path}/_watermark_state", f"{table_path}/counts"
+    peaks_schema, counts_schema = "arrived_at timestamp, latest date", "sk_data int, accepted bigint, dropped bigint"
+    # What the first batch starts from, and the result where no file has landed.
+    spark.createDataFrame([], peaks_schema).write.mode("overwrite").parquet(f"{peaks_path}/batch_id=-1")
+    spark.createDataFrame([], counts_schema).write.mode("overwrite").parquet(f"{counts_path}/batch_id=-1")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         dated = batch.select("arrived_at", trip_date_key(F.col("viagem")).alias("sk_data")).where(
             F.col("sk_data").isNotNull()
         ).withColumn("_event", key_to_date(F.col("sk_data")))
-        prior = latest_before(batch_id)
-        # One row per arrival group in this batch, with the latest event date
-        # of every earlier group (earlier batches included).
-        groups = dated.groupBy("arrived_at").agg(F.max("_event").alias("_group_max"))
-        order = Window.orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
-        before = F.max("_group_max").over(order)
-        if prior is not None:
-            before = F.greatest(F.coalesce(before, F.lit(prior)), F.lit(prior))
-        marks = groups.select("arrived_at", "_group_max", F.date_sub(before, delay_days).alias("_watermark"))
-        # One row per arrival group in this micro-batch: bounded by the files per trigger.
-        judged = dated.join(F.broadcast(marks), "arrived_at")
-        late = F.coalesce(F.col("_event") < F.col("_watermark"), F.lit(False))
-        per_day = judged.groupBy("sk_data").agg(
-            F.count(F.when(~late, 1)).alias("accepted"), F.count(F.when(late, 1)).alias("dropped")
-        )
-        per_day.write.mode("overwrite").parquet(
-            os.path.join(counts_path, f"batch_id={batch_id}")
-        )
-        newest = marks.agg(F.max("_group_max").alias("max_event")).first()[0]
-        if prior is not None and (newest is None or newest < prior):
-            newest = prior
-        spark.createDataFrame([(newest,)], "max_event date").write.mode("overwrite").parquet(
-            os.path.join(state_path, f"batch_id={batch_id}")
+        known = spark.read.schema(peaks_schema).parquet(f"{peaks_path}/batch_id={batch_id - 1}")
+        arrivals = dated.groupBy("arrived_at").agg(F.max("_event").alias("latest"))
+        # One row for each arrival from here on.
+        earlier = Window.orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
+        marks = known.union(arrivals).groupBy("arrived_at").agg(F.max("latest").alias("latest")).withColumn(
+            "_before", F.max("latest").over(earlier)
         )
+        raised = marks.where(F.col("_before").isNull() | (F.col("latest") > F.col("_before")))
+        raised.select("arrived_at", "latest").write.mode("overwrite").parquet(f"{peaks_path}/batch_id={batch_id}")
+
+        late = F.coalesce(F.col("_event") < F.date_sub("_before", delay_days), F.lit(False))
+        judged = dated.join(marks.select("arrived_at", "_before"), "arrived_at")
+        judged.groupBy("sk_data").agg(
+            F.count(F.when(~late, 1)).alias("accepted"), F.count(F.when(late, 1)).alias("dropped")
+        ).write.mode("overwrite").parquet(f"{counts_path}/batch_id={batch_id}")
 
     query = (
         trip_file_stream(spark, landing_path, max_files_per_trigger)
@@ -150,10 +140,6 @@ def watermarked_daily_counts(spark: SparkSession, landing_path: str, table_path:
         .start()
     )
     _run(query)
-    try:
-        counts = spark.read.parquet(counts_path)
-    except Exception:
-        return spark.createDataFrame([], "sk_data int, accepted bigint, dropped bigint")
-    return counts.groupBy("sk_data").agg(
-        F.sum("accepted").cast("bigint").alias("accepted"), F.sum("dropped").cast("bigint").alias("dropped")
+    return spark.read.schema(counts_schema).parquet(counts_path).groupBy("sk_data").agg(
+        F.sum("accepted").alias("accepted"), F.sum("dropped").alias("dropped")
     )
