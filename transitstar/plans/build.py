@@ -13,6 +13,7 @@ the published rows.
 
 from __future__ import annotations
 
+import unicodedata
 from datetime import datetime
 from typing import Callable
 
@@ -208,7 +209,7 @@ def layer_jobs(lake: Lake, landing: Landing, at: datetime,
     """
     def lookup(table: str, dataset: str, shape: Callable, landed: Callable) -> Callable[[], DataFrame]:
         if lookups_from_bronze:
-            return lambda: _silver(lake, table, shape(_newest_run(lake, dataset)))
+            return lambda: _silver(lake, table, shape(_plain_names(_newest_run(lake, dataset))))
         return lambda: landed(lake, landing)
 
     prior = landing.table("operator_dim_prior") if restore_prior else None
@@ -241,6 +242,15 @@ def _newest_run(lake: Lake, dataset: str) -> DataFrame:
     return read_run(lake, dataset, latest_run_id(stored_runs(lake, dataset, dataset), dataset))
 
 
+def _plain_names(rows: DataFrame) -> DataFrame:
+    """Columns named without accents, as files spell a header either way; two spellings become one column."""
+    spellings: dict[str, list[str]] = {}
+    for name in rows.columns:
+        plain = "".join(c for c in unicodedata.normalize("NFKD", name) if not unicodedata.combining(c))
+        spellings.setdefault(plain, []).append(f"`{name}`")
+    return rows.select(*[F.coalesce(*names).alias(plain) for plain, names in spellings.items()])
+
+
 def _newest_trips(lake: Lake, landing: Landing) -> DataFrame:
     """The newest bronze trip run when bronze has the table, else the landed trip log."""
     return _newest_run(lake, TRIP_DATASET) if lake.exists(lake.name("bronze", TRIP_DATASET)) else landing.trip_log()
