@@ -1,8 +1,8 @@
 """Packing documents into training sequences with lexically related neighbours.
 
-The corpus is dealt into shards of bounded size by a hash. Each shard holds an
-inverted index of its documents, scored by BM25 with document frequencies of the
-whole corpus. A seed document opens a window; its best unused neighbours fill
+The corpus is dealt into shards of bounded size by content, so that documents that share
+rare terms meet at every corpus size. Each shard holds an inverted index of its documents,
+scored by BM25 with document frequencies of the whole corpus. A seed document opens a window; its best unused neighbours fill
 the rest. The one that no longer fits is cut, and its rest seeds the next window,
 so only the last window of a shard is padded.
 """
@@ -24,12 +24,100 @@ SHARD_TOKENS = 1 << 21
 #: Terms of a seed that query the index: those with the largest weights.
 QUERY_TERMS = 24
 K1, B = 1.2, 0.75
+#: Components of the sketches that documents are dealt by, and sampled documents for each shard.
+SKETCH, SAMPLED = 256, 64
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, `offset` bigint, ids binary"
 )
 
 
+def term_weights(counts: np.ndarray, idf: np.ndarray, relative_length: np.ndarray | float) -> np.ndarray:
+    """BM25 weights of terms that occur ``counts`` times in documents of that length, in mean lengths."""
+    return idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * relative_length))
+
+
+class Sketches:
+    """Short vectors of documents' heaviest terms, near each other if documents share some of these."""
+
+    def __init__(self, idf: np.ndarray, mean_length: float):
+        self.idf, self.mean_length = idf, mean_length
+        self.planes = np.random.default_rng(5).standard_normal((len(idf), SKETCH), np.float32)
+
+    def of(self, texts: list[np.ndarray], ties: np.ndarray) -> np.ndarray:
+        """One row for each text; ``ties``, from -1 to 1, tell equal texts apart."""
+        rows = np.empty((len(texts), SKETCH + 1), np.float32)
+        for row, text in zip(rows, texts, strict=True):
+            terms, counts = np.unique(text, return_counts=True)
+            weights = term_weights(counts, self.idf[terms], len(text) / self.mean_length)
+            heavy = np.argsort(-weights, kind="stable")[:QUERY_TERMS]
+            row[:-1] = weights[heavy].astype(np.float32) @ self.planes[terms[heavy]]
+        rows[:, :-1] /= np.maximum(np.linalg.norm(rows[:, :-1], axis=1, keepdims=True), 1e-9)
+        rows[:, -1] = 1e-3 * ties
+        return rows
+
+
+def _apart(points: np.ndarray) -> tuple[np.ndarray, float]:
+    """A direction that separates two clusters of ``points``, and the middle between them."""
+    centre = points.mean(axis=0)
+    centred = points - centre
+    direction = centred[np.argmax((centred**2).sum(axis=1))]
+    for _ in range(8):
+        direction = centred.T @ (centred @ direction)
+        direction = direction / max(np.linalg.norm(direction), 1e-30)
+    middle = centre @ direction
+    for _ in range(8):
+        side = points @ direction > middle
+        if side.all() or not side.any():
+            break
+        high, low = points[side].mean(axis=0), points[~side].mean(axis=0)
+        direction = (high - low) / max(np.linalg.norm(high - low), 1e-30)
+        middle = (high + low) @ direction / 2
+    return direction, float(middle)
+
+
+class ShardTree:
+    """Shards of about equal size, by repeated splits between clusters of sampled sketches.
+
+    A cluster larger than a shard is split further, one of equal texts by their ties.
+    """
+
+    def __init__(self, points: np.ndarray, sizes: np.ndarray, shards: int):
+        self.directions = np.zeros((shards, points.shape[1]), np.float32)
+        self.bounds = np.zeros(shards)
+        self.below = np.zeros((shards, 2), np.int64)
+        self.used = 0
+        self.root = self._grow(points, sizes, 0, shards)
+
+    def _grow(self, points: np.ndarray, sizes: np.ndarray, first: int, count: int) -> int:
+        """The node over shards ``first`` to ``first + count``; a single shard is its complement."""
+        if count == 1 or len(points) < 2:
+            return ~first
+        direction, middle = _apart(points)
+        along = points @ direction
+        order = np.argsort(along, kind="stable")
+        covered = np.cumsum(sizes[order]) / sizes.sum()
+        least = max(1, count // 8)
+        low = min(max(round(count * sizes[along <= middle].sum() / sizes.sum()), least), count - least)
+        bound = along[order[min(np.searchsorted(covered, low / count), len(order) - 2)]]
+        node, self.used = self.used, self.used + 1
+        self.directions[node], self.bounds[node] = direction, bound
+        left = along <= bound
+        self.below[node] = (
+            self._grow(points[left], sizes[left], first, low),
+            self._grow(points[~left], sizes[~left], first + low, count - low),
+        )
+        return node
+
+    def shard_of(self, points: np.ndarray) -> np.ndarray:
+        at = np.full(len(points), self.root)
+        while (open_rows := np.flatnonzero(at >= 0)).size:
+            nodes = at[open_rows]
+            along = (points[open_rows] * self.directions[nodes]).sum(axis=1)
+            at[open_rows] = self.below[nodes, (along > self.bounds[nodes]).astype(int)]
+        return ~at
+
+
 class ShardIndex:
     """BM25 postings of a shard's documents, by token id."""
 
@@ -38,8 +126,7 @@ class ShardIndex:
         keys = np.repeat(np.arange(len(texts)), lengths) * len(idf) + np.concatenate(texts)
         keys, counts = np.unique(keys, return_counts=True)
         docs, terms = np.divmod(keys, len(idf))
-        norm = K1 * (1 - B + B * lengths / mean_length)
-        weights = idf[terms] * counts * (K1 + 1) / (counts + norm[docs])
+        weights = term_weights(counts, idf[terms], lengths[docs] / mean_length)
         self.terms, self.weights, self.first = terms, weights, np.searchsorted(docs, np.arange(len(texts) + 1))
         order = np.argsort(terms, kind="stable")
         self.docs, self.by_term = docs[order], weights[order]
@@ -147,7 +234,32 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, window: int =
             }
         )
 
-    dealt = texts.withColumn("shard", F.expr(f"pmod(xxhash64(doc_id, ids), {shards})"))
+    def sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
+        sketches = Sketches(idf, mean_length)
+        for batch in in_slices(batches):
+            ids = [np.frombuffer(x.as_buffer(), dtype) for x in batch["ids"]]
+            yield batch, ids, sketches.of(ids, batch["tie"].to_numpy())
+
+    def sampled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, ids, points in sketched(batches):
+            columns = [pa.array([p.tobytes() for p in points], pa.binary()), pa.array([len(x) for x in ids], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["point", "size"])
+
+    if shards == 1:
+        return texts.withColumn("shard", F.lit(0).cast("long")).groupBy("shard").applyInArrow(packed, PIECES)
+
+    tied = texts.withColumn("tie", F.xxhash64("doc_id", "ids") / F.lit(2.0**63))
+    share = SAMPLED * shards / size.docs
+    sample = tied.where(F.abs(F.xxhash64("ids", "doc_id") / F.lit(2.0**63)) < share).mapInArrow(sampled, "point binary, size bigint")
+    chosen = sorted((bytes(r.point), r.size) for r in sample.collect())
+    points = np.frombuffer(b"".join(p for p, _ in chosen), np.float32).reshape(-1, SKETCH + 1)
+    tree = ShardTree(points, np.array([n for _, n in chosen], float), shards)
+
+    def placed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, _, points in sketched(batches):
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(tree.shard_of(points))], ["doc_id", "ids", "shard"])
+
+    dealt = tied.mapInArrow(placed, "doc_id bigint, ids binary, shard bigint")
     return dealt.groupBy("shard").applyInArrow(packed, PIECES)
 
 
