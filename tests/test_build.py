@@ -39,11 +39,19 @@ def test_unknown_layer_fails_before_writing(spark, sf0001, tmp_path):
 
 def test_single_layer(spark, sf0001, tmp_path):
     lake = _lake(spark, tmp_path, "silveronly")
+    build.run_layers(lake, Landing(spark, sf0001), "bronze", AT)
     report = build.run_layers(lake, Landing(spark, sf0001), "silver", AT)
     assert {r["layer"] for r in report.collect()} == {"silver"}
     assert not lake.exists(lake.name("gold", "fato_viagem"))
 
 
+def test_silver_without_bronze_fails(spark, sf0001, tmp_path):
+    lake = _lake(spark, tmp_path, "nobronze")
+    with pytest.raises(RuntimeError, match="mapa_controle_operacional"):
+        build.run_layers(lake, Landing(spark, sf0001), "silver", AT)
+    assert not lake.exists(lake.name("silver", "mapa_controle_operacional"))
+
+
 def test_bronze_retention_drops_old_runs(spark, sf0001, tmp_path):
     lake, landing = _lake(spark, tmp_path, "retention"), Landing(spark, sf0001)
     days = [AT - dt.timedelta(days=d) for d in (10, 9, 8, 7, 0)]
@@ -151,7 +159,7 @@ def test_silver_lookups_from_newest_valid_bronze_run(spark, sf0001, tmp_path):
     expected = lake.table(table).count()
     # A made-up run whose name sorts last but is no run id.
     spark.sql(f"ALTER TABLE {table} ADD PARTITION (run_id = 'tmp')")
-    report = build.run_layers(lake, landing, "silver", AT, lookups_from_bronze=True)
+    report = build.run_layers(lake, landing, "silver", AT)
     counts = {r["table_name"]: r["row_count"] for r in report.collect()}
     assert counts["silver_operators"] == expected > 0
     assert counts["silver_day_types"] == lake.table(lake.name("bronze", "tipo_dia")).count() > 0

@@ -7,36 +7,29 @@ import shutil
 from pyspark.sql import functions as F
 
 from transitstar.functions.keys import surrogate_key
+from transitstar.functions.parsing import lenient_int
 from transitstar.plans import build
 from transitstar.sources.lake import Lake
 from transitstar.sources.landing import Landing
 
 FIRST = dt.datetime(2025, 10, 16, 3, tzinfo=dt.timezone.utc)
 SECOND = dt.datetime(2025, 10, 23, 3, tzinfo=dt.timezone.utc)
-NEW_RUN = "2025-10-20T03-00-00Z"
 
 
 def _second_drop(spark, sf0001, folder):
-    """A copy of the smallest drop with one more register run: one company gone, one made-up company added."""
+    """A copy of the smallest drop with a changed register file: one company gone, one made-up company added."""
     os.makedirs(folder)
     for f in os.listdir(sf0001):
-        if f.endswith(".parquet") and f not in ("operator_snapshots.parquet", "run_folders.parquet"):
+        if f.endswith(".parquet") and f != "raw_lines.parquet":
             shutil.copy(os.path.join(sf0001, f), os.path.join(folder, f))
-    landing = Landing(spark, sf0001)
-    snaps = landing.table("operator_snapshots")
-    latest = snaps.agg(F.max(F.when(F.col("run_id").rlike("^2"), F.col("run_id")))).first()[0]
-    current = snaps.where(F.col("run_id") == latest)
-    dropped = current.where(F.col("tipo_de_dia").isNotNull()).agg(F.min("tipo_de_dia")).first()[0]
-    new_rows = current.where(~F.col("tipo_de_dia").eqNullSafe(dropped)).unionByName(
-        spark.createDataFrame([(latest, "991", "Viação Teste Nova", None, None)], snaps.schema)
-    ).withColumn("run_id", F.lit(NEW_RUN))
-    snaps.unionByName(new_rows).write.parquet(os.path.join(folder, "operator_snapshots.parquet"))
-    folders = landing.table("run_folders")
-    extra = spark.createDataFrame(
-        [("empresa_operadora", NEW_RUN, 1, 1000, True, SECOND)], folders.schema
-    )
-    folders.unionByName(extra).write.parquet(os.path.join(folder, "run_folders.parquet"))
-    return dropped
+    lines = Landing(spark, sf0001).table("raw_lines")
+    register = (F.col("source_file") == "empresa_operadora.csv") & (F.col("line_no") > 1)
+    code = lenient_int(F.split("line", ";")[0])
+    dropped = lines.where(register).agg(F.min(code)).first()[0]
+    kept = lines.where(~(register & code.eqNullSafe(F.lit(dropped))))
+    new = spark.createDataFrame([("empresa_operadora.csv", "empresa_operadora", 9999, "991;Viação Teste Nova")], lines.schema)
+    kept.unionByName(new).write.parquet(os.path.join(folder, "raw_lines.parquet"))
+    return str(dropped)
 
 
 def test_second_load_follows_register_change(spark, sf0001, tmp_path):
@@ -46,8 +39,7 @@ def test_second_load_follows_register_change(spark, sf0001, tmp_path):
     first_codes = {r[0] for r in lake.table(dim_name).select("codigo_empresa").collect()}
 
     second_dir = str(tmp_path / "drop2")
-    dropped = _second_drop(spark, sf0001, second_dir)
-    dropped_code = str(int(dropped.strip().replace(",", ".").split(".")[0]))
+    dropped_code = _second_drop(spark, sf0001, second_dir)
     build.run_layers(lake, Landing(spark, second_dir), "all", SECOND, restore_prior=False)
 
     dim = {r["codigo_empresa"]: r for r in lake.table(dim_name).collect()}

@@ -197,20 +197,16 @@ LAYERS = ("bronze", "silver", "gold")
 
 
 def layer_jobs(lake: Lake, landing: Landing, at: datetime,
-               restore_prior: bool = True, lookups_from_bronze: bool = False) -> dict[str, list[tuple[str, Callable[[], DataFrame]]]]:
+               restore_prior: bool = True) -> dict[str, list[tuple[str, Callable[[], DataFrame]]]]:
     """Jobs of each layer, in run order.
 
-    With ``restore_prior`` the company dimension is merged into the landed
-    prior dimension (``operator_dim_prior``); without it, into the dimension
-    the lake already stores (empty on a first build). With
-    ``lookups_from_bronze`` the silver companies, day types and interruption
-    codes are built from their newest valid bronze runs, otherwise from the
-    landed tables.
+    Silver jobs read the newest valid bronze run of their dataset and fail if
+    there is none. With ``restore_prior`` the company dimension is merged into
+    the landed prior dimension (``operator_dim_prior``); without it, into the
+    dimension the lake already stores (empty on a first build).
     """
-    def lookup(table: str, dataset: str, shape: Callable, landed: Callable) -> Callable[[], DataFrame]:
-        if lookups_from_bronze:
-            return lambda: _silver(lake, table, shape(_plain_names(_newest_run(lake, dataset))))
-        return lambda: landed(lake, landing)
+    def lookup(table: str, dataset: str, shape: Callable) -> Callable[[], DataFrame]:
+        return lambda: _silver(lake, table, shape(_plain_names(_newest_run(lake, dataset))))
 
     prior = landing.table("operator_dim_prior") if restore_prior else None
     return {
@@ -221,13 +217,10 @@ def layer_jobs(lake: Lake, landing: Landing, at: datetime,
             ("bronze_interruption_ingest", lambda: bronze_lookup(lake, landing, INTERRUPTION_DATASET, at)),
         ],
         "silver": [
-            ("silver_trips", lambda: publish_silver_trips(lake, _newest_trips(lake, landing))),
-            ("silver_operators", lookup(OPERATOR_DATASET, OPERATOR_DATASET, model.silver_operators,
-                                        publish_silver_operators)),
-            ("silver_day_types", lookup(DAY_TYPE_DATASET, DAY_TYPE_DATASET, model.silver_day_types,
-                                        publish_silver_day_types)),
-            ("silver_interruptions", lookup("interrupcao_viagem", INTERRUPTION_DATASET, model.silver_interruptions,
-                                            publish_silver_interruptions)),
+            ("silver_trips", lambda: publish_silver_trips(lake, _newest_run(lake, TRIP_DATASET))),
+            ("silver_operators", lookup(OPERATOR_DATASET, OPERATOR_DATASET, model.silver_operators)),
+            ("silver_day_types", lookup(DAY_TYPE_DATASET, DAY_TYPE_DATASET, model.silver_day_types)),
+            ("silver_interruptions", lookup("interrupcao_viagem", INTERRUPTION_DATASET, model.silver_interruptions)),
         ],
         "gold": [
             ("calendar_dimension", lambda: publish_calendar(lake, at)),
@@ -238,7 +231,9 @@ def layer_jobs(lake: Lake, landing: Landing, at: datetime,
 
 
 def _newest_run(lake: Lake, dataset: str) -> DataFrame:
-    """Rows of the newest bronze run with a valid id, found in the partition list."""
+    """Rows of the newest bronze run with a valid id, found in the partition list; raises when there is none."""
+    if not lake.exists(lake.name("bronze", dataset)):
+        raise RuntimeError(f"no bronze run for dataset {dataset!r}")
     return read_run(lake, dataset, latest_run_id(stored_runs(lake, dataset, dataset), dataset))
 
 
@@ -251,25 +246,19 @@ def _plain_names(rows: DataFrame) -> DataFrame:
     return rows.select(*[F.coalesce(*names).alias(plain) for plain, names in spellings.items()])
 
 
-def _newest_trips(lake: Lake, landing: Landing) -> DataFrame:
-    """The newest bronze trip run when bronze has the table, else the landed trip log."""
-    return _newest_run(lake, TRIP_DATASET) if lake.exists(lake.name("bronze", TRIP_DATASET)) else landing.trip_log()
-
-
 def run_layers(lake: Lake, landing: Landing, layer: str = "all", at: datetime = RUN_INSTANT,
-               restore_prior: bool = True, lookups_from_bronze: bool = False) -> DataFrame:
+               restore_prior: bool = True) -> DataFrame:
     """Run the chosen layer (or all, in order) and report the rows each table received.
 
     ``layer`` is ``bronze``, ``silver``, ``gold`` or ``all`` (case ignored);
     anything else fails before any write. The first failing job stops the
     build; tables already written stay. ``restore_prior`` chooses the company
-    dimension's merge target and ``lookups_from_bronze`` the source of the
-    silver lookup tables (see :func:`layer_jobs`).
+    dimension's merge target (see :func:`layer_jobs`).
     """
     chosen = (layer or "all").strip().lower()
     if chosen != "all" and chosen not in LAYERS:
         raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS + ('all',)}")
-    jobs = layer_jobs(lake, landing, at, restore_prior, lookups_from_bronze)
+    jobs = layer_jobs(lake, landing, at, restore_prior)
     counts = []
     for name in LAYERS:
         if chosen not in ("all", name):

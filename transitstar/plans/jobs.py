@@ -209,17 +209,27 @@ SELECT 'gold_mobilidade.dim_empresa' AS table_name, 'sk_empresa' AS column_name,
 
 _DATA_LINES = "(SELECT count(*) FROM raw_lines WHERE dataset = '{d}' AND line_no > 1 AND NOT regexp_matches(line, '^\\s*$'))"
 
+# Company codes and names of the landed CSV lines, each file's fields in the order of its own header.
+_REGISTER_LINES = """(
+  SELECT fields[list_position(names, 'tipo_de_dia')] AS tipo_de_dia, fields[list_position(names, 'descricao')] AS descricao
+  FROM (SELECT source_file, [NULLIF(replace(regexp_replace(f, ';$', ''), '"', ''), '')
+                             for f in regexp_extract_all(line, '(?:[^;"]|"[^"]*")*(?:;|$)')] AS fields
+        FROM raw_lines WHERE dataset = 'empresa_operadora' AND line_no > 1 AND NOT regexp_matches(line, '^\\s*$'))
+  JOIN (SELECT source_file, [regexp_replace(lower(trim(replace(replace(n, chr(65279), ''), chr(160), ' '))), '\\s+', '_', 'g')
+                             for n in string_split(line, ';')] AS names
+        FROM raw_lines WHERE dataset = 'empresa_operadora' AND line_no = 1) USING (source_file))"""
+
 LAYERED_BUILD_SQL = f"""
-WITH {sql.operator_dimension_ctes()}
+WITH {sql.operator_dimension_ctes(register=_REGISTER_LINES)}
 SELECT * FROM (VALUES
   ('bronze', 'bronze_trip_ingest', (SELECT count(*) FROM trip_log)),
   ('bronze', 'bronze_operator_ingest', {_DATA_LINES.format(d='empresa_operadora')}),
   ('bronze', 'bronze_day_type_ingest', {_DATA_LINES.format(d='tipo_dia')}),
   ('bronze', 'bronze_interruption_ingest', {_DATA_LINES.format(d='codigo_interrupcao_viagem')}),
   ('silver', 'silver_trips', (SELECT count(*) FROM trip_log)),
-  ('silver', 'silver_operators', (SELECT count(*) FROM operator_snapshots WHERE run_id = (SELECT run_id FROM latest_run))),
-  ('silver', 'silver_day_types', (SELECT count(*) FROM day_types)),
-  ('silver', 'silver_interruptions', (SELECT count(*) FROM interruption_codes)),
+  ('silver', 'silver_operators', {_DATA_LINES.format(d='empresa_operadora')}),
+  ('silver', 'silver_day_types', {_DATA_LINES.format(d='tipo_dia')}),
+  ('silver', 'silver_interruptions', {_DATA_LINES.format(d='codigo_interrupcao_viagem')}),
   ('gold', 'calendar_dimension', 14976),
   ('gold', 'operator_dimension', (SELECT count(*) FROM dim)),
   ('gold', 'trip_fact', (SELECT count(*) FROM trip_log))

@@ -121,15 +121,15 @@ def xxh64_cte(source: str, col: str = "code", name: str = "hashed") -> str:
     return ",\n".join(steps)
 
 
-def operator_dimension_ctes(sync: bool = True, stamp: str = "TIMESTAMPTZ '2025-10-16 03:00:00+00'") -> str:
-    """SQL CTEs ``latest_run``, ``src`` and ``dim`` (the merged company dimension)."""
+def operator_dimension_ctes(sync: bool = True, stamp: str = "TIMESTAMPTZ '2025-10-16 03:00:00+00'",
+                            register: str = "operator_snapshots WHERE run_id = (SELECT run_id FROM latest_run)") -> str:
+    """SQL CTEs ``latest_run``, ``src`` and ``dim`` (the company rows of ``register`` merged into the dimension)."""
     code = lenient_int("tipo_de_dia")
     merged_cols = "sk_empresa, codigo_empresa, nome_empresa, _data_processamento"
     ctes = [
         "latest_run AS (SELECT run_id FROM run_folders WHERE dataset = 'empresa_operadora' "
         f"AND has_success_marker AND {run_ts('run_id')} IS NOT NULL ORDER BY run_id DESC LIMIT 1)",
-        f"src_rows AS (SELECT CAST({code} AS VARCHAR) AS code, descricao FROM operator_snapshots "
-        "WHERE run_id = (SELECT run_id FROM latest_run))",
+        f"src_rows AS (SELECT CAST({code} AS VARCHAR) AS code, descricao FROM {register})",
         "src_codes AS (SELECT code, min(descricao) AS nome FROM src_rows GROUP BY code)",
         xxh64_cte("src_codes", "code", "h"),
         "src AS (SELECT CASE WHEN s.code IS NULL THEN 42 ELSE h.sk END AS sk_empresa, s.code AS codigo_empresa, "
