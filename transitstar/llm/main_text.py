@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -38,6 +39,8 @@ AROUND_NAMES = re.compile(
     r"|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
     re.I,
 )
+#: Class names that tell how a page is laid out, such as has-sidebar.
+LAYOUT_NAMES = re.compile(r"(?<!\S)(?:\S+[_-])?(?:has|with|without|no)[_-]\S+", re.I)
 #: Elements inside a line of text; all others end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small"
@@ -48,7 +51,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<silent>" + "|".join(SILENT) + r")\b[^>]*>.*?(?:</(?P=silent)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?P<silent>" + "|".join(SILENT) + r")\b"
+    r"(?:(?:[^>]*?(?:[\s\"']|\s[\w-]+))?/>|[^>]*>.*?(?:</(?P=silent)\s*>|\Z))"
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
     re.I | re.S,
 )
@@ -74,7 +78,12 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     text: list[str] = []
     linked = 0
-    stack: list[tuple[str, bool, bool]] = []
+    # Open elements: name, number of its mark as surroundings or None, and whether it is an article.
+    stack: list[tuple[str, int | None, bool]] = []
+    marks: list[str] = []
+    within_marks: list[set[int]] = []
+    wrappers: set[int] = set()
+    article_seen = False
 
     def close() -> None:
         nonlocal linked
@@ -82,8 +91,9 @@ def blocks(page: str) -> list[Block]:
         if joined:
             names = {name for name, _, _ in stack}
             found.append(
-                Block(joined, linked, any(x for _, x, _ in stack), any(x for _, _, x in stack), bool(names & {"h1", "h2", "h3", "h4", "h5", "h6"}))
+                Block(joined, linked, False, any(x for _, _, x in stack), bool(names & {"h1", "h2", "h3", "h4", "h5", "h6"}))
             )
+            within_marks.append({mark for _, mark, _ in stack if mark is not None})
         text.clear()
         linked = 0
 
@@ -117,11 +127,27 @@ def blocks(page: str) -> list[Block]:
             if name in CLOSED_BY_NEXT and stack and stack[-1][0] == name:
                 stack.pop()
             within = any(x for _, _, x in stack)
-            named = any(AROUND_NAMES.search("".join(x)) for x in NAMED.findall(tag["rest"]))
+            named = any(AROUND_NAMES.search(LAYOUT_NAMES.sub("", "".join(x))) for x in NAMED.findall(tag["rest"]))
             around = named and name not in ("html", "body", "article", "main") or name in AROUND and not (name == "header" and within)
-            stack.append((name, around, name in ("article", "main")))
+            article = name in ("article", "main")
+            if article and not article_seen:
+                # What holds the first article is a wrapper of the page, unless its element says otherwise.
+                article_seen = True
+                wrappers.update(mark for _, mark, _ in stack if mark is not None and (marks[mark] == "form" or marks[mark] not in AROUND))
+            stack.append((name, len(marks) if around else None, article))
+            if around:
+                marks.append(name)
     add(page[at:])
     close()
+    # So is a form that holds most of the text outside other surroundings.
+    forms = {mark for mark, name in enumerate(marks) if name == "form"}
+    outside = [(len(b.text), m & forms) for b, m in zip(found, within_marks, strict=True) if not m - forms - wrappers]
+    held, total = Counter(), sum(n for n, _ in outside)
+    for length, inside in outside:
+        held.update(dict.fromkeys(inside, length))
+    wrappers.update(form for form, length in held.items() if 2 * length > total)
+    for block, inside in zip(found, within_marks, strict=True):
+        block.around = bool(inside - wrappers)
     return found
 
 
