@@ -1,9 +1,9 @@
 """Nearest vectors by inner product, with multiprobe locality-sensitive hashing.
 
-Vectors are dealt into shards of bounded size. Each shard hashes its vectors into
+Vectors are dealt into shards of bounded size and similar lengths. Each shard hashes its vectors into
 several tables of buckets by p-stable projections. A query visits, in each table, its own
 bucket and then perturbed ones, those first whose edges lie nearest to the query's
-projections, until the wanted share of the success probability is covered. The tables'
+projections, until the wanted share of the success probability is covered and enough vectors are met. The tables'
 candidates are merged and ranked by their exact inner products; the shards' answers are
 merged last.
 """
@@ -11,11 +11,13 @@ merged last.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitstar.llm.scratch import stored
@@ -62,23 +64,32 @@ class HashTables:
         rest = np.zeros(len(vectors)) if query else np.sqrt(np.maximum(self.radius**2 - (vectors**2).sum(axis=1), 0))
         return np.column_stack([vectors, rest]) @ self.planes + self.shifts[:, None]
 
-    def candidates(self, queries: np.ndarray, count: int) -> np.ndarray:
-        """Which of ``count`` vectors each query meets in the buckets that it visits."""
-        size = WIDTH * self.radius
+    def candidates(self, queries: np.ndarray, count: int, least: int) -> np.ndarray:
+        """Which of ``count`` vectors each query meets in the buckets that it visits: ``least`` or more, or all."""
         lengths = np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-300)
         spots = self._project(queries / lengths * self.radius, query=True)
-        met = np.zeros((len(queries), count), bool)
-        limit = -2 * math.log(LEAST_LIKELY) * (REACH * self.radius) ** 2
+        limit = -2 * math.log(LEAST_LIKELY) * REACH**2
+        met = self._met(spots, count, limit)
+        short = np.flatnonzero(met.sum(axis=1) < min(least, count))
+        while short.size:
+            limit *= 1.5
+            met[short] = self._met(spots[:, short], count, limit)
+            short = short[met[short].sum(axis=1) < min(least, count)]
+        return met
+
+    def _met(self, spots: np.ndarray, count: int, limit: float) -> np.ndarray:
+        """Which vectors lie in buckets up to that squared distance, in radii."""
+        met = np.zeros((spots.shape[1], count), bool)
         for spot, (slabs, picks, order, sizes) in zip(spots, self.buckets, strict=True):
             # A bucket is a slab of each projection; its distance adds up from theirs.
-            low = slabs * size - spot[:, :, None]
-            away = np.maximum(np.maximum(low, -low - size), 0) ** 2
-            near = away.reshape(len(queries), -1).astype(np.float32) @ picks.T <= limit
+            low = slabs * WIDTH - spot[:, :, None] / self.radius
+            away = np.maximum(np.maximum(low, -low - WIDTH), 0) ** 2
+            near = away.reshape(len(spot), -1).astype(np.float32) @ picks.T <= limit
             met[:, order] |= np.repeat(near, sizes, axis=1)
         return met
 
 
-def _nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, top: int, radius: float) -> Iterator[tuple]:
+def _nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, top: int) -> Iterator[tuple]:
     """Each query's best candidates in one shard.
 
     Of equal vectors only the smallest ids can be among the nearest, so each
@@ -89,7 +100,8 @@ def _nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, querie
     _, first, member = np.unique(vectors.view(f"V{8 * vectors.shape[1]}").ravel(), return_index=True, return_inverse=True)
     grouped, starts = np.argsort(member, kind="stable"), np.cumsum([0, *np.bincount(member)])
     distinct = vectors[first]
-    met = HashTables(distinct, radius).candidates(queries, len(distinct))
+    radius = max(np.linalg.norm(distinct, axis=1).max(), 1e-300)
+    met = HashTables(distinct, radius).candidates(queries, len(distinct), top + 1)
     rough = np.where(met, queries @ distinct.T, -np.inf)
     take = min(top + 1, rough.shape[1])
     least = -np.partition(-rough, take - 1, axis=1)[:, take - 1]
@@ -125,29 +137,38 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, top: int = 20) -> Da
 
     index = stored(usable(vectors), "vectors")
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
-    sizes = index.groupBy(F.size("embedding").alias("dims")).agg(F.count("*").alias("n"), F.max(norm).alias("radius"))
-    shape = sizes.orderBy(F.desc("n"), "dims").first()
-    if shape is None:
+    # Lengths within a factor of two share a band; those about 1 do.
+    band = F.coalesce(F.floor(F.log2(norm) + 0.5), F.lit(-2000))
+    sizes = index.groupBy(F.size("embedding").alias("dims"), band.alias("band")).count().collect()
+    if not sizes:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    asked = usable(queries).where(F.size("embedding") == shape.dims)
-    shards = math.ceil(shape.n / SHARD_ROWS)
+    rows = Counter()
+    for r in sizes:
+        rows[r.dims] += r["count"]
+    dims = min(rows, key=lambda d: (-rows[d], d))
+    asked = usable(queries).where(F.size("embedding") == dims)
+    parts = {r.band: math.ceil(r["count"] / SHARD_ROWS) for r in sizes if r.dims == dims}
+    firsts = dict(zip(parts, accumulate(parts.values(), initial=0)))
+    shards = sum(parts.values())
+    of_band = lambda values: F.create_map(*[F.lit(x) for pair in values.items() for x in pair])[band]
+    shard = of_band(firsts) + F.pmod(F.xxhash64("vec_id"), of_band(parts))
     groups = math.ceil(asked.count() / QUERY_ROWS) or 1
 
-    def dealt(df: DataFrame, key: str, parts: int, prefix: str) -> DataFrame:
-        keyed = df.withColumn(key, F.expr(f"pmod(xxhash64(vec_id), {parts})"))
+    def dealt(df: DataFrame, key: str, number: Column, prefix: str) -> DataFrame:
+        keyed = df.withColumn(key, number)
         return keyed.groupBy(key).agg(F.collect_list("vec_id").alias(f"{prefix}ids"), F.collect_list("embedding").alias(prefix))
 
-    blocks = dealt(index.where(F.size("embedding") == shape.dims), "shard", shards, "v")
+    blocks = dealt(index.where(F.size("embedding") == dims), "shard", shard, "v")
     blocks = blocks.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    pairs = blocks.join(dealt(asked, "part", groups, "q"), "part").repartition(shards * groups, "shard", "part")
+    pairs = blocks.join(dealt(asked, "part", F.pmod(F.xxhash64("vec_id"), F.lit(groups)), "q"), "part").repartition(shards * groups, "shard", "part")
 
     def searched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1)
                 ids, query_ids = (np.asarray(row[c].flatten(), np.int64) for c in ("vids", "qids"))
-                data, asked = (np.asarray(row[c].flatten().flatten(), np.float64).reshape(-1, shape.dims) for c in ("v", "q"))
-                found = list(_nearest(ids, data, query_ids, asked, top, shape.radius))
+                data, asked = (np.asarray(row[c].flatten().flatten(), np.float64).reshape(-1, dims) for c in ("v", "q"))
+                found = list(_nearest(ids, data, query_ids, asked, top))
                 if found:
                     columns = [np.concatenate(x) for x in zip(*found, strict=True)]
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["query_id", "vec_id", "score"])
