@@ -3,7 +3,7 @@
 import pytest
 
 from compare import diff, duck
-from transitstar.plans import headers, history, jobs, profiling, reports, storage, vehicles
+from transitstar.plans import corrections, demand, headers, history, jobs, profiling, reports, storage, vehicles
 
 CASES = [
     ("bronze_trip_ingest", jobs.bronze_trip_ingest, jobs.BRONZE_TRIP_INGEST_SQL),
@@ -68,6 +68,10 @@ CASES = [
     ("vehicle_daily_shifts", vehicles.vehicle_daily_shifts, vehicles.VEHICLE_DAILY_SHIFTS_SQL),
     ("vehicle_trip_overlaps", vehicles.vehicle_trip_overlaps, vehicles.VEHICLE_TRIP_OVERLAPS_SQL),
     ("headway_per_line_day", vehicles.headway_per_line_day, vehicles.HEADWAY_PER_LINE_DAY_SQL),
+    ("trip_operator_as_of", history.trip_operator_as_of, history.TRIP_OPERATOR_AS_OF_SQL),
+    ("peak_vehicles_in_service", vehicles.peak_vehicles_in_service, vehicles.PEAK_VEHICLES_IN_SERVICE_SQL),
+    ("current_trips", corrections.current_trips, corrections.CURRENT_TRIPS_SQL),
+    ("operator_service_drops", demand.operator_service_drops, demand.OPERATOR_SERVICE_DROPS_SQL),
     ("operator_snapshot_diff", history.operator_snapshot_diff, history.OPERATOR_SNAPSHOT_DIFF_SQL),
     ("operator_name_history", history.operator_name_history, history.OPERATOR_NAME_HISTORY_SQL),
     ("operator_code_conflicts", history.operator_code_conflicts, history.OPERATOR_CODE_CONFLICTS_SQL),
