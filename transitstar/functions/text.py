@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,17 +53,42 @@ def has_replacement_char(c: Column | str) -> Column:
     return F.coalesce(F.instr(_col(c), REPLACEMENT_CHAR) > 0, F.lit(False))
 
 
+# A quoted field may hold separators and doubled quotes. The loops never give back what they took, so one
+# pass over the line is enough however many quotes it has.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+
+
 def split_outside_quotes(c: Column | str, sep: str = ";") -> Column:
-    """Split a delimited line on ``sep`` where it is not inside double quotes.
+    """Split a delimited line at each ``sep`` (one character) that is not inside a quoted field.
 
-    Returns an array of raw fields, trailing empty fields included.
+    Returns an array of raw fields, trailing empty fields included. A field is quoted if double quotes enclose all of it;
+    any other double quote is an ordinary character.
     """
     s = re.escape(sep)
-    return F.split(_col(c), rf'{s}(?=(?:[^"]*"[^"]*")*[^"]*\z)', -1)
+    field = rf"{s}({_QUOTED}(?={s}|\z)|[^{s}]*+)"
+    return F.regexp_extract_all(F.concat(F.lit(sep), _col(c)), F.lit(field), 1)
 
 
 def unquote_field(c: Column | str) -> Column:
     """Drop the enclosing double quotes of a quoted field (``""`` becomes ``"``)."""
     c = _col(c)
-    inner = F.regexp_replace(F.regexp_extract(c, r'^"(.*)"\z', 1), '""', '"')
-    return F.when(c.rlike(r'^"(.*)"\z'), inner).otherwise(c)
+    inner = F.replace(F.substring(c, F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))
+    return F.when(c.rlike(rf"^{_QUOTED}\z"), inner).otherwise(c)
+
+
+def _accented() -> dict[str, str]:
+    """Accented Latin letters (U+00C0 to U+017F) that are a plain letter and marks, with that letter."""
+    found = {}
+    for letter in map(chr, range(0xC0, 0x180)):
+        plain = unicodedata.normalize("NFD", letter)[0]
+        if plain != letter:
+            found[letter] = plain
+    return found
+
+
+ACCENTED_LETTERS = _accented()
+
+
+def without_accents(c: Column | str) -> Column:
+    """The text with accented Latin letters as plain ones."""
+    return F.translate(_col(c), "".join(ACCENTED_LETTERS), "".join(ACCENTED_LETTERS.values()))

@@ -255,7 +255,7 @@ def run_layers(lake: Lake, landing: Landing, layer: str = "all", at: datetime =
     build; tables already written stay. ``restore_prior`` chooses the company
     dimension's merge target (see :func:`layer_jobs`).
     """
-    chosen = (layer or "all").strip().lower()
+    chosen = layer.strip().lower()
     if chosen != "all" and chosen not in LAYERS:
         raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS + ('all',)}")
     jobs = layer_jobs(lake, landing, at, restore_prior)

@@ -1,9 +1,4 @@
-"""Text reports: company-name variants and occurrence-reason categories.
-
-Both work by computing a key per text with Spark expressions and grouping
-on it, so similar texts meet in one group without comparing every text
-with every other.
-"""
+"""Text reports: company-name variants and occurrence-reason categories."""
 
 from __future__ import annotations
 
@@ -11,63 +6,109 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitstar.functions.parsing import lenient_int, run_ts
-from transitstar.functions.text import normalize_reason
+from transitstar.functions.text import has_replacement_char, normalize_reason, without_accents
 from transitstar.operators.ingest import parse_records
+from transitstar.operators.similarity import near_texts, nearest_text
 from transitstar.plans.model import OPERATOR_DATASET
+from transitstar.sources.lake import shared_dir
 from transitstar.sources.landing import Landing
 
-# Legal-form and branch suffixes that do not change which company a name means.
-NAME_SUFFIXES = r"(?U)\s*(\(filial\)|\(matriz\)|ltda\.?|s/a|s\.a\.|eireli|epp|me)\s*\z"
+# Legal forms and branches written after a name, which do not change which company it means.
+NAME_SUFFIXES = r"(?:[\s;,-]*(?:\(filial\)|\(matriz\)|\bunidade \p{L}+|\bgaragem \d+|\bltda\.?|\bs/a|\bs\.a\.|\beireli|\bepp|\bme))+\z"
+# Share of the rows of unregistered names that a spelling must have for others to be matched with it.
+COMMON_SHARE = 0.001
 
 
 def name_key(c: Column) -> Column:
-    """Matching key of a company name.
+    """A company name without what doesn't tell companies apart: case, accents, spacing and suffixes."""
+    folded = normalize_reason(F.regexp_replace(c, "\u00a0", " "))
+    return F.trim(F.regexp_replace(without_accents(folded), NAME_SUFFIXES, ""))
 
-    Lower case, trimmed (U+00A0 counts as space), inner spaces collapsed,
-    legal-form suffixes dropped, and every non-ASCII letter or U+FFFD
-    replaced by ``?``, so an accented letter and the replacement character a
-    wrong encoding left in its place give the same key.
-    """
-    c = F.regexp_replace(c, "\u00a0", " ")
-    c = F.lower(normalize_reason(c))
-    c = F.regexp_replace(c, NAME_SUFFIXES, "")
-    c = F.regexp_replace(c, NAME_SUFFIXES, "")
-    c = F.regexp_replace(c, r"[^\x00-\x7f]", "?")
-    return F.trim(c)
 
+def masked_key(c: Column) -> Column:
+    """:func:`name_key`, but with ``?`` for each letter that a wrong encoding would have replaced by U+FFFD."""
+    folded = normalize_reason(F.regexp_replace(c, "\u00a0", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(folded, NAME_SUFFIXES, ""), r"[^\x00-\x7f]", "?"))
 
-def operator_name_fuzzy_match(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Company-name spellings that share a matching key across register runs and landed files.
 
-    One row per key and spelling, for keys with two or more spellings:
-    where it was seen (``register`` runs or the landed ``file``), the integer
-    codes it came with, the first and last run, and its rows.
+def company_spellings(landing: Landing) -> DataFrame:
+    """Every spelling of a company name by ``source``: register runs, landed register files and inspectors' reports.
+
+    With the integer codes it came with, its first and last register run and its rows.
     """
-    landing = Landing(spark, landing_dir)
-    register = landing.table("operator_snapshots").withColumn("run_ts", run_ts(F.col("run_id"))).select(
-        F.lit("register").alias("source"),
-        F.when(F.col("run_ts").isNotNull(), F.col("run_id")).alias("run_id"),
-        F.col("tipo_de_dia"),
-        F.col("descricao").alias("nome"),
+    none = F.lit(None).cast("string")
+    register = landing.table("operator_snapshots").select(
+        F.lit("register").alias("source"), F.when(run_ts(F.col("run_id")).isNotNull(), F.col("run_id")).alias("run_id"),
+        "tipo_de_dia", F.col("descricao").alias("nome"),
     )
     lines = landing.table("raw_lines").where(F.col("dataset") == OPERATOR_DATASET)
-    files = parse_records(lines).select(
-        F.lit("file").alias("source"),
-        F.lit(None).cast("string").alias("run_id"),
-        F.col("tipo_de_dia"),
-        F.col("descricao").alias("nome"),
-    )
-    names = register.unionByName(files).where(F.col("nome").isNotNull()).withColumn("name_key", name_key(F.col("nome")))
-    names = names.where(F.col("name_key") != "")
-    spellings = names.groupBy("name_key", "nome", "source").agg(
+    files = parse_records(lines).select(F.lit("file"), none, "tipo_de_dia", "descricao")
+    reports = landing.table("occurrence_reports").select(F.lit("report"), none, none, "empresa_informada")
+    return register.union(files).union(reports).where("nome is not null").groupBy("nome", "source").agg(
         F.sort_array(F.collect_set(lenient_int(F.col("tipo_de_dia")))).alias("codes"),
         F.min("run_id").alias("first_run"),
         F.max("run_id").alias("last_run"),
         F.count(F.lit(1)).alias("rows"),
     )
-    variants = names.groupBy("name_key").agg(F.countDistinct("nome").alias("variants"))
-    return spellings.join(variants.where(F.col("variants") >= 2), "name_key").select(
-        "name_key", "nome", "source", "codes", "first_run", "last_run", "rows", "variants"
+
+
+def _matched(names: DataFrame, references: DataFrame) -> DataFrame:
+    """``nome`` and the ``name_key`` of the nearest reference; names with damaged letters are compared without them."""
+    plain, damaged = names.where(~F.col("damaged")), names.where("damaged")
+    near = nearest_text(plain.select(F.col("key").alias("text")), references.select(F.col("key").alias("text")))
+    found = plain.join(near, plain["key"] == near["text"]).select("nome", F.col("reference").alias("name_key"))
+    near = nearest_text(damaged.select(F.col("masked").alias("text")), references.select(F.col("masked").alias("text")))
+    keys = references.groupBy(F.col("masked").alias("reference")).agg(F.min("key").alias("name_key"))
+    return found.union(damaged.join(near.join(keys, "reference"), damaged["masked"] == F.col("text")).select("nome", "name_key"))
+
+
+def company_groups(spellings: DataFrame) -> DataFrame:
+    """``nome`` and ``name_key`` of every spelling: equal keys mean one company.
+
+    Spellings are compared with a limited number of reference names, not with each other, so a company that is spelled in
+    very many ways costs no more for each. First, those are the names of the register. What is like none of them is
+    compared with the names that are common among the rest, such as those of companies that never registered. Names
+    without a letter (``?``, empty) have no key.
+    """
+    shared_dir(spellings.sparkSession)
+    names = spellings.groupBy("nome").agg(F.sum("rows").alias("rows"), F.max(F.col("source") != "report").alias("registered"))
+    names = names.select(
+        "nome", "rows", "registered", name_key(F.col("nome")).alias("key"), masked_key(F.col("nome")).alias("masked"),
+        has_replacement_char("nome").alias("damaged"),
+    ).checkpoint()
+    lettered = names.where(F.col("key").rlike(r"\p{L}"))
+    own = lettered.where("registered").select("nome", F.col("key").alias("name_key"))
+    found = own.union(_matched(lettered.where(~F.col("registered")), lettered.where("registered"))).checkpoint()
+
+    others = lettered.join(found, "nome", "left_anti").checkpoint()
+    least = max(2, COMMON_SHARE * (others.agg(F.sum("rows")).first()[0] or 0))
+    common = others.groupBy("key").agg(F.sum("rows").alias("n"), F.min("masked").alias("masked")).where(F.col("n") >= least)
+    texts = common.select(F.col("key").alias("text"))
+    size = common.select("key", "n")
+    rivals = near_texts(texts, texts).where("distance > 0")
+    rivals = rivals.join(size.toDF("text", "own"), "text").join(size.toDF("reference", "other"), "reference")
+    minor = rivals.where("other > own or other = own and reference < text").select(F.col("text").alias("key"))
+    found = found.union(_matched(others, common.join(minor, "key", "left_anti")))
+    return names.select("nome", "key").join(found, "nome", "left").select(
+        "nome", F.coalesce("name_key", F.when(F.col("key").rlike(r"\p{L}"), F.col("key"))).alias("name_key")
+    )
+
+
+def operator_name_fuzzy_match(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Spellings of company names that mean the same company, in register runs, landed files and inspectors' reports.
+
+    Case, accents, spacing, suffixes, damaged letters and a few typing errors don't matter. One row per company and spelling, for
+    companies with two or more: where it was seen, the codes it came with, its first and last register run, its
+    rows, and all codes that the company's spellings came with (``company_codes``).
+    """
+    spellings = company_spellings(Landing(spark, landing_dir))
+    grouped = spellings.join(company_groups(spellings).where("name_key is not null"), "nome")
+    companies = grouped.groupBy("name_key").agg(
+        F.countDistinct("nome").alias("variants"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("codes")))).alias("company_codes"),
+    )
+    return grouped.join(companies.where("variants >= 2"), "name_key").select(
+        "name_key", "nome", "source", "codes", "first_run", "last_run", "rows", "variants", "company_codes"
     )
 
 
