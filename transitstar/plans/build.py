@@ -141,8 +141,8 @@ def publish_operator_dimension(lake: Lake, prior: DataFrame | None, at: datetime
 
     The stored dimension is created empty when absent. ``prior``, when given,
     is the dimension as an earlier build left it and is the merge target;
-    otherwise the stored table is, and the merged rows are checkpointed before
-    the table is replaced, since they are computed from it.
+    otherwise the stored table is. A failed merge leaves the stored dimension as it was, and readers
+    get either the rows before the merge or those after it.
     """
     name = lake.name("gold", "dim_empresa")
     source = model.operator_source(lake.table(lake.name("silver", OPERATOR_DATASET)))
@@ -150,7 +150,7 @@ def publish_operator_dimension(lake: Lake, prior: DataFrame | None, at: datetime
     target = lake.table(name) if prior is None else prior
     # The stored job checks that no code has two source rows, as a MERGE would.
     merged = model.merge_operators(target, source, at, sync, validate_source=True)
-    return lake.publish(merged, name, cut_lineage=prior is None)
+    return lake.publish(merged, name)
 
 
 def publish_trip_fact(lake: Lake, at: datetime = RUN_INSTANT) -> DataFrame:

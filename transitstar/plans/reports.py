@@ -28,9 +28,10 @@ from transitstar.functions.parsing import (
 from transitstar.functions.text import normalize_reason
 from transitstar.operators.calendar import calendar_attributes, date_spine
 from transitstar.operators.joins import lookup_join
-from transitstar.plans import model
+from transitstar.plans import jobs, model
 from transitstar.plans import sql_fragments as sql
 from transitstar.plans.model import RUN_INSTANT, UNKNOWN_SK
+from transitstar.sources.lake import Lake
 from transitstar.sources.landing import Landing
 
 TOP_LINES = 10
@@ -169,35 +170,32 @@ def validation_reasons(trips: DataFrame) -> DataFrame:
     return trips.withColumn("reasons", F.array_sort(F.filter(found, lambda r: r.isNotNull())))
 
 
-def trip_row_validation(spark: SparkSession, landing_dir: str) -> DataFrame:
+def trip_row_validation(spark: SparkSession, landing_dir: str, lake: Lake | None = None) -> DataFrame:
     """Split trip rows into validated and quarantined tables; return the quarantined rows' reasons.
 
     Every failing row is stored with all its columns and reasons; every
-    passing row goes to the validated table. Both tables together hold
-    exactly the input rows.
+    passing row goes to the validated table, with no reasons. Both tables together hold
+    exactly the input rows, which are checked and written in one pass.
     """
-    from transitstar.sources.lake import Lake
-
+    lake = lake or Lake.fresh(spark)
     _, _, trips = _keyed(spark, landing_dir)
-    checked = validation_reasons(trips)
-    lake = Lake.fresh(spark)
-    quarantine = lake.publish(
-        checked.where(F.size("reasons") > 0), lake.name("silver", "mapa_controle_operacional_quarentena")
-    )
-    lake.publish(
-        checked.where(F.size("reasons") == 0).drop("reasons"),
-        lake.name("silver", "mapa_controle_operacional_validado"),
-    )
-    return quarantine.select("source_file", "line_no", "reasons")
+    checked = validation_reasons(trips).withColumn("passed", F.size("reasons") == 0)
+    quarantine = lake.name("silver", "mapa_controle_operacional_quarentena")
+    lake.publish_split(checked, "passed", lake.name("silver", "mapa_controle_operacional_validado"), quarantine)
+    return lake.table(quarantine).select("source_file", "line_no", "reasons")
 
 
-def row_count_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Row counts from the landed trip log through silver to the fact, with rows that lost information."""
-    landing = Landing(spark, landing_dir)
-    trips = landing.trip_log()
-    dim = model.operator_dimension(landing, RUN_INSTANT)
-    silver = model.silver_trips(trips)
-    fact = model.trip_fact(silver, dim, RUN_INSTANT)
+def row_count_reconciliation(spark: SparkSession, landing_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Row counts of the landed trip log, the stored silver trips and the stored fact, with rows that lost information.
+
+    Reads the tables of ``lake``; without one, they are built first.
+    """
+    if lake is None:
+        lake = Lake.fresh(spark)
+        jobs.trip_fact(spark, landing_dir, lake)
+    trips = Landing(spark, landing_dir).trip_log()
+    silver = lake.table(lake.name("silver", model.TRIP_DATASET))
+    fact = lake.table(lake.name("gold", "fato_viagem"))
     per_key = fact.groupBy("sk_data").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("sk_empresa") == UNKNOWN_SK, 1)).alias("unknown")
     )

@@ -1,16 +1,10 @@
 """Catalog tables of the bronze, silver and gold layers.
 
 A :class:`Lake` is a storage root plus the catalog databases that live under
-it. Tables are managed Parquet tables, so the catalog owns their files:
-replacing a table, or dropping a snapshot partition, removes the old files
-through Spark itself. Parquet has no transaction log, so a replace is not
-atomic: readers that arrive while a table is being rewritten can fail, and a
-failed rewrite leaves the table to be rebuilt by rerunning its job (every job
-is idempotent for a given build instant).
-
-Writes that read the table they replace (a dimension merge) must cut the
-lineage first; :meth:`Lake.publish` does so with ``checkpoint()`` into the
-session's checkpoint directory, which on a cluster is shared storage.
+it. A published table's rows lie in a folder of their own for each version, and
+publishing moves the table from one to the next (:meth:`Lake.publish`). Bronze
+tables are managed Parquet tables, so that dropping a snapshot partition removes its
+files through Spark itself.
 """
 
 from __future__ import annotations
@@ -79,6 +73,7 @@ class Lake:
         self.root = root.rstrip("/")
         self.databases = dict(DEFAULT_DATABASES if databases is None else databases)
         self._ready: set[str] = set()
+        self._published: dict[str, list[str]] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Lake:
@@ -112,33 +107,70 @@ class Lake:
         return self.spark.table(name)
 
     # -- writes --------------------------------------------------------------
-    def publish(
-        self,
-        df: DataFrame,
-        name: str,
-        partition_by: Sequence[str] = (),
-        cut_lineage: bool = False,
-    ) -> DataFrame:
+    def publish(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table's rows and schema with ``df`` and return the stored table.
 
-        With ``partition_by`` the table is partitioned on those columns and the
-        rows are rebalanced on them first, so each task writes few partitions
-        and adaptive execution splits an oversized partition value. The whole
-        table is replaced, not only the partitions present in ``df``.
-        ``cut_lineage`` checkpoints ``df`` first; use it when ``df`` reads
-        ``name`` itself.
+        The rows go to a new folder beside the old one, so ``df`` may read the table that it replaces, and a failed write
+        leaves that as it was. If the columns stay the same and there are no partitions, the table is then pointed at the new
+        folder in one step: a reader gets the old rows or the new ones. Otherwise the finished new table takes the old one's
+        name, and for an instant between the two catalog calls there is no table of that name.
+
+        With ``partition_by`` the rows are rebalanced on those columns first, so each task writes few partitions
+        and adaptive execution splits an oversized partition value. The whole table is replaced, not only the
+        partitions present in ``df``.
         """
-        if cut_lineage:
-            shared_dir(self.spark)
-            df = df.checkpoint(eager=True)
-        writer_df = df.hint("rebalance", *partition_by) if partition_by else df
-        writer = writer_df.write.mode("overwrite").format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(name)
+        database, table = name.split(".")
+        version = f"{table}_{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{database}.db/{version}"
+        if not partition_by and self._has_columns_of(df, name):
+            df.write.parquet(path)
+            self.point_at(name, path)
+        else:
+            writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.format("parquet").option("path", path)
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.saveAsTable(f"{database}.{version}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+            self.spark.sql(f"ALTER TABLE {_quote(f'{database}.{version}')} RENAME TO {_quote(name)}")
+            self.spark.catalog.refreshTable(name)
+        self._forget_older(name, path)
+        return self.spark.table(name).select(*df.columns)
+
+    def _has_columns_of(self, df: DataFrame, name: str) -> bool:
+        """Whether ``name`` is a table without partitions and with the columns of ``df``."""
+        if not self.exists(name) or any(c.isPartition for c in self.spark.catalog.listColumns(name)):
+            return False
+        stored = self.spark.table(name).schema
+        return [(f.name, f.dataType) for f in stored] == [(f.name, f.dataType) for f in df.schema]
+
+    def publish_split(self, df: DataFrame, flag: str, when_true: str, when_false: str) -> None:
+        """Replace two tables with the rows of ``df`` for which the boolean column ``flag`` is true and false.
+
+        ``df`` is computed and written once; each table reads its part of the files.
+        """
+        path = f"{self.root}/{when_true.split('.')[0]}.db/{flag}_{uuid.uuid4().hex[:12]}"
+        df.write.partitionBy(flag).parquet(path)
+        rows = df.drop(flag)
+        for value, name in (("true", when_true), ("false", when_false)):
+            part = f"{path}/{flag}={value}"
+            if self._has_columns_of(rows, name):
+                self.point_at(name, part)
+            else:
+                self.spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+                self.spark.catalog.createTable(name, path=part, source="parquet", schema=rows.schema)
+
+    def point_at(self, name: str, path: str) -> None:
+        """Make the folder ``path`` the rows of the table ``name``, in one step."""
+        self.spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(name)
-        stored = self.spark.table(name)
-        return stored.select(*df.columns)
+
+    def _forget_older(self, name: str, path: str) -> None:
+        """Remove the rows that this object published before the last ones; readers may still be at those."""
+        published = self._published.setdefault(name, [])
+        published.append(path)
+        while len(published) > 2:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(published.pop(0))
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
 
     def ensure_table(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> bool:
         """Create ``name`` empty with ``df``'s schema when absent. True if it was created."""
