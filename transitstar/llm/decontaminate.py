@@ -3,7 +3,8 @@
 By the q-gram lemma, an item of m characters found with up to e edits shares at least
 m - q + 1 - q * e of its q-grams with the place where it occurs, on diagonals that lie
 within e of each other. Counting shared q-grams in overlapping bands of diagonals
-leaves few places, which a banded alignment verifies.
+leaves few places, which a banded alignment verifies. Items too short for a q-gram are looked up exactly,
+as whole words.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from ahocorasick import Automaton
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +31,13 @@ BITS = 22
 LEAKS = "doc_id bigint, item_id bigint, edits int, start bigint, `end` bigint"
 
 
+def _joined(text: str | None) -> str:
+    return " ".join((text or "").lower().split())
+
+
 def folded(text: str | None) -> np.ndarray:
     """Code points of a text in lower case with single spaces."""
-    return np.frombuffer(" ".join((text or "").lower().split()).encode("utf-32-le"), np.uint32)
+    return np.frombuffer(_joined(text).encode("utf-32-le"), np.uint32)
 
 
 def _grams(chars: np.ndarray) -> np.ndarray:
@@ -70,6 +76,32 @@ def aligned(item: np.ndarray, text: np.ndarray, first: int, last: int, edits: in
     return int(cost[end]), low + int(begin[end]), low + end + len(item)
 
 
+class ShortItems:
+    """Items of fewer than ``Q`` characters, found as whole words."""
+
+    def __init__(self, items: list[tuple[int, str]]):
+        self.ids: dict[str, list[int]] = {}
+        for item_id, text in items:
+            if 0 < len(joined := _joined(text)) < Q:
+                self.ids.setdefault(joined, []).append(item_id)
+        self.automaton = Automaton()
+        for text in self.ids:
+            self.automaton.add_word(text, text)
+        self.automaton.make_automaton()
+
+    def leaks(self, text: str | None) -> list[tuple[int, int, int, int]]:
+        """Item, 0 edits, start and end of the first place of each item."""
+        if not self.ids or not text:
+            return []
+        joined, first = _joined(text), {}
+        for last, item in self.automaton.iter(joined):
+            start = last + 1 - len(item)
+            within = joined[start - 1 : start].isalnum() and item[0].isalnum() or item[-1].isalnum() and joined[last + 1 : last + 2].isalnum()
+            if item not in first and not within:
+                first[item] = start
+        return [(item_id, 0, start, start + len(item)) for item, start in first.items() for item_id in self.ids[item]]
+
+
 class Benchmark:
     """The q-grams of all items, for counting in texts."""
 
@@ -147,17 +179,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``edits``, ``start`` and ``end`` of each benchmark item found in a document.
 
     Case and runs of white space don't count; places refer to the text without them. An item counts
-    once for each row of ``docs``, at its best place. Null and empty texts hold nothing. Items of fewer than eight
-    characters, and null ones, are never found. Other columns are ignored.
+    once for each row of ``docs``, at its best place. Null and empty texts hold nothing, and null and empty items are never
+    found. Items of fewer than eight characters are found where they stand as whole words, without edits. Other columns are ignored.
     """
     source = docs.select(F.col("doc_id").cast("long"), "text")
     found = None
     for items in _passes(benchmark):
 
         def searched(batches: Iterable[pa.RecordBatch], items: list[tuple[int, str]] = items) -> Iterator[pa.RecordBatch]:
-            known = Benchmark(items)
+            known, short = Benchmark(items), ShortItems(items)
             for batch in in_slices(batches):
-                rows = [(d, *x) for d, t in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True) for x in known.leaks(t)]
+                texts = zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
+                rows = [(d, *x) for d, t in texts for x in known.leaks(t) + short.leaks(t)]
                 if rows:
                     kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64())
                     columns = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
@@ -169,7 +202,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns as they are, in whose text no benchmark item is found."""
+    """The rows of ``docs``, all columns as they are, in whose text no benchmark item is found.
+
+    Items of fewer than eight characters don't count here: a text that says ``yes`` has not leaked an answer.
+    """
     for items in _passes(benchmark):
 
         def clean(batches: Iterable[pa.RecordBatch], items: list[tuple[int, str]] = items) -> Iterator[pa.RecordBatch]:

@@ -33,10 +33,12 @@ STOP_WORDS = frozenset(
 SILENT = ("script", "style", "noscript", "template", "svg", "math", "iframe", "object", "textarea", "select", "title")
 #: Parts of a page around its main text.
 AROUND = frozenset("nav footer aside form button dialog menu header".split())
-#: Class names and ids of such parts.
+#: Class names and ids of such parts. The first ones say so wherever they stand in a name, as in site-footer. The
+#: others have further meanings, as in market-share, and count only at its beginning.
 AROUND_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|nav\w*|newsletter"
-    r"|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:advert(?:s|isement|ising)?|breadcrumbs?|comments?|cookies?|disqus|footer|menu|navbar|navigation|newsletter"
+    r"|popup|sidebar|sponsor(?:s|ed)?)(?=$|[\s_-])"
+    r"|(?<!\S)(?:ads?|banner|consent|nav|notices?|promo(?:s|tion)?|related|replies|share|sharing|social|subscribe|widgets?)(?=$|[\s_-])",
     re.I,
 )
 #: Class names that tell how a page is laid out, such as has-sidebar.
@@ -50,12 +52,17 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: An element of these ends an open one of the same kind.
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+#: What may stand in a tag after its name. A tag that never ends stops at the next one.
+_REST = r"""(?:[^<>"']|"[^"]*"|'[^']*')*+"""
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<silent>" + "|".join(SILENT) + r")\b"
-    r"(?:(?:[^>]*?(?:[\s\"']|\s[\w-]+))?/>|[^>]*>.*?(?:</(?P=silent)\s*>|\Z))"
-    r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(?P<silent>" + "|".join(SILENT) + rf")\b(?P<inside>{_REST})>"
+    rf"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/<>]*)(?P<rest>{_REST})>|<[!?/][^<>]*>",
     re.I | re.S,
 )
+#: A self-closed element. A slash right after an unquoted value belongs to that value.
+SELF_CLOSED = re.compile(r"(?:^|[\s\"']|\s[\w-]+)/\Z")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 LONG_WORDS, SHORT_WORDS = 30, 10
@@ -73,27 +80,71 @@ class Block:
     heading: bool
 
 
+class _Surroundings:
+    """The elements of a page that look like surroundings, as a tree in page order."""
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.above: list[int] = []
+        self.wrappers: set[int] = set()
+
+    def add(self, name: str, above: int) -> int:
+        self.names.append(name)
+        self.above.append(above)
+        return len(self.names) - 1
+
+    def hold_article(self, mark: int) -> None:
+        """What holds the first article is a wrapper of the page, unless its element says otherwise."""
+        while mark >= 0:
+            if self.names[mark] == "form" or self.names[mark] not in AROUND:
+                self.wrappers.add(mark)
+            mark = self.above[mark]
+
+    def _under(self, chosen: list[bool]) -> list[bool]:
+        """Whether each element or one that holds it is chosen; the last entry is for blocks outside of all."""
+        found: list[bool] = []
+        for mark, above in enumerate(self.above):
+            found.append(chosen[mark] or above >= 0 and found[above])
+        return [*found, False]
+
+    def judge(self, marks: list[int], lengths: list[int]) -> list[bool]:
+        """Whether each block, given its innermost element here or -1, belongs to the surroundings.
+
+        A form that holds most of the text outside other surroundings is a wrapper, too.
+        """
+        plain = self._under([name != "form" and k not in self.wrappers for k, name in enumerate(self.names)])
+        held, total = [0] * (len(self.names) + 1), 0
+        for mark, length in zip(marks, lengths, strict=True):
+            if not plain[mark]:
+                held[mark] += length
+                total += length
+        for mark in range(len(self.names) - 1, -1, -1):
+            if self.above[mark] >= 0:
+                held[self.above[mark]] += held[mark]
+            if self.names[mark] == "form" and 2 * held[mark] > total:
+                self.wrappers.add(mark)
+        around = self._under([k not in self.wrappers for k in range(len(self.names))])
+        return [around[mark] for mark in marks]
+
+
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, with references decoded and white space joined."""
     found: list[Block] = []
     text: list[str] = []
     linked = 0
-    # Open elements: name, number of its mark as surroundings or None, and whether it is an article.
-    stack: list[tuple[str, int | None, bool]] = []
-    marks: list[str] = []
-    within_marks: list[set[int]] = []
-    wrappers: set[int] = set()
+    # Open elements, each with the innermost one of the surroundings; and how many are open of each name.
+    stack: list[tuple[str, int]] = []
+    open_names: Counter[str] = Counter()
+    around, within = _Surroundings(), []
     article_seen = False
 
     def close() -> None:
         nonlocal linked
         joined = " ".join("".join(text).split())
         if joined:
-            names = {name for name, _, _ in stack}
-            found.append(
-                Block(joined, linked, False, any(x for _, _, x in stack), bool(names & {"h1", "h2", "h3", "h4", "h5", "h6"}))
-            )
-            within_marks.append({mark for _, mark, _ in stack if mark is not None})
+            article = open_names["article"] + open_names["main"] > 0
+            found.append(Block(joined, linked, False, article, any(open_names[h] for h in HEADINGS)))
+            within.append(stack[-1][1] if stack else -1)
         text.clear()
         linked = 0
 
@@ -102,52 +153,49 @@ def blocks(page: str) -> list[Block]:
         if raw:
             plain = html.unescape(raw)
             text.append(plain)
-            if any(name == "a" for name, _, _ in stack):
+            if open_names["a"]:
                 linked += len(plain.strip())
 
-    at = 0
-    for tag in MARKUP.finditer(page):
+    at, tag = 0, MARKUP.search(page)
+    while tag:
         add(page[at : tag.start()])
         at = tag.end()
-        name = (tag["name"] or "").lower()
-        if not name:
+        if tag["silent"]:
+            if not SELF_CLOSED.search(tag["inside"]):
+                end = re.compile(rf"</{tag['silent']}\s*>", re.I).search(page, at)
+                at = end.end() if end else len(page)
+            tag = MARKUP.search(page, at)
             continue
-        if name in INLINE:
-            if name == "br":
-                text.append(" ")
-            if name != "a":
-                continue
-        else:
+        name = (tag["name"] or "").lower()
+        if name and name not in INLINE:
             close()
-        if tag["end"]:
-            places = [k for k, (open_name, _, _) in enumerate(stack) if open_name == name]
-            if places:
-                del stack[places[-1] :]
-        elif name not in VOID and not tag["rest"].endswith("/"):
-            if name in CLOSED_BY_NEXT and stack and stack[-1][0] == name:
-                stack.pop()
-            within = any(x for _, _, x in stack)
-            named = any(AROUND_NAMES.search(LAYOUT_NAMES.sub("", "".join(x))) for x in NAMED.findall(tag["rest"]))
-            around = named and name not in ("html", "body", "article", "main") or name in AROUND and not (name == "header" and within)
-            article = name in ("article", "main")
-            if article and not article_seen:
-                # What holds the first article is a wrapper of the page, unless its element says otherwise.
-                article_seen = True
-                wrappers.update(mark for _, mark, _ in stack if mark is not None and (marks[mark] == "form" or marks[mark] not in AROUND))
-            stack.append((name, len(marks) if around else None, article))
-            if around:
-                marks.append(name)
+        elif name == "br":
+            text.append(" ")
+        if name and (name not in INLINE or name == "a"):
+            if tag["end"]:
+                while open_names[name]:
+                    closed = stack.pop()[0]
+                    open_names[closed] -= 1
+                    if closed == name:
+                        break
+            elif name not in VOID and not tag["rest"].endswith("/"):
+                if name in CLOSED_BY_NEXT and stack and stack[-1][0] == name:
+                    open_names[stack.pop()[0]] -= 1
+                mark, article = stack[-1][1] if stack else -1, name in ("article", "main")
+                if article and not article_seen:
+                    article_seen = True
+                    around.hold_article(mark)
+                named = any(AROUND_NAMES.search(LAYOUT_NAMES.sub("", "".join(x))) for x in NAMED.findall(tag["rest"]))
+                header = name == "header" and open_names["article"] + open_names["main"] > 0
+                if named and not article and name not in ("html", "body") or name in AROUND and not header:
+                    mark = around.add(name, mark)
+                stack.append((name, mark))
+                open_names[name] += 1
+        tag = MARKUP.search(page, at)
     add(page[at:])
     close()
-    # So is a form that holds most of the text outside other surroundings.
-    forms = {mark for mark, name in enumerate(marks) if name == "form"}
-    outside = [(len(b.text), m & forms) for b, m in zip(found, within_marks, strict=True) if not m - forms - wrappers]
-    held, total = Counter(), sum(n for n, _ in outside)
-    for length, inside in outside:
-        held.update(dict.fromkeys(inside, length))
-    wrappers.update(form for form, length in held.items() if 2 * length > total)
-    for block, inside in zip(found, within_marks, strict=True):
-        block.around = bool(inside - wrappers)
+    for block, outside in zip(found, around.judge(within, [len(b.text) for b in found]), strict=True):
+        block.around = outside
     return found
 
 
@@ -167,19 +215,23 @@ def labels(found: list[Block]) -> list[bool]:
             first.append(True)
         else:
             first.append(None if stops >= STOP_LOW else False)
-    decided = [k for k, label in enumerate(first) if label is not None]
-    kept = []
+    following: list[int | None] = [None] * len(first)
+    after = None
+    for k in range(len(first) - 1, -1, -1):
+        following[k] = after
+        after = k if first[k] is not None else after
+    kept, before = [], None
     for k, label in enumerate(first):
-        if label is None:
-            before = next((d for d in reversed(decided) if d < k), None)
-            after = next((d for d in decided if d > k), None)
-            if before is None or after is None:
-                nearest = after if before is None else before
-                label = nearest is not None and first[nearest]
-            elif found[k].heading:
-                label = first[after]
-            else:
-                label = first[before] and first[after] or first[before if k - before < after - k else after]
+        after = following[k]
+        if label is not None:
+            before = k
+        elif before is None or after is None:
+            nearest = after if before is None else before
+            label = nearest is not None and first[nearest]
+        elif found[k].heading:
+            label = first[after]
+        else:
+            label = first[before] and first[after] or first[before if k - before < after - k else after]
         kept.append(bool(label))
     return kept
 

@@ -141,7 +141,9 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     Starts and ends count code points, the end being exclusive. Null and empty texts have no spans.
     Repeated rows stay, and so do other columns, except that ``secrets`` is replaced.
     """
-    docs = docs.drop("secrets")
+    kept = [c for c in docs.columns if c != "secrets"]
+    columns = [c for c in kept if c != "text"]
+    docs = docs.select("text", F.struct(F.lit(0), *(f"`{c}`" for c in columns)).alias("_row"))
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     trigrams = sorted({t for clauses in queries.values() for clause in clauses for s in clause for t in s})
     key = F.struct(F.xxhash64("text").alias("a"), F.hash("text").alias("b"), F.length("text").alias("c"))
@@ -157,7 +159,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         if queries[rule.kind]:
             spans = F.when(F.array_contains("_rules", rule.kind), spans)
         found.append(F.coalesce(spans, F.array().cast(SPANS)))
-    return joined.select(*(docs[f"`{c}`"] for c in docs.columns), F.array_sort(F.concat(*found)).alias("secrets"))
+    own = [F.col("text") if c == "text" else F.col(f"_row.`{c}`").alias(c) for c in kept]
+    return joined.select(*own, F.array_sort(F.concat(*found)).alias("secrets"))
 
 
 def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -172,8 +175,9 @@ def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     start = F.struct(F.lit(0).cast("long"), F.lit("")).cast(state)
     masked = F.aggregate("secrets", start, step, lambda s: F.concat(s["text"], F.substring("text", (s["at"] + 1).cast("int"), F.length("text"))))
-    found = find_secrets(docs, rules)
-    return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))).drop("secrets")
+    found = find_secrets(docs.select("text", F.struct("*").alias("row")), rules)
+    text = F.when(F.size("secrets") > 0, masked).otherwise(F.col("text")).alias("text")
+    return found.select(*(text if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns))
 
 
 def _listed(spans: Column) -> Column:
