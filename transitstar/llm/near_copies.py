@@ -33,10 +33,14 @@ PACK_SETS, PACK_SHINGLES = 65_000, 2_000_000
 #: Shingles that one task counts at a time, about.
 PART_SHINGLES = 2_000_000
 #: Times that nodes are compared with one hub each before the rest is paired; results don't depend on it.
-HUB_ROUNDS = 4
+HUB_ROUNDS = 2
+#: Nodes whose shares of own shingles differ by less than one part in this count as equally central.
+CENTRAL = 50
 #: The bits of an entry that name the set in its pack.
 PLACE = np.uint64(0xFFFF)
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
+#: 64-bit words of a set's sketch. It rules pairs out best among texts of up to about 500 words.
+SKETCH_WORDS = 8
 #: Sets that one task compares with the same other set, about.
 PARTNERS = 256
 
@@ -61,6 +65,15 @@ def _node(found: np.ndarray) -> int | None:
     return xxhash.xxh64_intdigest(found.tobytes()) - (1 << 63) if len(found) else None
 
 
+def _sketch(found: np.ndarray) -> dict[str, int]:
+    """For each of the sketch's bits, whether an odd number of shingles falls on it.
+
+    Every shingle that only one of two sets has changes one bit, so sketches differ in no more bits than sets in shingles.
+    """
+    odd = np.bincount((found >> np.uint64(20)) % np.uint64(64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS) & 1
+    return {f"w{k}": word for k, word in enumerate(np.packbits(odd.astype(bool)).view(np.int64).tolist())}
+
+
 def _runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[list[dict]]:
     """Sorted rows, gathered by ``key``."""
     rows = (row for batch in batches for row in batch.to_pylist())
@@ -128,13 +141,15 @@ def _prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.arange(len(owner)) + (size - np.cumsum(common))[owner]
         kept = place < (size - (3 * size + 3) // 4 + 1)[owner]
         grams, owner = (entries[kept] >> np.uint64(16)).astype(np.int64), owner[kept]
-        data = [pa.array(x) for x in (grams, node[owner], size[owner], place[kept])]
-        yield pa.RecordBatch.from_arrays(data, ["gram", "node", "size", "place"])
+        data = [pa.array(x) for x in (grams, node[owner], size[owner], place[kept], (size - common)[owner])]
+        yield pa.RecordBatch.from_arrays(data, ["gram", "node", "size", "place", "own"])
 
 
 def _rare_shingles(docs: DataFrame, total: int) -> DataFrame:
     """The shingles of which two similar sets must share one, with their place in rare-first order.
 
+    The first ``own`` places of a set are taken by shingles that no other set has.
+
     Shingles are counted exactly, part by part of the hash range. Each part answers the packs that asked
     with the shingles that occur elsewhere; the others can't link anything and only take up places.
     """
@@ -143,13 +158,13 @@ def _rare_shingles(docs: DataFrame, total: int) -> DataFrame:
     counted = packs.repartition("part").sortWithinPartitions("part")
     answers = counted.mapInArrow(_common, "pack bigint, entries binary, levels binary, sets binary")
     answers = answers.repartition("pack").sortWithinPartitions("pack")
-    return answers.mapInArrow(_prefixes, "gram bigint, node bigint, size bigint, place bigint").repartition("gram")
+    return answers.mapInArrow(_prefixes, "gram bigint, node bigint, size bigint, place bigint, own bigint").repartition("gram")
 
 
 def _possible(a: str, b: str) -> Column:
-    """Length and positional filters for two rows that share a shingle."""
+    """Length and positional filters for two rows that share a shingle. Shingles that only one set has can't be common."""
     return F.expr(
-        f"4 * least({a}.size, {b}.size) >= 3 * greatest({a}.size, {b}.size) and 7 * (least({a}.place, {b}.place)"
+        f"4 * least({a}.size, {b}.size) >= 3 * greatest({a}.size, {b}.size) and 7 * (least({a}.place - {a}.own, {b}.place - {b}.own)"
         f" + least({a}.size - {a}.place, {b}.size - {b}.place)) >= 3 * ({a}.size + {b}.size)"
     )
 
@@ -159,6 +174,12 @@ def _early(a: str, b: str) -> Column:
     return F.expr(f"7 * {a}.place <= 4 * {a}.size - 3 * {b}.size and 7 * {b}.place <= 4 * {b}.size - 3 * {a}.size")
 
 
+def _alike(a: str, b: str) -> Column:
+    """Whether two sketches leave it open that the sets are similar: those differ in a seventh of their shingles at most."""
+    differing = " + ".join(f"bit_count({a}.sketch.w{k} ^ {b}.sketch.w{k})" for k in range(SKETCH_WORDS))
+    return F.expr(f"7 * ({differing}) <= {a}.size + {b}.size")
+
+
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether 100 * intersection >= 75 * union, for sorted sets."""
     need = -(-3 * (len(a) + len(b)) // 7)
@@ -217,37 +238,35 @@ def _open(postings: DataFrame) -> DataFrame:
     """The rows of shingles that nodes of different groups (``root``) have in common."""
     gram = Window.partitionBy("gram")
     ends = postings.withColumn("low", F.min("root").over(gram)).withColumn("high", F.max("root").over(gram))
-    return stored(ends.where("low != high").select("gram", "node", "size", "place", "root").distinct(), "open-shingles")
+    return stored(ends.where("low != high").select("gram", "node", "size", "place", "own", "root").distinct(), "open-shingles")
 
 
 def _hub_pairs(shared: DataFrame, turn: int) -> DataFrame:
     """Each node with the one hub of another group that it has most rare shingles in common with.
 
-    Every shingle has one hub, the node that comes first in an order that differs with ``turn``.
+    Every shingle has one hub. It is a node with few shingles of its own: of many edited copies of one text, the
+    least edited are similar to the most others. Among such nodes, the order differs with ``turn``.
     """
-    first = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "size", "place", "root")).over(Window.partitionBy("gram"))
+    order = (F.floor(CENTRAL * F.col("own") / F.col("size")), F.xxhash64("node", F.lit(turn)))
+    first = F.min(F.struct(*order, "node", "size", "place", "own", "root")).over(Window.partitionBy("gram"))
     near = shared.withColumn("hub", first).alias("p").where("root != hub.root").where(_possible("p", "hub"))
     votes = near.groupBy("node", F.col("hub.node").alias("b")).count()
     return votes.groupBy(F.col("node").alias("a")).agg(F.max_by("b", F.struct("count", "b")).alias("b"))
 
 
-def near_copy_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
-
-    Documents are linked if 75 % of their joint five-word shingles are common to both;
-    ``component_id`` is the smallest ``doc_id`` that links lead to. Texts without words have no links and
-    form a group of their own. Rows that share a ``doc_id`` are judged by their own texts; rows without one
-    have the group's id too, which is null if no row of the group has one. Other columns are ignored.
-    """
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``doc`` (a hash of id and text), ``n_shingles`` and ``root`` (the group, null without words) of every row."""
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("doc"))
 
     def described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             found = [shingles(t) for t in batch["text"].to_pylist()]
-            data = [pa.array([len(x) for x in found], pa.int64()), pa.array([_node(x) for x in found], pa.int64())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["doc"], *data], ["doc_id", "doc", "n_shingles", "node"])
+            data = [pa.array([len(x) for x in found], pa.int64()), pa.array([_node(x) for x in found], pa.int64()), pa.array(map(_sketch, found), words)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["doc"], *data], ["doc_id", "doc", "n_shingles", "node", "sketch"])
 
-    nodes = stored(docs.mapInArrow(described, "doc_id bigint, doc bigint, n_shingles bigint, node bigint"), "nodes")
+    words = pa.struct([(f"w{k}", pa.int64()) for k in range(SKETCH_WORDS)])
+    kinds = ", ".join(f"w{k}: bigint" for k in range(SKETCH_WORDS))
+    nodes = stored(docs.mapInArrow(described, f"doc_id bigint, doc bigint, n_shingles bigint, node bigint, sketch struct<{kinds}>"), "nodes")
     identified = nodes.where("node is not null")
     total = nodes.agg(F.sum("n_shingles")).first()[0] or 0
 
@@ -261,27 +280,46 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         placed = shared.drop("root").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
         shared = _open(placed)
 
+    sketches = identified.join(shared.select("node").distinct(), "node", "left_semi").select("node", "sketch").distinct()
+    shared = shared.join(sketches, "node")
     p, q = shared.alias("p"), shared.alias("q")
-    rest = p.join(q, F.expr("p.gram = q.gram and p.node < q.node and p.root != q.root") & _possible("p", "q") & _early("p", "q"))
+    apart = F.expr("p.gram = q.gram and p.node < q.node and p.root != q.root")
+    rest = p.join(q, apart & _possible("p", "q") & _early("p", "q") & _alike("p", "q"))
     rest = stored(rest.select(F.col("p.node").alias("a"), F.col("q.node").alias("b")).distinct(), "further-pairs")
     links = _verified(rest, docs, identified)
     groups = components(links if groups is None else links.union(groups.select("node", "root")))
 
-    grouped = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return nodes.join(groups, "node", "left").select("doc_id", "doc", "n_shingles", F.coalesce("root", "node").alias("root"))
+
+
+def near_copy_groups(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
+
+    Documents are linked if 75 % of their joint five-word shingles are common to both;
+    ``component_id`` is the smallest ``doc_id`` that links lead to. Texts without words have no links and
+    form a group of their own. Rows that share a ``doc_id`` are judged by their own texts; rows without one
+    have the group's id too, which is null if no row of the group has one. Other columns are ignored.
+    """
+    grouped = _grouped(docs)
     smallest = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    found = grouped.join(smallest, "root", "left")
     own = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return found.select("doc_id", "n_shingles", own.alias("component_id"))
+    return grouped.join(smallest, "root", "left").select("doc_id", "n_shingles", own.alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns as they are, but of each group of near copies only the one with the smallest id.
+    """The rows of ``docs``, all columns as they are, but only one of each group of near copies.
 
-    Rows without an id stay; of rows that share one, all stay.
+    That is the one with the smallest id; one without an id stays only if no row of its group has one. Rows are judged by
+    their own texts, also where they share an id. Of rows equal in id and text one stays. Texts without words all stay.
     """
-    groups = near_copy_groups(docs)
-    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")
+    grouped = stored(_grouped(docs).where("root is not null").select("doc_id", "doc", "root"), "near-copy-rows")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "doc")).alias("first")
+    kept = grouped.groupBy("root").agg(first).select("root", F.col("first.doc").alias("kept"))
+    copies = grouped.join(kept, "root").where("doc != kept").select(F.col("doc").alias("_copy")).distinct()
+    repeated = grouped.groupBy(F.col("doc").alias("_copy")).count().where("count > 1").select("_copy").join(copies, "_copy", "left_anti")
+    row = F.xxhash64(docs["doc_id"], docs["text"])
+    once = docs.join(copies.union(repeated), row == F.col("_copy"), "left_anti")
+    return once.union(docs.join(repeated, row == F.col("_copy"), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_near_copies(spark: SparkSession, landing_dir: str) -> DataFrame:
