@@ -22,6 +22,8 @@ from transitstar.llm.tokens import in_slices
 #: Trigram buckets; the last column of a term matrix counts repeated words.
 BUCKETS = 2048
 REPEAT_WEIGHT = 3.0
+#: Counts of labelled texts are sent in two bytes; a term that occurs more often counts this many times.
+MOST = 65_535
 #: Labelled documents that are kept for the vote, at most.
 MAX_LABELLED = 4000
 DIMENSIONS, NEIGHBOURS, SHARPNESS = 64, 10, 8
@@ -59,12 +61,15 @@ class NeighbourVote:
 
     @classmethod
     def fit(cls, counts: np.ndarray, labels: np.ndarray) -> NeighbourVote:
-        weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.1
+        """``counts`` is worked on in place, in single precision, since it is the driver's largest table."""
+        weights = (np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))) + 0.1).astype(np.float32)
         weights[BUCKETS] *= REPEAT_WEIGHT
-        terms = _unit(np.sqrt(counts) * weights)
-        _, basis = np.linalg.eigh(terms.T @ terms)
-        basis = basis[:, ::-1][:, :DIMENSIONS].astype(np.float32)
-        return cls(weights.astype(np.float32), basis, _unit(terms @ basis).astype(np.float32), labels.astype(np.float32))
+        np.sqrt(counts, out=counts)
+        counts *= weights
+        counts /= np.maximum(np.sqrt(np.einsum("ij,ij->i", counts, counts)), 1e-9)[:, None]
+        _, basis = np.linalg.eigh(counts.T @ counts)
+        basis = basis[:, ::-1][:, :DIMENSIONS].copy()
+        return cls(weights, basis, _unit(counts @ basis), labels.astype(np.float32))
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         """Share of label 1 among the neighbours; without any similar one, its share among all."""
@@ -89,15 +94,17 @@ def train(docs: DataFrame, labelled: DataFrame, max_labelled: int = MAX_LABELLED
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            rows = term_counts(batch["text"].to_pylist()).astype(np.float32)
+            rows = np.minimum(term_counts(batch["text"].to_pylist()), MOST).astype(np.uint16)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([r.tobytes() for r in rows], pa.binary())], ["doc_id", "terms"])
 
     ids = docs.sparkSession.createDataFrame([(i,) for i in labels], "doc_id bigint")
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(ids), "doc_id", "left_semi")
-    found = {r.doc_id: r.terms for r in texts.mapInArrow(counted, "doc_id bigint, terms binary").collect()}
-    order = sorted(found)
-    counts = np.frombuffer(b"".join(found[i] for i in order), np.float32).reshape(-1, BUCKETS + 1)
-    return NeighbourVote.fit(counts, np.array([labels[i] for i in order]))
+    found = texts.mapInArrow(counted, "doc_id bigint, terms binary").toArrow()
+    place = {doc_id: k for k, doc_id in enumerate(found["doc_id"].to_pylist())}
+    counts = np.empty((len(place), BUCKETS + 1), np.float32)
+    for row, doc_id in enumerate(sorted(place)):
+        counts[row] = np.frombuffer(found["terms"][place[doc_id]].as_py(), np.uint16)
+    return NeighbourVote.fit(counts, np.array([labels[i] for i in sorted(place)]))
 
 
 def score_quality(docs: DataFrame, model: NeighbourVote) -> DataFrame:
