@@ -198,8 +198,10 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, window: int =
     def frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in in_slices(batches):
-            each = [np.unique(np.frombuffer(x.as_buffer(), dtype)) for x in batch["ids"]]
-            more = np.bincount(np.concatenate(each), minlength=len(total))
+            each = [np.frombuffer(x.as_buffer(), dtype) for x in batch["ids"]]
+            # One sort for the slice: a document's number, then its ids.
+            keys = np.repeat(np.arange(len(each), dtype=np.uint64) << np.uint64(32), [len(x) for x in each]) | np.concatenate(each)
+            more = np.bincount((np.unique(keys) & np.uint64(0xFFFFFFFF)).astype(np.int64), minlength=len(total))
             more[: len(total)] += total
             total = more
         used = np.flatnonzero(total)

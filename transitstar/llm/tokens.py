@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+import sys
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-#: Words kept with their ids by each worker; the table starts anew beyond that.
-MAX_WORDS = 400_000
+#: Words kept with their ids by each worker. Beyond that a new table begins, which takes over what it meets again of the last one.
+MAX_WORDS = 300_000
 #: Longer words are encoded each time, so that the table's size stays bounded.
 MAX_WORD_CHARS = 48
 
@@ -27,6 +29,8 @@ class _Words(dict):
     def __init__(self, tokenizer: Tokenizer, width: int):
         self.tokenizer, self.width = tokenizer, width
         self.letters: dict[int, str] = {}
+        self.code = "H" if width == 2 else "I"
+        self.earlier: dict[str, bytes] = {}
 
     def use_letters(self) -> None:
         """Learn how the tokenizer spells single letters for its model."""
@@ -35,14 +39,26 @@ class _Words(dict):
         self.letters = {ord(c): "".join(piece for piece, _ in split(normal(c))) for c in letters}
 
     def joined(self, ids: Iterable[int]) -> bytes:
-        return b"".join([i.to_bytes(self.width, "little") for i in ids])
+        found = array(self.code, ids)
+        if sys.byteorder == "big":
+            found.byteswap()
+        return found.tobytes()
+
+    def renew(self) -> None:
+        """Begin a new table and keep the last one to look words up in."""
+        self.earlier = dict(self)
+        self.clear()
 
     def ids(self, text: str) -> bytes:
         return self.joined(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: str) -> bytes:
+        known = self.earlier.get(word)
+        if known is not None:
+            self[word] = known
+            return known
         plain = word.rstrip(MARKS)
-        if not self.letters or not plain.isalpha() or ord(max(plain)) > LAST_LETTER:
+        if not self.letters or not plain.isalpha() or not plain.isascii() and ord(max(plain)) > LAST_LETTER:
             ids = self.ids(word)
         elif plain != word:
             ids = self[plain] + self[word[len(plain) :]]
@@ -86,7 +102,7 @@ class TextEncoder:
         if not self.by_word:
             return self.words.ids(text)
         if len(self.words) > MAX_WORDS:
-            self.words.clear()
+            self.words.renew()
         return self._joined(text)
 
 
