@@ -71,6 +71,8 @@ CASES = [
     ("trip_operator_as_of", history.trip_operator_as_of, history.TRIP_OPERATOR_AS_OF_SQL),
     ("peak_vehicles_in_service", vehicles.peak_vehicles_in_service, vehicles.PEAK_VEHICLES_IN_SERVICE_SQL),
     ("current_trips", corrections.current_trips, corrections.CURRENT_TRIPS_SQL),
+    ("trip_company_recovery", corrections.trip_company_recovery, corrections.TRIP_COMPANY_RECOVERY_SQL),
+    ("line_service_outages", vehicles.line_service_outages, vehicles.LINE_SERVICE_OUTAGES_SQL),
     ("operator_service_drops", demand.operator_service_drops, demand.OPERATOR_SERVICE_DROPS_SQL),
     ("operator_snapshot_diff", history.operator_snapshot_diff, history.OPERATOR_SNAPSHOT_DIFF_SQL),
     ("operator_name_history", history.operator_name_history, history.OPERATOR_NAME_HISTORY_SQL),

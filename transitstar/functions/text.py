@@ -48,6 +48,12 @@ def normalize_reason(c: Column | str) -> Column:
     return F.lower(c)
 
 
+def plain_label(c: Column | str) -> Column:
+    """A line, vehicle or other label for comparison: upper case, without surrounding white space; NULL if nothing is left."""
+    label = F.upper(F.regexp_replace(_col(c), _EDGE_SPACE, ""))
+    return F.when(label != "", label)
+
+
 def has_replacement_char(c: Column | str) -> Column:
     """True when the text holds U+FFFD, the mark of a wrong character encoding."""
     return F.coalesce(F.instr(_col(c), REPLACEMENT_CHAR) > 0, F.lit(False))

@@ -1,10 +1,15 @@
-"""Trips that were sent more than once: the current record of each, and what it replaced."""
+"""Repairs of the trip log: the current record of trips sent more than once, and the company of trips without a valid one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitstar.functions.parsing import lenient_int
+from transitstar.functions.text import plain_label
+from transitstar.operators.joins import lookup_join
+from transitstar.plans import sql_fragments as sql
+from transitstar.plans.history import registered_codes
 from transitstar.sources.lake import Lake
 from transitstar.sources.landing import Landing
 
@@ -57,7 +62,56 @@ def current_trips(spark: SparkSession, landing_dir: str, lake: Lake | None = Non
     return publish_current_trips(lake or Lake.fresh(spark), Landing(spark, landing_dir).trip_log())
 
 
+def _majority(trips: DataFrame, label: str) -> DataFrame:
+    """The company code that more than half of the trips with the same ``label`` carry, where there is one."""
+    per_code = trips.where(F.col(label).isNotNull()).groupBy(label, "code").agg(F.count(F.lit(1)).alias("n"))
+    totals = per_code.groupBy(label).agg(F.sum("n").alias("all"), F.max(F.struct("n", "code")).alias("top"))
+    return totals.where(F.col("top.n") * 2 > F.col("all")).select(label, F.col("top.code").alias(f"by_{label}"))
+
+
+def recovered_companies(trips: DataFrame, codes: DataFrame) -> DataFrame:
+    """The likely company of each trip whose company code is not among ``codes``, judged by who runs its line or vehicle.
+
+    The line decides if one company runs more than half of its trips, else the vehicle by the same rule, else the code stays
+    null. Only trips with a code of their own are evidence. Lines read twice are one trip.
+    """
+    lines = trips.dropDuplicates(list(POSITION)).select(
+        *POSITION, "empresa_operadora", lenient_int("empresa_operadora").alias("code"),
+        plain_label("linha").alias("linha"), plain_label("veiculo").alias("veiculo"),
+    )
+    known = codes.select(F.col("codigo_empresa").alias("code"))
+    registered = lookup_join(lines, known, ["code"], "left_semi")
+    lost = lookup_join(lines, known, ["code"], "left_anti")
+    judged = lookup_join(lookup_join(lost, _majority(registered, "linha"), ["linha"]), _majority(registered, "veiculo"), ["veiculo"])
+    return judged.select(
+        *POSITION, "empresa_operadora", F.coalesce("by_linha", "by_veiculo").alias("codigo_empresa"),
+        F.when(F.col("by_linha").isNotNull(), "linha").when(F.col("by_veiculo").isNotNull(), "veiculo").alias("evidence"),
+    )
+
+
+def trip_company_recovery(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Trips whose company code is missing or was never registered, with the company that most likely ran them."""
+    landing = Landing(spark, landing_dir)
+    return recovered_companies(landing.trip_log(), registered_codes(landing))
+
+
 # Reference SQL (DuckDB, landed tables as views).
+_CODE = sql.lenient_int("empresa_operadora")
+
+TRIP_COMPANY_RECOVERY_SQL = f"""
+WITH known AS (SELECT DISTINCT {sql.lenient_int('tipo_de_dia')} AS code FROM operator_snapshots WHERE {sql.run_ts('run_id')} IS NOT NULL),
+t AS (SELECT DISTINCT source_file, line_no, empresa_operadora, {_CODE} AS code,
+             NULLIF(upper(regexp_replace(linha, '^\\s+|\\s+$', '', 'g')), '') AS line,
+             NULLIF(upper(regexp_replace(veiculo, '^\\s+|\\s+$', '', 'g')), '') AS vehicle FROM trip_log),
+good AS (SELECT * FROM t WHERE code IN (SELECT code FROM known WHERE code IS NOT NULL)),
+by_line AS (SELECT line, code FROM good g GROUP BY line, code HAVING count(*) * 2 > (SELECT count(*) FROM good o WHERE o.line = g.line)),
+by_vehicle AS (SELECT vehicle, code FROM good g GROUP BY vehicle, code HAVING count(*) * 2 > (SELECT count(*) FROM good o WHERE o.vehicle = g.vehicle))
+SELECT source_file, line_no, empresa_operadora, COALESCE(l.code, v.code) AS codigo_empresa,
+       CASE WHEN l.code IS NOT NULL THEN 'linha' WHEN v.code IS NOT NULL THEN 'veiculo' END AS evidence
+FROM t LEFT JOIN by_line l USING (line) LEFT JOIN by_vehicle v USING (vehicle)
+WHERE t.code IS NULL OR t.code NOT IN (SELECT code FROM known WHERE code IS NOT NULL)
+"""
+
 CURRENT_TRIPS_SQL = """
 WITH lines AS (SELECT DISTINCT * FROM trip_log),
 r AS (SELECT *, viagem IS NULL OR linha IS NULL OR sublinha IS NULL OR pc IS NULL OR saida IS NULL OR veiculo IS NULL AS alone,

@@ -94,6 +94,14 @@ def company_groups(spellings: DataFrame) -> DataFrame:
     )
 
 
+def company_codes(spellings: DataFrame) -> DataFrame:
+    """``nome`` and ``codigo_empresa`` of every spelling whose company came with exactly one code."""
+    grouped = spellings.join(company_groups(spellings).where("name_key is not null"), "nome")
+    companies = grouped.groupBy("name_key").agg(F.array_distinct(F.flatten(F.collect_set("codes"))).alias("codes"))
+    single = companies.where(F.size("codes") == 1).select("name_key", F.col("codes")[0].alias("codigo_empresa"))
+    return grouped.select("nome", "name_key").distinct().join(single, "name_key").select("nome", "codigo_empresa")
+
+
 def operator_name_fuzzy_match(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Spellings of company names that mean the same company, in register runs, landed files and inspectors' reports.
 
@@ -137,13 +145,19 @@ def reason_category(c: Column) -> Column:
     return out.otherwise(F.lit(OTHER))
 
 
-def reason_causes(c: Column) -> Column:
+def reason_causes(c: Column | str) -> Column:
     """The causes a reason text names: an inspector's report lists several, split on ``;``, ``.`` and `` - ``."""
     folded = F.regexp_replace(normalize_reason(c), r"^relato do fiscal:\s*", "")
     parts = F.split(folded, r"\s*(?:;|\.|\s-\s)\s*", -1)
     return F.filter(parts, lambda p: p != "")
 
 
+def main_category(c: Column | str) -> Column:
+    """Category of the cause that a reason text names first."""
+    cause = F.try_element_at(reason_causes(c), F.lit(1))
+    return F.when(cause.isNull(), F.lit(NO_REASON)).otherwise(reason_category(cause))
+
+
 def occurrence_reason_categories(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Trips per cause category of their free-text occurrence reason.
 
