@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from transitstar.functions.parsing import DATE_TEXT
 from transitstar.operators.intervals import merged_intervals, peak_overlap
 from transitstar.operators.joins import as_of_join
 from transitstar.operators.series import filled_days, usual_for_weekday, weekday_forecast
@@ -106,3 +107,12 @@ def test_later_records_replace_earlier_ones(spark):
 def test_passengers_of_a_line_and_day(spark):
     trips = trip(spark, [("a", 1, 1, "7", "10"), ("a", 1, 1, "7", "10"), ("a", 2, 1, "7", "-4"), ("a", 3, 1, "7", "301"), ("a", 4, 1, "7", " 5.9 "), ("a", 5, 1, "7", None)])
     assert [tuple(r) for r in passengers_per_line_day(trips).collect()] == [("10", date(2025, 1, 1), 15)]
+
+
+def test_forecast_parses_each_date_once_a_read(spark):
+    trips = trip(spark, [("a", 1, 1, "7", "10")])
+    expected = weekday_forecast(passengers_per_line_day(trips), "linha", "day", "passengers", date(2025, 1, 1), date(2025, 9, 1), 30)
+    plan = expected.where("forecast > 0")._jdf.queryExecution().optimizedPlan().toString()
+    scans = plan.count("LogicalRDD") + plan.count("LocalRelation")
+    assert 0 < scans <= 2 and plan.count(DATE_TEXT) == scans
+    assert expected.count() == 30

@@ -17,9 +17,10 @@ def filled_days(daily: DataFrame, keys: Sequence[str], day: str, value: str, sta
     ``daily`` has at most one row for each key and day. Its keys are those with a day in the period.
     """
     inside = daily.where(F.col(day).between(F.lit(start), F.lit(end)))
-    days = F.explode(F.sequence(F.lit(start), F.lit(end))).alias(day)
-    every = inside.select(*keys).distinct().select(*keys, days)
-    return every.join(inside, [*keys, day], "left").select(*keys, day, F.coalesce(value, F.lit(0)).alias(value))
+    # A key has at most one entry for each day of the period, and daily is read once.
+    known = inside.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(day, value))).alias("_known"))
+    every = known.select(*keys, "_known", F.explode(F.sequence(F.lit(start), F.lit(end))).alias(day))
+    return every.select(*keys, day, F.coalesce(F.try_element_at("_known", F.col(day)), F.lit(0)).alias(value))
 
 
 def median(values: Column) -> Column:
@@ -59,26 +60,27 @@ def weekday_forecast(
         return F.pow(F.lit(0.5), age / F.lit(float(half_life)))
 
     learned = daily.where(F.col(day).between(F.lit(start), F.lit(last)) & F.col(key).isNotNull())
-    sums = learned.groupBy(key, F.weekday(day).alias("_weekday")).agg(
-        F.sum(F.col(value) * halved(F.datediff(F.lit(last), day))).alias("_sum"), F.min(day).alias("_from")
-    )
+    worth = F.col(value) * halved(F.datediff(F.lit(last), day))
+    # One row for each key, with a sum for each weekday: all that follows reads the history once.
+    by_weekday = [F.coalesce(F.sum(F.when(F.weekday(day) == d, worth)), F.lit(0.0)) for d in range(7)]
     latest_start = F.lit(max(start, first - timedelta(days=shortest)))
-    levels = sums.groupBy(key).agg(F.sum("_sum").alias("_total"), F.least(F.min("_from"), latest_start).alias("_from"))
-    grid = levels.select("*", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("_weekday"))
+    levels = learned.groupBy(key).agg(F.array(*by_weekday).alias("_sums"), F.least(F.min(day), latest_start).alias("_from"))
+    grid = levels.select(key, "_from", F.posexplode("_sums").alias("_weekday", "_sum"))
 
     # All days of one weekday in a history weigh as much as a geometric series, from the newest backwards.
     newest = F.pmod(F.lit(last.weekday()) - F.col("_weekday"), F.lit(7))
     count = F.floor((F.datediff(F.lit(last), "_from") - newest) / 7) + 1
     weight = halved(newest) * (1 - halved(7 * count)) / (1 - halved(F.lit(7)))
-    grid = grid.withColumn("_weight", weight).join(sums.select(key, "_weekday", "_sum"), [key, "_weekday"], "left")
-    grid = grid.withColumn("_sum", F.coalesce("_sum", F.lit(0.0)))
+    grid = grid.withColumn("_weight", weight)
 
     pattern = grid.groupBy("_weekday").agg((F.sum("_sum") / F.sum("_weight")).alias("_mean"))
     overall = F.avg("_mean").over(Window.partitionBy(F.lit(0)))
     pattern = pattern.select("_weekday", F.coalesce(F.try_divide("_mean", overall), F.lit(1.0)).alias("_factor"))
-    spans = grid.groupBy(key).agg(F.sum("_weight").alias("_span"))
-    expected = F.col("_total") / F.col("_span") * F.col("_factor")
+    spans = grid.groupBy(key).agg(
+        (F.sum("_sum") / F.sum("_weight")).alias("_level"), F.collect_list(F.struct("_weekday", "_sum", "_weight")).alias("_days")
+    )
+    expected = F.col("_level") * F.col("_factor")
     mean = (F.col("_sum") + F.lit(shared) * expected) / (F.col("_weight") + F.lit(shared))
-    fitted = grid.join(spans, key).join(pattern, "_weekday").select(key, "_weekday", mean.alias("forecast"))
+    fitted = spans.select(key, "_level", F.inline("_days")).join(pattern, "_weekday").select(key, "_weekday", mean.alias("forecast"))
     future = date_spine(daily.sparkSession, first, first + timedelta(days=days - 1), day).withColumn("_weekday", F.weekday(day))
     return fitted.join(future, "_weekday").select(key, day, "forecast")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitstar.functions.parsing import date_key, key_to_date, lenient_int, trip_date
+from transitstar.operators.conform import computed_once
 from transitstar.operators.series import filled_days, usual_for_weekday, weekday_forecast
 from transitstar.plans import model
 from transitstar.plans import sql_fragments as sql
@@ -40,8 +41,8 @@ def operator_service_drops(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def passengers_per_line_day(trips: DataFrame) -> DataFrame:
     """``linha``, ``day`` and ``passengers``. Lines read twice count once; unreadable and impossible counts as 0."""
-    counted = lenient_int(F.col("total_usuarios"))
-    rows = trips.select("source_file", "line_no", "linha", trip_date("viagem").alias("day"), counted.alias("n")).where("linha is not null and day is not null")
+    parsed = computed_once(trips, {"day": trip_date("viagem"), "n": lenient_int("total_usuarios")})
+    rows = parsed.where("linha is not null and day is not null").select("source_file", "line_no", "linha", "day", "n")
     likely = F.when(F.col("n").between(0, MOST_PASSENGERS), F.col("n")).otherwise(0)
     return rows.distinct().groupBy("linha", "day").agg(F.sum(likely).alias("passengers"))
 
