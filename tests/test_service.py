@@ -12,7 +12,8 @@ from transitstar.operators.intervals import merged_intervals, peak_overlap
 from transitstar.operators.joins import as_of_join
 from transitstar.operators.series import filled_days, usual_for_weekday, weekday_forecast
 from transitstar.plans.corrections import POSITION, publish_current_trips
-from transitstar.plans.demand import passengers_per_line_day
+from transitstar.plans.demand import operator_service_drops, passengers_per_line_day
+from transitstar.plans.vehicles import vehicle_trip_overlaps
 from transitstar.sources.lake import Lake
 from transitstar.sources.landing import TRIP_SCHEMA
 
@@ -116,3 +117,10 @@ def test_forecast_parses_each_date_once_a_read(spark):
     scans = plan.count("LogicalRDD") + plan.count("LocalRelation")
     assert 0 < scans <= 2 and plan.count(DATE_TEXT) == scans
     assert expected.count() == 30
+
+
+@pytest.mark.parametrize("query", [operator_service_drops, vehicle_trip_overlaps])
+def test_reports_parse_each_date_once_a_read(spark, sf0001, query):
+    plan = query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    reads = sum("Relation [" in line and "viagem#" in line for line in plan.split("\n"))
+    assert 0 < reads <= 2 and plan.count(DATE_TEXT) == reads
