@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitstar.functions.parsing import key_to_date, trip_date_key
+from transitstar.operators.conform import computed_once
 from transitstar.operators.dimensions import lookup_key
 from transitstar.sources.landing import TRIP_SCHEMA
 
@@ -113,11 +114,13 @@ def watermarked_daily_counts(spark: SparkSession, landing_path: str, table_path:
     spark.createDataFrame([], counts_schema).write.mode("overwrite").parquet(f"{counts_path}/batch_id=-1")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.select("arrived_at", trip_date_key(F.col("viagem")).alias("sk_data")).where(
-            F.col("sk_data").isNotNull()
-        ).withColumn("_event", key_to_date(F.col("sk_data")))
+        dated = computed_once(batch, {"sk_data": trip_date_key("viagem")}).where(F.col("sk_data").isNotNull())
+        # The rows are read once; all that follows works on one count for each arrival and date.
+        counted = dated.groupBy("arrived_at", "sk_data").agg(F.count(F.lit(1)).alias("n")).withColumn(
+            "_event", key_to_date("sk_data")
+        ).persist()
         known = spark.read.schema(peaks_schema).parquet(f"{peaks_path}/batch_id={batch_id - 1}")
-        arrivals = dated.groupBy("arrived_at").agg(F.max("_event").alias("latest"))
+        arrivals = counted.groupBy("arrived_at").agg(F.max("_event").alias("latest"))
         # One row for each arrival from here on.
         earlier = Window.orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
         marks = known.union(arrivals).groupBy("arrived_at").agg(F.max("latest").alias("latest")).withColumn(
@@ -127,10 +130,11 @@ def watermarked_daily_counts(spark: SparkSession, landing_path: str, table_path:
         raised.select("arrived_at", "latest").write.mode("overwrite").parquet(f"{peaks_path}/batch_id={batch_id}")
 
         late = F.coalesce(F.col("_event") < F.date_sub("_before", delay_days), F.lit(False))
-        judged = dated.join(marks.select("arrived_at", "_before"), "arrived_at")
+        judged = counted.join(marks.select("arrived_at", "_before"), "arrived_at")
         judged.groupBy("sk_data").agg(
-            F.count(F.when(~late, 1)).alias("accepted"), F.count(F.when(late, 1)).alias("dropped")
+            F.sum(F.when(late, 0).otherwise(F.col("n"))).alias("accepted"), F.sum(F.when(late, F.col("n")).otherwise(0)).alias("dropped")
         ).write.mode("overwrite").parquet(f"{counts_path}/batch_id={batch_id}")
+        counted.unpersist()
 
     query = (
         trip_file_stream(spark, landing_path, max_files_per_trigger)
