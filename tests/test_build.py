@@ -3,11 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from transitstar.operators.quality import CheckFailed
 from transitstar.plans import build, jobs
-from transitstar.sources.lake import Lake
+from transitstar.sources.lake import OPEN_FILES, Lake
 from transitstar.sources.landing import Landing
 
 AT = dt.datetime(2025, 10, 16, 3, tzinfo=dt.timezone.utc)
@@ -164,3 +165,13 @@ def test_silver_lookups_from_newest_valid_bronze_run(spark, sf0001, tmp_path):
     assert counts["silver_operators"] == expected > 0
     assert counts["silver_day_types"] == lake.table(lake.name("bronze", "tipo_dia")).count() > 0
     assert counts["silver_interruptions"] == lake.table(lake.name("bronze", "codigo_interrupcao_viagem")).count() > 0
+
+
+def test_splitting_a_table_does_not_sort_its_rows(spark, monkeypatch):
+    lake, seen, write = Lake.fresh(spark), [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a, **k: (seen.append(int(spark.conf.get(OPEN_FILES))), write(*a, **k))[1])
+    before = spark.conf.get(OPEN_FILES)
+    even, odd = lake.name("silver", "even"), lake.name("silver", "odd")
+    lake.publish_split(spark.range(9).selectExpr("id", "id % 2 = 0 AS is_even"), "is_even", even, odd)
+    assert seen == [2] and spark.conf.get(OPEN_FILES) == before
+    assert sorted(r.id for r in lake.table(even).collect()) == [0, 2, 4, 6, 8] and lake.table(odd).count() == 4
