@@ -3,10 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from transitstar.operators.calendar import calendar_attributes, calendar_dimension, date_spine
 from transitstar.operators.ingest import delimited_fields, header_names, parse_records
-from transitstar.operators.quality import CheckFailed, duplicates, run_checks, uniqueness
+from transitstar.operators.quality import CheckFailed, duplicates, run_checks, split_repeated, uniqueness
 from transitstar.sources.landing import read_delimited
 
 
@@ -96,3 +97,11 @@ def test_date_spine_bounds(spark):
     spine = date_spine(spark, dt.date(2024, 2, 27), dt.date(2024, 3, 2))
     assert [r[0] for r in spine.orderBy("data").collect()][0] == dt.date(2024, 2, 27)
     assert calendar_attributes(spine).count() == 5
+
+
+def test_split_repeated_keeps_every_row_on_one_side(spark):
+    rows = [("a", 1), ("b", 1), ("b", 2), (None, 1), ("c", 3), ("c", 3)]
+    df = spark.createDataFrame(rows, "k string, n int")
+    once, again = split_repeated(df, F.xxhash64("k"))
+    assert sorted(map(tuple, once.collect()), key=str) == sorted([("a", 1), (None, 1)], key=str)
+    assert sorted(map(tuple, again.collect())) == [("b", 1), ("b", 2), ("c", 3), ("c", 3)]

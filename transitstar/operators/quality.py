@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from typing import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transitstar.llm.scratch import stored
+
 DUPLICATE_REPORT_LIMIT = 50
 
 
@@ -40,6 +42,19 @@ def duplicates(df: DataFrame, keys: Sequence[str], limit: int = DUPLICATE_REPORT
     return counted.orderBy(F.col(count_col).desc(), *[F.col(k).asc_nulls_first() for k in keys]).limit(limit)
 
 
+def split_repeated(df: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` whose 64-bit ``key`` occurs once, and all other rows.
+
+    Only the keys are shuffled to find the repeated ones. Those are stored, so Spark knows their size when it plans what
+    follows: few of them are broadcast, and the rows stay where they are. With a hash as key, a few rows that
+    share it by chance are among the others too.
+    """
+    keyed = df.withColumn("_key", key)
+    counted = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = stored(counted.where("_n > 1").select("_key"), "repeated-keys")
+    return keyed.join(repeated, "_key", "left_anti").drop("_key"), keyed.join(repeated, "_key", "left_semi").drop("_key")
+
+
 class CheckFailed(AssertionError):
     """A data-quality check did not pass."""
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitstar.functions.parsing import lenient_int
 from transitstar.functions.text import plain_label
+from transitstar.llm.scratch import stored
 from transitstar.operators.joins import lookup_join
+from transitstar.operators.quality import split_repeated
 from transitstar.plans import sql_fragments as sql
 from transitstar.plans.history import registered_codes
 from transitstar.sources.lake import Lake
@@ -18,16 +22,18 @@ TRIP_IDENTITY = ("viagem", "linha", "sublinha", "pc", "saida", "veiculo")
 POSITION = ("source_file", "line_no")
 
 
+def _identified() -> Column:
+    """Whether a record has every text that says which trip it is about."""
+    return reduce(lambda a, c: a & F.col(c).isNotNull(), TRIP_IDENTITY[1:], F.col(TRIP_IDENTITY[0]).isNotNull())
+
+
 def superseded_trips(trips: DataFrame) -> DataFrame:
     """The file lines that a later record of the same trip replaces, each with the line that replaced it.
 
     The latest arrival counts; ties go to the greatest file name, then the greatest line number. A record with a
     null in its identity can't be matched and is never replaced. Lines read twice are one.
     """
-    known = None
-    for c in TRIP_IDENTITY:
-        known = F.col(c).isNotNull() if known is None else known & F.col(c).isNotNull()
-    records = trips.where(known).select(*TRIP_IDENTITY, "arrived_at", *POSITION)
+    records = trips.where(_identified()).select(*TRIP_IDENTITY, "arrived_at", *POSITION)
     latest = records.groupBy(*TRIP_IDENTITY).agg(
         F.max(F.struct("arrived_at", *POSITION)).alias("latest"), F.min(F.struct("arrived_at", *POSITION)).alias("earliest")
     )
@@ -44,17 +50,22 @@ def publish_current_trips(lake: Lake, trips: DataFrame) -> DataFrame:
     """Store the current record of every trip, and the replaced ones in a table of their own; return the former.
 
     ``viagem_atual`` has the columns of ``trips`` and ``replaced``, the number of lines that the record replaced.
-    ``viagem_substituida`` names each replaced line and its successor. Together they have every line once.
+    ``viagem_substituida`` names each replaced line and its successor. Together they have every line once. Trips that were
+    sent and read once, nearly all, are written as they are; only the others are compared.
     """
-    replaced = lake.publish(superseded_trips(trips), lake.name("silver", "viagem_substituida"))
+    same_trip = F.when(_identified(), F.xxhash64(*TRIP_IDENTITY)).otherwise(F.xxhash64(*POSITION))
+    alone, several = split_repeated(trips, same_trip)
+    several = stored(several, "trips-sent-again")
+    replaced = lake.publish(superseded_trips(several), lake.name("silver", "viagem_substituida"))
     counts = replaced.groupBy(F.col("replaced_by_file").alias("source_file"), F.col("replaced_by_line").alias("line_no")).agg(
         F.count(F.lit(1)).alias("replaced")
     )
-    lines = trips.dropDuplicates(list(POSITION)).join(replaced, list(POSITION), "left_anti")
+    lines = several.dropDuplicates(list(POSITION)).join(replaced, list(POSITION), "left_anti")
     current = lines.join(counts, list(POSITION), "left").select(
         *trips.columns, F.coalesce("replaced", F.lit(0)).cast("bigint").alias("replaced")
     )
-    return lake.publish(current, lake.name("silver", "viagem_atual"))
+    alone = alone.withColumn("replaced", F.lit(0).cast("bigint"))
+    return lake.publish(alone.union(current), lake.name("silver", "viagem_atual"))
 
 
 def current_trips(spark: SparkSession, landing_dir: str, lake: Lake | None = None) -> DataFrame:
