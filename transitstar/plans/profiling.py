@@ -17,7 +17,7 @@ from transitstar.functions.keys import surrogate_key, trip_outcome
 from transitstar.functions.parsing import date_key, lenient_int, trip_date, trip_date_key, utc_date
 from transitstar.functions.text import has_replacement_char
 from transitstar.operators.joins import lookup_join
-from transitstar.operators.quality import duplicates, uniqueness
+from transitstar.operators.quality import duplicates, split_repeated, uniqueness
 from transitstar.plans import sql_fragments as sql
 from transitstar.sources.landing import TRIP_COLUMNS, Landing
 
@@ -203,9 +203,10 @@ def duplicate_trips_across_files(spark: SparkSession, landing_dir: str) -> DataF
     """Trips (same date, line, sub-line, control point, departure, vehicle) found at two or more file lines."""
     trips = Landing(spark, landing_dir).trip_log()
     complete = reduce(lambda a, c: a & F.col(c).isNotNull(), TRIP_IDENTITY[1:], F.col(TRIP_IDENTITY[0]).isNotNull())
-    # One shuffle by the trip's identity serves all three groupings.
-    placed = trips.where(complete).select(*TRIP_IDENTITY, "source_file", "line_no").repartition(*TRIP_IDENTITY)
-    positions = placed.distinct()
+    placed = trips.where(complete).select(*TRIP_IDENTITY, "source_file", "line_no")
+    # Most trips were sent once; only the others are grouped by their texts.
+    _, sent_again = split_repeated(placed, F.xxhash64(*TRIP_IDENTITY))
+    positions = sent_again.distinct()
     per_file = positions.groupBy(*TRIP_IDENTITY, "source_file").agg(F.count(F.lit(1)).alias("_n"))
     per_trip = per_file.groupBy(*TRIP_IDENTITY).agg(
         F.sum("_n").cast("bigint").alias("positions"), F.count(F.lit(1)).cast("bigint").alias("files")
