@@ -10,9 +10,10 @@ from compare import diff, duck
 from transitstar.plans.corrections import recovered_companies
 from transitstar.plans.occurrences import (
     TRIP_DETAILS_WITH_REASON_SQL, occurrence_report_reconciliation, reason_dimension, reason_rows, reconciled_occurrences, trip_detail_fact,
+    trip_details,
 )
 from transitstar.plans.vehicles import service_outages
-from transitstar.sources.landing import Landing
+from transitstar.sources.landing import TRIP_SCHEMA, Landing
 
 UTC = timezone.utc
 
@@ -89,3 +90,9 @@ def test_company_of_a_line_or_vehicle(spark):
         (5, 7, "linha"), (6, 8, "veiculo"), (7, None, None), (8, None, None), (9, 7, "veiculo"),
     }
     assert len(found) == 5
+
+
+def test_details_read_each_reason_once(spark):
+    trips = spark.createDataFrame([], TRIP_SCHEMA + ", sk_data int, sk_empresa bigint")
+    plan = trip_details(trips)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("lower(") == 1

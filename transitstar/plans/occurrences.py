@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from transitstar.functions.keys import surrogate_key
 from transitstar.functions.parsing import date_key, decimal_number, lenient_int, trip_date_key, utc_date
 from transitstar.functions.text import normalize_reason
+from transitstar.operators.conform import computed_once
 from transitstar.operators.joins import lookup_join
 from transitstar.operators.quality import run_checks
 from transitstar.plans import model
@@ -49,9 +50,9 @@ def trip_details(keyed: DataFrame) -> DataFrame:
 
     The reason's key is computed as the dimension does, so no join is needed.
     """
-    reason = normalize_reason("justificativa")
-    passengers = lenient_int("total_usuarios")
-    return trip_minutes(keyed).select(
+    reason, passengers = F.col("_reason"), F.col("_passengers")
+    read = {"_reason": normalize_reason("justificativa"), "_passengers": lenient_int("total_usuarios")}
+    return computed_once(trip_minutes(keyed), read).select(
         *POSITION, "sk_data",
         (F.floor(F.col("_dep") / 60) * 100 + F.col("_dep") % 60).cast("int").alias("sk_hora"),
         "sk_empresa",
