@@ -14,11 +14,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitstar.llm.scratch import stored
-from transitstar.llm.tokens import encoder, in_slices, tokenizer_definition
+from transitstar.llm.tokens import encoder, in_slices, in_text_slices, tokenizer_definition
 
 SHARD_TOKENS = 1 << 21
 #: Terms of a seed that query the index: those with the largest weights.
@@ -190,10 +191,10 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, window: int =
     end = end_id.to_bytes(width, "little")
 
     def tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition).encode
-        for batch in in_slices(batches):
-            ids = [encode(text) + end for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        own = encoder(definition)
+        for batch in in_text_slices(batches):
+            ids = pc.binary_join_element_wise(own.encode_all(batch["text"]), end, b"")
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "ids"])
 
     def frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)

@@ -7,20 +7,25 @@ import sys
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from string import ascii_uppercase
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words kept with their ids by each worker. Beyond that a new table begins, which takes over what it meets again of the last one.
 MAX_WORDS = 300_000
+#: Bytes of text whose words are looked up together, each distinct one once.
+SLICE_BYTES = 1 << 23
 #: Longer words are encoded each time, so that the table's size stays bounded.
 MAX_WORD_CHARS = 48
 
 
 #: Marks that often follow a word; the tokenizer separates them from it.
 MARKS = ",.;:!?*$#%&|"
-#: Letters up to here stand for themselves in normalised text, but for their case.
-LAST_LETTER = 0x12F
+#: These letters stand for themselves in normalised text, but for their case.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(0x130))))
 
 
 class _Words(dict):
@@ -35,8 +40,7 @@ class _Words(dict):
     def use_letters(self) -> None:
         """Learn how the tokenizer spells single letters for its model."""
         split, normal = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.normalizer.normalize_str
-        letters = filter(str.isalpha, map(chr, range(LAST_LETTER + 1)))
-        self.letters = {ord(c): "".join(piece for piece, _ in split(normal(c))) for c in letters}
+        self.letters = {ord(c): "".join(piece for piece, _ in split(normal(c))) for c in LETTERS}
 
     def joined(self, ids: Iterable[int]) -> bytes:
         found = array(self.code, ids)
@@ -53,21 +57,33 @@ class _Words(dict):
         return self.joined(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: str) -> bytes:
-        known = self.earlier.get(word)
-        if known is not None:
-            self[word] = known
-            return known
-        plain = word.rstrip(MARKS)
-        if not self.letters or not plain.isalpha() or not plain.isascii() and ord(max(plain)) > LAST_LETTER:
-            ids = self.ids(word)
-        elif plain != word:
-            ids = self[plain] + self[word[len(plain) :]]
-        else:
-            ids = self.joined([t.id for t in self.tokenizer.model.tokenize(word.translate(self.letters))])
+        ids = self.earlier.get(word)
+        if ids is None:
+            spelled = word.translate(self.letters) if word.isalpha() and self.letters else ""
+            if spelled and (word.isascii() or max(word) <= LETTERS[-1]):
+                ids = self.joined([t.id for t in self.tokenizer.model.tokenize(spelled)])
+            else:
+                ids = self.ids(word)
         if len(word) <= MAX_WORD_CHARS:
             self[word] = ids
         return ids
 
+    def of_each(self, words: pa.Array) -> pa.Array:
+        """The ids of every word, each distinct one looked up once."""
+        distinct = words.dictionary_encode()
+        found = [self[word] for word in distinct.dictionary.to_numpy(zero_copy_only=False)]
+        return pa.array(found, pa.binary()).take(distinct.indices)
+
+    def of_parts(self, words: pa.Array) -> pa.Array:
+        """The same, where letters and the marks after them are looked up apart, and letters in one case if the tokenizer folds it."""
+        marks = pc.utf8_ltrim(words, LETTERS)
+        parted = pc.equal(pc.utf8_ltrim(marks, MARKS), "")
+        letters = pc.utf8_rtrim(words, MARKS)
+        if all(self.letters[ord(c)] == self.letters[ord(c.lower())] for c in ascii_uppercase):
+            letters = pc.ascii_lower(letters)
+        first, rest = pc.if_else(parted, letters, words), pc.if_else(parted, marks, "")
+        return pc.binary_join_element_wise(self.of_each(first), self.of_each(rest), b"")
+
 
 class TextEncoder:
     """Encodes whole texts, without special tokens.
@@ -84,26 +100,33 @@ class TextEncoder:
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.words = _Words(self.tokenizer, int(self.dtype[-1]))
         whole = self.words.ids(self.PROBE)
-        self.by_word = self._joined(self.PROBE) == whole
+        probe = pa.array([self.PROBE])
+        self.by_word = self._joined(probe)[0].as_py() == whole
         self.words.clear()
         if self.by_word and self.tokenizer.normalizer and self.tokenizer.pre_tokenizer:
             self.words.use_letters()
-            if self._joined(self.PROBE) != whole:
+            if self._joined(probe)[0].as_py() != whole:
                 self.words.letters = {}
             self.words.clear()
 
-    def _joined(self, text: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+    def _joined(self, texts: pa.Array) -> pa.Array:
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        each = words.flatten().dictionary_encode()
+        ids = self.words.of_parts(each.dictionary) if self.words.letters else self.words.of_each(each.dictionary)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(each.indices)), b"")
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a text as bytes of ``dtype``; null counts as empty."""
-        if not text:
-            return b""
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as bytes of ``dtype``; null counts as empty."""
+        texts = texts.fill_null("")
         if not self.by_word:
-            return self.words.ids(text)
+            return pa.array([self.words.ids(text) for text in texts.to_pylist()], pa.binary())
         if len(self.words) > MAX_WORDS:
             self.words.renew()
-        return self._joined(text)
+        return self._joined(texts)
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of one text, as ``encode_all`` gives them."""
+        return self.encode_all(pa.array([text], pa.string()))[0].as_py()
 
 
 @lru_cache(maxsize=2)
@@ -123,3 +146,12 @@ def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def in_text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SLICE_BYTES`` of ``text``, or of one row where a text is longer."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
+        starts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
+            yield batch.slice(start, end - start)
