@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitstar.llm.scratch import stored
-from transitstar.llm.tokens import encoder, in_slices, in_text_slices, tokenizer_definition
+from transitstar.llm.tokens import encoder, in_slices_of, tokenizer_definition
 
 SHARD_TOKENS = 1 << 21
 #: Terms of a seed that query the index: those with the largest weights.
@@ -27,6 +27,8 @@ QUERY_TERMS = 24
 K1, B = 1.2, 0.75
 #: Components of the sketches that documents are dealt by, and sampled documents for each shard.
 SKETCH, SAMPLED = 256, 64
+#: Bytes of ids that are counted together.
+IDS_BYTES = 1 << 20
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, `offset` bigint, ids binary"
@@ -38,6 +40,18 @@ def term_weights(counts: np.ndarray, idf: np.ndarray, relative_length: np.ndarra
     return idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * relative_length))
 
 
+def term_counts(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids of each text: the text's number, the id, and how often it occurs there. One sort for all."""
+    width = 8 * texts[0].itemsize
+    # Keys of 32 bits are sorted in half the time.
+    kind = np.uint32 if width == 16 and len(texts) <= 1 << 16 else np.uint64
+    keys = np.repeat(np.arange(len(texts), dtype=kind) << kind(width), [len(x) for x in texts]) | np.concatenate(texts)
+    keys.sort()
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    found = keys[first]
+    return (found >> kind(width)).astype(np.int64), (found & kind((1 << width) - 1)).astype(np.int64), np.diff(first, append=len(keys))
+
+
 class Sketches:
     """Short vectors of documents' heaviest terms, near each other if documents share some of these."""
 
@@ -48,10 +62,12 @@ class Sketches:
     def of(self, texts: list[np.ndarray], ties: np.ndarray) -> np.ndarray:
         """One row for each text; ``ties``, from -1 to 1, tell equal texts apart."""
         rows = np.empty((len(texts), SKETCH + 1), np.float32)
-        for row, text in zip(rows, texts, strict=True):
-            terms, counts = np.unique(text, return_counts=True)
-            weights = term_weights(counts, self.idf[terms], len(text) / self.mean_length)
-            heavy = np.argsort(-weights, kind="stable")[:QUERY_TERMS]
+        docs, terms, counts = term_counts(texts)
+        lengths = np.array([len(x) for x in texts])
+        weights = term_weights(counts, self.idf[terms], lengths[docs] / self.mean_length)
+        first = np.searchsorted(docs, np.arange(len(texts) + 1))
+        for row, start, end in zip(rows, first[:-1], first[1:], strict=True):
+            heavy = start + np.argsort(-weights[start:end], kind="stable")[:QUERY_TERMS]
             row[:-1] = weights[heavy].astype(np.float32) @ self.planes[terms[heavy]]
         rows[:, :-1] /= np.maximum(np.linalg.norm(rows[:, :-1], axis=1, keepdims=True), 1e-9)
         rows[:, -1] = 1e-3 * ties
@@ -124,12 +140,11 @@ class ShardIndex:
 
     def __init__(self, texts: list[np.ndarray], idf: np.ndarray, mean_length: float):
         lengths = np.array([len(x) for x in texts])
-        keys = np.repeat(np.arange(len(texts)), lengths) * len(idf) + np.concatenate(texts)
-        keys, counts = np.unique(keys, return_counts=True)
-        docs, terms = np.divmod(keys, len(idf))
+        docs, terms, counts = term_counts(texts)
         weights = term_weights(counts, idf[terms], lengths[docs] / mean_length)
         self.terms, self.weights, self.first = terms, weights, np.searchsorted(docs, np.arange(len(texts) + 1))
-        order = np.argsort(terms, kind="stable")
+        # Numbers of 16 bits are sorted by digits, in a tenth of the time.
+        order = np.argsort(terms.astype(np.min_scalar_type(len(idf))), kind="stable")
         self.docs, self.by_term = docs[order], weights[order]
         self.starts = np.searchsorted(terms[order], np.arange(len(idf) + 1))
         self.size = len(texts)
@@ -192,17 +207,15 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, window: int =
 
     def tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(definition)
-        for batch in in_text_slices(batches):
+        for batch in in_slices_of(batches, "text"):
             ids = pc.binary_join_element_wise(own.encode_all(batch["text"]), end, b"")
             yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "ids"])
 
     def frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
-        for batch in in_slices(batches):
-            each = [np.frombuffer(x.as_buffer(), dtype) for x in batch["ids"]]
-            # One sort for the slice: a document's number, then its ids.
-            keys = np.repeat(np.arange(len(each), dtype=np.uint64) << np.uint64(32), [len(x) for x in each]) | np.concatenate(each)
-            more = np.bincount((np.unique(keys) & np.uint64(0xFFFFFFFF)).astype(np.int64), minlength=len(total))
+        for batch in in_slices_of(batches, "ids", IDS_BYTES):
+            _, terms, _ = term_counts([np.frombuffer(x.as_buffer(), dtype) for x in batch["ids"]])
+            more = np.bincount(terms, minlength=len(total))
             more[: len(total)] += total
             total = more
         used = np.flatnonzero(total)
@@ -239,7 +252,7 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, window: int =
 
     def sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
         sketches = Sketches(idf, mean_length)
-        for batch in in_slices(batches):
+        for batch in in_slices_of(batches, "ids", IDS_BYTES):
             ids = [np.frombuffer(x.as_buffer(), dtype) for x in batch["ids"]]
             yield batch, ids, sketches.of(ids, batch["tie"].to_numpy())
 

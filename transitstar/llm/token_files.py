@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitstar.llm.scratch import new_path, stored
-from transitstar.llm.tokens import encoder, in_slices, in_text_slices, tokenizer_definition
+from transitstar.llm.tokens import encoder, in_slices, in_slices_of, tokenizer_definition
 
 BLOCK_TOKENS = 1 << 19
 #: Bytes of each of the four ids that a control byte describes.
@@ -69,7 +69,7 @@ def _tokenized(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
             )
 
         kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary()]
-        for batch in in_text_slices(batches):
+        for batch in in_slices_of(batches, "text"):
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), own.encode_all(batch["text"]), strict=True):
                 doc_ids.append(doc_id)
                 found.append(ids.as_py() + end)

@@ -7,7 +7,7 @@ import sys
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from string import ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,8 @@ class _Words(dict):
         """Learn how the tokenizer spells single letters for its model."""
         split, normal = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.normalizer.normalize_str
         self.letters = {ord(c): "".join(piece for piece, _ in split(normal(c))) for c in LETTERS}
+        self.plain = all(self.letters[ord(c)] == c for c in ascii_lowercase)
+        self.tokenize = self.tokenizer.model.tokenize
 
     def joined(self, ids: Iterable[int]) -> bytes:
         found = array(self.code, ids)
@@ -59,9 +61,9 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         ids = self.earlier.get(word)
         if ids is None:
-            spelled = word.translate(self.letters) if word.isalpha() and self.letters else ""
-            if spelled and (word.isascii() or max(word) <= LETTERS[-1]):
-                ids = self.joined([t.id for t in self.tokenizer.model.tokenize(spelled)])
+            if self.letters and word.isalpha() and (word.isascii() or max(word) <= LETTERS[-1]):
+                spelled = word if self.plain and word.isascii() and word.islower() else word.translate(self.letters)
+                ids = self.joined([t.id for t in self.tokenize(spelled)])
             else:
                 ids = self.ids(word)
         if len(word) <= MAX_WORD_CHARS:
@@ -148,10 +150,10 @@ def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa
             yield batch.slice(start, rows)
 
 
-def in_text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of ``text``, or of one row where a text is longer."""
+def in_slices_of(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of ``column``, or of one row where a value is longer."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
+        ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        starts = np.flatnonzero(np.diff(ends // size, prepend=-1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
             yield batch.slice(start, end - start)
