@@ -29,9 +29,9 @@ from transitstar.llm.tokens import in_slices
 
 WORDS = 5
 #: Sets and shingles after which a pack is sent; a slice of texts more may be in it.
-PACK_SETS, PACK_SHINGLES = 65_000, 2_000_000
-#: Shingles that one task counts at a time, about.
-PART_SHINGLES = 2_000_000
+PACK_SETS, PACK_SHINGLES = 65_000, 750_000
+#: Shingles that one task counts, about.
+PART_SHINGLES = 750_000
 #: Times that nodes are compared with one hub each before the rest is paired; results don't depend on it.
 HUB_ROUNDS = 2
 #: Nodes whose shares of own shingles differ by less than one part in this count as equally central.
@@ -75,8 +75,12 @@ def _sketch(found: np.ndarray) -> dict[str, int]:
 
 
 def _runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[list[dict]]:
-    """Sorted rows, gathered by ``key``."""
-    rows = (row for batch in batches for row in batch.to_pylist())
+    """Sorted rows, gathered by ``key``. Binary values are views of the batch, not copies."""
+
+    def row(values: tuple[pa.Scalar, ...], names: list[str]) -> dict:
+        return {name: x.as_buffer() if isinstance(x, pa.BinaryScalar) else x.as_py() for name, x in zip(names, values, strict=True)}
+
+    rows = (row(values, batch.schema.names) for batch in batches for values in zip(*batch.columns, strict=True))
     return (list(run) for _, run in groupby(rows, itemgetter(key)))
 
 
@@ -121,7 +125,7 @@ def _common(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = np.searchsorted(grams, own >> np.uint64(16))
             both = grams[at] == own >> np.uint64(16)
             if row["sets"] or both.any():
-                kept.append((row["pack"], own[both].tobytes(), level[at[both]].tobytes(), row["sets"]))
+                kept.append((row["pack"], own[both].tobytes(), level[at[both]].tobytes(), row["sets"] and row["sets"].to_pybytes()))
         if kept:
             kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
             columns = [pa.array(x, k) for x, k in zip(zip(*kept, strict=True), kinds, strict=True)]
@@ -150,14 +154,15 @@ def _rare_shingles(docs: DataFrame, total: int) -> DataFrame:
 
     The first ``own`` places of a set are taken by shingles that no other set has.
 
-    Shingles are counted exactly, part by part of the hash range. Each part answers the packs that asked
+    Shingles are counted exactly, part by part of the hash range, each in a task of its own: Spark hands a task's rows
+    to Python in one batch, so several parts there would take memory together. Each part answers the packs that asked
     with the shingles that occur elsewhere; the others can't link anything and only take up places.
     """
     parts = 1 + total // PART_SHINGLES
     packs = docs.select("text").mapInArrow(lambda rows: _packed(rows, parts), "pack bigint, part bigint, entries binary, sets binary")
-    counted = packs.repartition("part").sortWithinPartitions("part")
+    counted = packs.repartitionById(parts, F.col("part").cast("int"))
     answers = counted.mapInArrow(_common, "pack bigint, entries binary, levels binary, sets binary")
-    answers = answers.repartition("pack").sortWithinPartitions("pack")
+    answers = answers.repartition(parts, "pack").sortWithinPartitions("pack")
     return answers.mapInArrow(_prefixes, "gram bigint, node bigint, size bigint, place bigint, own bigint").repartition("gram")
 
 
